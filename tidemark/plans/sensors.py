@@ -458,3 +458,14 @@ SELECT 'reading' AS side, sensor_id, temperature AS value, ms(arrival_ts) AS arr
 UNION ALL
 SELECT 'command', sensor_id, duration_ms::DOUBLE, ms(arrival_ts), seq FROM gate_commands
 """
+
+
+def early_firing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of each open 10 s event window whenever the watermark
+    passes a whole second, then one final count per window."""
+    from tidemark.operators.early import early_firing_counts as _early
+
+    df = _valid_with_copies(spark, base_dir).select("sensor_id", "ts_ms", "seq")
+    return _early(df, "sensor_id", size_ms=10_000, step_ms=1_000, distinct_on=["seq"]).select(
+        "sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "at_seq"
+    )
