@@ -22,8 +22,6 @@ FEEDS = (
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    # Epoch milliseconds rounded down (DuckDB's epoch_ms rounds to nearest).
-    con.execute("CREATE MACRO ms(t) AS floor(epoch_us(t) / 1000)::BIGINT")
     for name in FEEDS:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):

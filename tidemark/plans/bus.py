@@ -29,7 +29,7 @@ def bus_record_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 BUS_RECORD_PUBLISH_SQL = """
 SELECT DISTINCT ON (seq) seq::VARCHAR AS key,
-       sensor_id || ',' || ms(ts)::VARCHAR || ',' || printf('%.2f', temperature) AS value,
+       sensor_id || ',' || floor(epoch_us(ts) / 1000)::BIGINT::VARCHAR || ',' || printf('%.2f', temperature) AS value,
        'sensor-readings' AS topic
   FROM sensor_readings
  WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)

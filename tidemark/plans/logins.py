@@ -37,7 +37,7 @@ def failed_login_burst(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 FAILED_LOGIN_BURST_SQL = """
-WITH r AS (SELECT DISTINCT ON (seq) user_name, ip, ms(ts) AS ts_ms, seq,
+WITH r AS (SELECT DISTINCT ON (seq) user_name, ip, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, seq,
                   coalesce(lower(status) = 'fail', false) AS f
              FROM login_attempts WHERE ts IS NOT NULL),
      o AS (SELECT *,

@@ -77,7 +77,7 @@ def log_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select("seq", "line", epoch_ms("arrival_ts").alias("arrival_ms"))
 
 
-LOG_LINE_INGEST_SQL = "SELECT seq, line, ms(arrival_ts) AS arrival_ms FROM log_lines"
+LOG_LINE_INGEST_SQL = "SELECT seq, line, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS arrival_ms FROM log_lines"
 
 
 def parse_tick_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _TOKENS_SQL = """
-  (SELECT seq, ms(arrival_ts) AS arrival_ms, unnest(parts) AS word,
+  (SELECT seq, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS arrival_ms, unnest(parts) AS word,
           generate_subscripts(parts, 1) - 1 AS pos
      FROM (SELECT seq, arrival_ts,
                   CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[]
@@ -195,7 +195,7 @@ def periodic_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PERIODIC_WINDOW_COUNT_SQL = f"""
-WITH e AS (SELECT *, ms(arrival_ts) // 60000 AS tick, (ts_ms // 10000) * 10000 AS ws FROM {_TICKS_SQL}),
+WITH e AS (SELECT *, floor(epoch_us(arrival_ts) / 1000)::BIGINT // 60000 AS tick, (ts_ms // 10000) * 10000 AS ws FROM {_TICKS_SQL}),
      t AS (SELECT tick, max(max(ts_ms)) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5001 AS w
              FROM e GROUP BY tick)
 SELECT key, ws AS window_start_ms, ws + 10000 AS window_end_ms, count(*) AS n

@@ -44,7 +44,7 @@ def order_pay_timeout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ORDER_PAY_TIMEOUT_SQL = """
-WITH r AS (SELECT DISTINCT ON (seq) order_id, lower(order_type) AS type, ms(ts) AS ts_ms, seq
+WITH r AS (SELECT DISTINCT ON (seq) order_id, lower(order_type) AS type, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, seq
              FROM order_events WHERE order_id IS NOT NULL AND order_type IS NOT NULL AND ts IS NOT NULL),
      o AS (SELECT *, lead(type) OVER w AS nt, lead(ts_ms) OVER w AS nts
              FROM r WINDOW w AS (PARTITION BY order_id ORDER BY ts_ms, seq))

@@ -37,9 +37,9 @@ def _browses(spark, base_dir):
 
 
 _SIDES_SQL = """
-  clicks AS (SELECT user_id, seq AS click_seq, ms(ts) AS click_ms FROM page_actions
+  clicks AS (SELECT user_id, seq AS click_seq, floor(epoch_us(ts) / 1000)::BIGINT AS click_ms FROM page_actions
               WHERE action = 'click' AND user_id IS NOT NULL AND ts IS NOT NULL),
-  browses AS (SELECT user_id, seq AS browse_seq, ms(ts) AS browse_ms FROM page_actions
+  browses AS (SELECT user_id, seq AS browse_seq, floor(epoch_us(ts) / 1000)::BIGINT AS browse_ms FROM page_actions
                WHERE action = 'browse' AND user_id IS NOT NULL AND ts IS NOT NULL)
 """
 
@@ -115,7 +115,7 @@ def union_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UNION_WATERMARK_SQL = """
-WITH r AS (SELECT seq, action, user_id, ms(ts) AS ts_ms FROM page_actions
+WITH r AS (SELECT seq, action, user_id, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms FROM page_actions
             WHERE action IN ('click', 'browse') AND ts IS NOT NULL),
      m AS (SELECT *,
              max(CASE WHEN action = 'click' THEN ts_ms END)

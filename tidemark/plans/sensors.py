@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms
+import tidemark._shipping as _shipping
 from tidemark.operators import alerts, gate, lateness, windows
 from tidemark.sources.tables import clean_readings, read_feed, readings
 
@@ -25,7 +26,7 @@ HOT_SENSOR = "tmp-00000042"
 # Shared DuckDB fragment: valid readings, one row per seq.
 _VALID = """
   (SELECT DISTINCT ON (seq) sensor_id, ts, temperature, arrival_ts, seq,
-          ms(ts) AS ts_ms, ms(arrival_ts) AS arrival_ms
+          floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS arrival_ms
      FROM sensor_readings
     WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND temperature IS NOT NULL
       AND NOT isnan(temperature))
@@ -454,9 +455,9 @@ def co_map_readings_commands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CO_MAP_READINGS_COMMANDS_SQL = """
-SELECT 'reading' AS side, sensor_id, temperature AS value, ms(arrival_ts) AS arrival_ms, seq FROM sensor_readings
+SELECT 'reading' AS side, sensor_id, temperature AS value, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS arrival_ms, seq FROM sensor_readings
 UNION ALL
-SELECT 'command', sensor_id, duration_ms::DOUBLE, ms(arrival_ts), seq FROM gate_commands
+SELECT 'command', sensor_id, duration_ms::DOUBLE, floor(epoch_us(arrival_ts) / 1000)::BIGINT, seq FROM gate_commands
 """
 
 
@@ -469,3 +470,134 @@ def early_firing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _early(df, "sensor_id", size_ms=10_000, step_ms=1_000, distinct_on=["seq"]).select(
         "sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "at_seq"
     )
+
+
+# --- caller logic ------------------------------------------------------------------------
+
+def _warm_hot_sensor(row: dict):
+    """Example flat-map logic: yield the reading of the hot sensor when warm."""
+    t = row["temperature"]
+    if row["sensor_id"] == HOT_SENSOR and t is not None and t == t and t > 0:
+        yield (row["sensor_id"], row["ts"], t)
+
+
+def flat_map_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caller logic yielding zero or more rows per stored reading; here the
+    example that yields warm readings of the hot sensor."""
+    from tidemark.operators.custom import flat_map_rows
+
+    df = read_feed(spark, base_dir, "sensor_readings").select("sensor_id", "ts", "temperature")
+    return flat_map_rows(df, _warm_hot_sensor, "sensor_id string, ts timestamp, temperature double")
+
+
+FLAT_MAP_READINGS_SQL = f"""
+SELECT sensor_id, ts, temperature FROM sensor_readings
+ WHERE sensor_id = '{HOT_SENSOR}' AND temperature > 0 AND NOT isnan(temperature)
+"""
+
+
+def _open_normalizer():
+    """Per-task setup: stands for opening a connection; here it compiles the
+    id pattern once per task."""
+    import re
+
+    return {"pattern": re.compile(r"^tmp-[0-9]{8}$"), "rows": 0}
+
+
+def _close_normalizer(resource) -> None:
+    resource["pattern"] = None
+
+
+def _normalize_ids(pdf, resource):
+    import pandas as pd
+
+    norm = pdf["sensor_id"].astype("string").str.strip().str.lower()
+    resource["rows"] += len(pdf)
+    ok = norm.fillna("").map(lambda s: bool(resource["pattern"].match(s)))
+    return pd.DataFrame(
+        {
+            "seq": pdf["seq"],
+            "sensor_id": pdf["sensor_id"],
+            "normalized_id": norm.where(ok, None),
+            "changed": (norm != pdf["sensor_id"]).fillna(False) & ok,
+        }
+    )
+
+
+def partition_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caller logic over each task's rows with setup and teardown: sensor ids
+    normalised (trimmed, lower-cased, checked against the id pattern)."""
+    from tidemark.operators.custom import partition_transform as _pt
+
+    df = read_feed(spark, base_dir, "sensor_readings").select("seq", "sensor_id")
+    return _pt(
+        df,
+        _normalize_ids,
+        "seq bigint, sensor_id string, normalized_id string, changed boolean",
+        setup=_open_normalizer,
+        teardown=_close_normalizer,
+    )
+
+
+def window_aggregate_custom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caller-defined mergeable accumulators per sensor and 10 s arrival
+    window (sum, count, min, max) and a finisher that sees the bounds."""
+    df = _valid(spark, base_dir)
+    return windows.window_aggregate(
+        df,
+        "sensor_id",
+        "arrival_ms",
+        10_000,
+        accumulators={
+            "s": F.sum("temperature"),
+            "c": F.count(F.lit(1)),
+            "lo": F.min("temperature"),
+            "hi": F.max("temperature"),
+        },
+        finish={
+            "n": F.col("c"),
+            "avg_temperature": F.col("s") / F.col("c"),
+            "spread": F.col("hi") - F.col("lo"),
+            "readings_per_second": F.col("c") * F.lit(1000.0) / (F.col("window_end_ms") - F.col("window_start_ms")),
+        },
+    )
+
+
+def _window_profile(key, start, end, pdf):
+    import pandas as pd
+
+    t = pdf["temperature"]
+    return pd.DataFrame(
+        {
+            "sensor_id": [key[0]],
+            "window_start_ms": [start],
+            "window_end_ms": [end],
+            "n": [len(pdf)],
+            "median_temperature": [float(t.median())],
+            "first_seq": [int(pdf["seq"].min())],
+        }
+    )
+
+
+def window_apply_custom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Caller logic over all rows of each sensor's 20 s arrival window: the
+    median temperature, which no mergeable accumulator gives exactly."""
+    from tidemark.operators.custom import window_apply
+
+    df = _valid(spark, base_dir).select("sensor_id", "seq", "temperature", "arrival_ms")
+    return window_apply(
+        df,
+        "sensor_id",
+        "arrival_ms",
+        20_000,
+        _window_profile,
+        "sensor_id string, window_start_ms bigint, window_end_ms bigint, n bigint, "
+        "median_temperature double, first_seq bigint",
+    )
+
+
+WINDOW_APPLY_CUSTOM_SQL = f"""
+SELECT sensor_id, (arrival_ms // 20000) * 20000 AS window_start_ms, (arrival_ms // 20000) * 20000 + 20000 AS window_end_ms,
+       count(*) AS n, median(temperature) AS median_temperature, min(seq) AS first_seq
+  FROM {_VALID} GROUP BY ALL
+"""
