@@ -70,7 +70,8 @@ def running_scan(
     ``inclusive=False`` aggregates only strictly earlier rows (null, or 0 for
     sums, for the first row).  ``descending=True`` scans from the last row
     backwards, which turns a prefix scan into a suffix scan ("rows after").
-    ``order`` and ``ties`` must be numeric and not null.  ``distinct_on``
+    ``order``, ``ties`` and ``keys`` must not be null (filter or fill them
+    first); ``order`` and ``ties`` must be numeric.  ``distinct_on``
     keeps one row per value of those columns (plus keys) before scanning;
     copies must agree on ``order`` and ``keys``.  ``bounds`` =
     ``(min, max, rows)`` of the order column skips the sizing aggregate when
@@ -101,9 +102,9 @@ def running_scan(
         _BUCKET, F.floor((F.col(_ORDER) - F.lit(lo)) / F.lit(float(width))).cast("long")
     )
     part = [*keys, _BUCKET]
-    rows = rows.repartition(*[F.col(c) for c in part])
+    parted = rows.repartition(*[F.col(c) for c in part])
     if distinct_on:
-        rows = rows.dropDuplicates([*part, *distinct_on])
+        parted = parted.dropDuplicates([*part, *distinct_on])
 
     frame_end = 0 if inclusive else -1
     w = (
@@ -111,7 +112,7 @@ def running_scan(
         .orderBy(_ORDER, *tie_names)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    within = rows.select(
+    within = parted.select(
         "*", *[_AGG[op](expr).over(w).alias(f"_scan_in_{name}") for name, op, expr in aggs]
     )
 
@@ -123,7 +124,13 @@ def running_scan(
                 v = F.coalesce(v, F.lit(0))
             out = out.withColumn(name, v)
     else:
-        totals = rows.groupBy(*part).agg(
+        # Bucket totals.  max/min ignore copies, so they are aggregated
+        # straight from the input with a map-side partial aggregate (only
+        # one row per task and bucket is shuffled); sums over de-duplicated
+        # rows are taken after the de-duplication instead.
+        idempotent = all(op in ("max", "min") for _, op, _ in aggs)
+        source = rows if (idempotent or not distinct_on) else parted
+        totals = source.groupBy(*part).agg(
             *[_AGG[op](expr).alias(f"_scan_tot_{name}") for name, op, expr in aggs]
         )
         cw = (
@@ -139,9 +146,11 @@ def running_scan(
                 for name, op, _ in aggs
             ],
         )
-        cond = F.col(_BUCKET) == F.col("_scan_cb")
-        for i, k in enumerate(keys):
-            cond = cond & within[k].eqNullSafe(F.col(f"_scan_k{i}"))
+        # Plain equality on (keys, bucket): the scanned side is already
+        # hash-partitioned on exactly these columns, so it is not shuffled
+        # again (and the carry table is broadcast when it is small).
+        cond = [within[k] == F.col(f"_scan_k{i}") for i, k in enumerate(keys)]
+        cond.append(within[_BUCKET] == F.col("_scan_cb"))
         out = within.join(carry, cond, "left")
         for name, op, _ in aggs:
             out = out.withColumn(

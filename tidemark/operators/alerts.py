@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import order_bounds, running_scan
 
 
@@ -31,6 +32,7 @@ def rising_value_alerts(
     seq: str = "seq",
     hold_ms: int = 3000,
     zero_is_unset: bool = True,
+    distinct_on=None,
 ) -> DataFrame:
     """Alert when a key's value keeps rising for ``hold_ms`` of ``t_ms``.
 
@@ -55,13 +57,15 @@ def rising_value_alerts(
         aggs=[("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))],
         inclusive=False,
         bounds=bounds,
+        distinct_on=distinct_on,
     )
     p = F.col("_prev.v")
     absent = p.isNull()
     if zero_is_unset:
         absent = absent | (p == F.lit(0.0))
     rise = ~absent & (p < F.col(value))
-    marked = prev.withColumn("_rise", rise).drop("_prev")
+    # The run numbering reads these rows twice (bucket totals and rows).
+    marked = reuse(prev.withColumn("_rise", rise).drop("_prev"))
     runs = running_scan(
         marked,
         order=seq,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -83,18 +84,41 @@ def window_apply(
     """Call ``fn(key, window_start_ms, window_end_ms, rows)`` once per key and
     tumbling window with all of that window's rows.
 
-    The whole window is handed to one call, as the semantics require; its
-    size is bounded by the window length times the key's rate.  Use
-    :func:`tidemark.operators.windows.window_aggregate` when the logic is a
-    mergeable aggregate, which is combined before the shuffle instead.
+    Rows are hash-partitioned by (key, window) and sorted within each task,
+    so a window's rows arrive together; one Python pass per task walks the
+    Arrow batches and hands each complete window to ``fn`` (a window that
+    spans two batches is carried over).  This avoids a JVM/Python round trip
+    per window.  The whole window is handed to one call, as the semantics
+    require; its size is bounded by the window length times the key's rate.
+    Use :func:`tidemark.operators.windows.window_aggregate` when the logic is
+    a mergeable aggregate, which is combined before the shuffle instead.
     """
     k = [keys] if isinstance(keys, str) else list(keys)
     out_schema = _schema(schema, df.sparkSession)
-    grouped = with_window(df, time_ms, size_ms)
+    gcols = [*k, "window_start_ms", "window_end_ms"]
+    ordered = with_window(df, time_ms, size_ms).repartition(*gcols).sortWithinPartitions(*gcols)
+    nk = len(k)
 
-    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        start = int(key[len(k)])
-        end = int(key[len(k) + 1])
-        return fn(tuple(key[: len(k)]), start, end, pdf)
+    def call(key, rows: pd.DataFrame) -> pd.DataFrame:
+        key = key if isinstance(key, tuple) else (key,)
+        return fn(tuple(key[:nk]), int(key[nk]), int(key[nk + 1]), rows.reset_index(drop=True))
 
-    return grouped.groupBy(*k, "window_start_ms", "window_end_ms").applyInPandas(run, out_schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            h = pd.util.hash_pandas_object(pdf[gcols], index=False).to_numpy()
+            other = np.flatnonzero(h != h[-1])
+            cut = int(other[-1]) + 1 if len(other) else 0
+            done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
+            outs = [call(key, g) for key, g in done.groupby(gcols, sort=False, dropna=False)]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if carry is not None and len(carry):
+            key = tuple(carry.iloc[0][gcols])
+            yield call(key, carry)
+
+    return ordered.mapInPandas(run, out_schema)

@@ -27,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scan import running_scan
+from tidemark.functions.reuse import reuse
+from tidemark.functions.scan import order_bounds, running_scan
 
 
 def early_firing_counts(
@@ -39,13 +40,20 @@ def early_firing_counts(
     step_ms: int = 1_000,
     distinct_on=None,
 ) -> DataFrame:
-    """Returns ``key, window_start_ms, window_end_ms, n, kind, at_seq``."""
+    """Returns ``key, window_start_ms, window_end_ms, n, kind, at_seq``.
+
+    The scanned rows and the firing points are each read by several later
+    steps, so both are materialised once (see :mod:`tidemark.functions.reuse`).
+    """
+    src = df.select(key, ts_ms, seq)
+    bounds = order_bounds(src, seq)
     scanned = running_scan(
-        df.select(key, ts_ms, seq),
+        src,
         order=seq,
         aggs=[("_mp", "max", F.col(ts_ms))],
         inclusive=False,
         distinct_on=distinct_on,
+        bounds=bounds,
     )
     w_prev = F.col("_mp") - F.lit(1)
     w_now = F.greatest(F.col("_mp"), F.col(ts_ms)) - F.lit(1)
@@ -59,12 +67,14 @@ def early_firing_counts(
         (F.col("_mp").isNull() | (F.floor(w_now / F.lit(step_ms)) > F.floor(w_prev / F.lit(step_ms)))).alias("_fp"),
         (F.floor(F.col(ts_ms) / F.lit(size_ms)) * F.lit(size_ms)).cast("long").alias("window_start_ms"),
     ).withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    rows = reuse(rows)
 
     # Firing points, ranked in seq order (one per distinct watermark step).
     fps = rows.where("_fp").select(F.col(seq).alias("_fseq"), F.col("_w").alias("_fw"), "_wsec")
-    fps = running_scan(fps, order="_fseq", aggs=[("_rank1", "sum", F.lit(1))]).select(
+    fps = running_scan(fps, order="_fseq", aggs=[("_rank1", "sum", F.lit(1))], bounds=bounds).select(
         "_fseq", "_fw", "_wsec", (F.col("_rank1") - F.lit(1)).alias("_rank")
     )
+    fps = reuse(fps)
     n_fps = fps.count()
 
     kept = rows.where(F.col("_wp").isNull() | (F.col("_wp") < F.col("window_end_ms") - F.lit(1)))

@@ -30,11 +30,14 @@ def control_gate(
     command_ms: str,
     duration_ms: str,
     seq: str = "seq",
+    dedupe_data: bool = False,
 ) -> DataFrame:
     """``data`` rows that arrive while their key's gate is open.
 
-    Commands with a null or non-positive duration are ignored.  Returns the
-    columns of ``data`` unchanged.
+    Commands with a null or non-positive duration are ignored.  With
+    ``dedupe_data`` data rows sharing a ``seq`` (replays) count once; the
+    de-duplication rides on the scan's own shuffle.  Returns the columns of
+    ``data`` unchanged.
     """
     cmds = commands.where(F.col(duration_ms) > 0).select(
         F.col(key).alias("_g_key"), F.col(command_ms).alias("_g_at"), F.col(duration_ms).alias("_g_d"), F.col(seq).alias("_g_seq")
@@ -74,6 +77,7 @@ def control_gate(
         ties=["_g_seq"],
         keys=["_g_key"],
         aggs=[("_g_last_open", "max", F.col("_g_open")), ("_g_last_close", "max", F.col("_g_close"))],
+        distinct_on=["_g_seq", "_g_kind"] if dedupe_data else None,
     )
     is_open = F.col("_g_last_open").isNotNull() & (
         F.col("_g_last_close").isNull() | (F.col("_g_last_open") >= F.col("_g_last_close"))

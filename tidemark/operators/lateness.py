@@ -14,22 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import running_scan, with_watermark_ms
 from tidemark.operators.windows import with_window
 
 W = "watermark_ms"
 
 
-def watermark_audit(df: DataFrame, ts_ms: str = "ts_ms", delay_ms: int = 0, order: str = "seq") -> DataFrame:
+def watermark_audit(
+    df: DataFrame, ts_ms: str = "ts_ms", delay_ms: int = 0, order: str = "seq", distinct_on=None
+) -> DataFrame:
     """Every row with the watermark it met and how far behind it was."""
-    return with_watermark_ms(df, ts_ms, delay_ms, order=order).withColumn(
+    return with_watermark_ms(df, ts_ms, delay_ms, order=order, distinct_on=distinct_on).withColumn(
         "lateness_ms", F.col(W) - F.col(ts_ms)
     )
 
 
-def late_row_split(df: DataFrame, ts_ms: str = "ts_ms", delay_ms: int = 0, order: str = "seq") -> DataFrame:
+def late_row_split(
+    df: DataFrame, ts_ms: str = "ts_ms", delay_ms: int = 0, order: str = "seq", distinct_on=None
+) -> DataFrame:
     """Route rows whose own time is strictly behind the watermark to 'late'."""
-    marked = with_watermark_ms(df, ts_ms, delay_ms, order=order)
+    marked = with_watermark_ms(df, ts_ms, delay_ms, order=order, distinct_on=distinct_on)
     late = F.col(W).isNotNull() & (F.col(ts_ms) < F.col(W))
     return marked.withColumn("route", F.when(late, "late").otherwise("main"))
 
@@ -41,6 +46,7 @@ def classify_window_lateness(
     delay_ms: int = 0,
     lateness_ms: int = 0,
     order: str = "seq",
+    distinct_on=None,
 ) -> DataFrame:
     """Mark each row on-time, late-accepted or dropped for its window.
 
@@ -49,7 +55,9 @@ def classify_window_lateness(
     late-accepted in between.  Adds ``window_start_ms``, ``window_end_ms``,
     ``watermark_ms`` and ``lateness_class``.
     """
-    marked = with_window(with_watermark_ms(df, ts_ms, delay_ms, order=order), ts_ms, size_ms)
+    marked = with_window(
+        with_watermark_ms(df, ts_ms, delay_ms, order=order, distinct_on=distinct_on), ts_ms, size_ms
+    )
     fire = F.col("window_end_ms") - F.lit(1)
     cls = (
         F.when(F.col(W).isNull() | (F.col(W) < fire), F.lit("on_time"))
@@ -60,16 +68,16 @@ def classify_window_lateness(
 
 
 def late_window_split(
-    df: DataFrame, key: str, ts_ms: str, size_ms: int, delay_ms: int = 0, order: str = "seq"
+    df: DataFrame, key: str, ts_ms: str, size_ms: int, delay_ms: int = 0, order: str = "seq", distinct_on=None
 ) -> DataFrame:
     """Counts of on-time rows per key and window, plus one row per late row.
 
     Output rows carry ``route`` 'count' (with ``n``) or 'late' (with ``seq``
     and ``ts_ms``); one scan of the input feeds both outputs.
     """
-    marked = classify_window_lateness(df, ts_ms, size_ms, delay_ms, 0, order)
-    marked = marked.withColumn(
-        "route", F.when(F.col("lateness_class") == "on_time", "count").otherwise("late")
+    marked = classify_window_lateness(df, ts_ms, size_ms, delay_ms, 0, order, distinct_on)
+    marked = reuse(
+        marked.withColumn("route", F.when(F.col("lateness_class") == "on_time", "count").otherwise("late"))
     )
     counts = (
         marked.where(F.col("route") == "count")
@@ -105,6 +113,7 @@ def allowed_lateness_updates(
     delay_ms: int,
     lateness_ms: int,
     order: str = "seq",
+    distinct_on=None,
 ) -> DataFrame:
     """First count when a window fires, then a corrected count per late row.
 
@@ -112,7 +121,7 @@ def allowed_lateness_updates(
     emits the on-time count plus the late-accepted rows so far.  A window's
     earliest emission is ``kind='first'``, the rest ``'update'``.
     """
-    marked = classify_window_lateness(df, ts_ms, size_ms, delay_ms, lateness_ms, order)
+    marked = reuse(classify_window_lateness(df, ts_ms, size_ms, delay_ms, lateness_ms, order, distinct_on))
     wk = [key, "window_start_ms", "window_end_ms"]
     on_time = (
         marked.where(F.col("lateness_class") == "on_time")
@@ -146,10 +155,11 @@ def allowed_lateness_updates(
 
 
 def late_data_accounting(
-    df: DataFrame, key: str, ts_ms: str, size_ms: int, delay_ms: int, lateness_ms: int, order: str = "seq"
+    df: DataFrame, key: str, ts_ms: str, size_ms: int, delay_ms: int, lateness_ms: int, order: str = "seq",
+    distinct_on=None,
 ) -> DataFrame:
     """Per key and window: on-time, late-accepted and dropped row counts."""
-    marked = classify_window_lateness(df, ts_ms, size_ms, delay_ms, lateness_ms, order)
+    marked = classify_window_lateness(df, ts_ms, size_ms, delay_ms, lateness_ms, order, distinct_on)
     cls = F.col("lateness_class")
     return marked.groupBy(key, "window_start_ms").agg(
         F.count(F.when(cls == "on_time", 1)).alias("on_time"),
@@ -227,10 +237,11 @@ def union_watermark(
 
 
 def lateness_profile(
-    df: DataFrame, key: str, ts_ms: str = "ts_ms", arrival_ms: str = "arrival_ms", order: str = "seq"
+    df: DataFrame, key: str, ts_ms: str = "ts_ms", arrival_ms: str = "arrival_ms", order: str = "seq",
+    distinct_on=None,
 ) -> DataFrame:
     """Per key: rows, rows behind the feed watermark, worst lag, worst delay."""
-    marked = with_watermark_ms(df, ts_ms, 0, order=order)
+    marked = with_watermark_ms(df, ts_ms, 0, order=order, distinct_on=distinct_on)
     late = F.col(W).isNotNull() & (F.col(ts_ms) < F.col(W))
     return marked.groupBy(key).agg(
         F.count(F.lit(1)).alias("readings"),
@@ -246,13 +257,16 @@ def disorder_quantiles(
     quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
     accuracy: int = 100_000,
     order: str = "seq",
+    distinct_on=None,
 ) -> DataFrame:
     """Quantiles of how far rows trail the running maximum event time.
 
     ``percentile_approx`` merges sketches map-side; with the default
     accuracy the rank error is at most 1/100000 of the rows.
     """
-    scanned = running_scan(df, order=order, aggs=[("_prev_max", "max", F.col(ts_ms))], inclusive=False)
+    scanned = running_scan(
+        df, order=order, aggs=[("_prev_max", "max", F.col(ts_ms))], inclusive=False, distinct_on=distinct_on
+    )
     d = F.greatest(F.coalesce(F.col("_prev_max") - F.col(ts_ms), F.lit(0)), F.lit(0))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     agg = scanned.select(d.alias("d")).agg(

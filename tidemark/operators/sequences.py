@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import running_scan
 
 
@@ -61,8 +62,9 @@ def strict_sequence(
     """
     base = df.withColumn("_is_step", is_step)
     linked = with_next_row(base, key, ts_ms, seq, fields=[], distinct_on=distinct_on)
-    hits = linked.where(F.col("_is_step")).select(
-        key, seq, ts_ms, *carry, F.col("nxt.seq").alias("_nxt_seq")
+    # Each step of the pattern joins this table again; materialise it once.
+    hits = reuse(
+        linked.where(F.col("_is_step")).select(key, seq, ts_ms, *carry, F.col("nxt.seq").alias("_nxt_seq"))
     )
 
     def step(i: int) -> DataFrame:
@@ -139,7 +141,7 @@ def deadline_monitor(
     (``F.aggregate`` on the JVM); the paid rows need no state at all.
     Returns ``key, status, at_ms, seq``.
     """
-    rows = df.withColumn("_is_create", is_create)
+    rows = reuse(df.withColumn("_is_create", is_create))
     paid = rows.where(~F.col("_is_create")).select(
         key, F.lit("paid").alias("status"), F.col(ts_ms).alias("at_ms"), F.col(seq).alias("seq")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import reuse
 from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.sequences import strict_sequence
 from tidemark.sources.tables import read_feed
@@ -19,7 +20,7 @@ from tidemark.sources.tables import read_feed
 def failed_login_burst(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three adjacent failed logins of a user within 10 s, with the three
     addresses; overlapping matches allowed."""
-    df = read_feed(spark, base_dir, "login_attempts").where(F.col("ts").isNotNull())
+    df = read_feed(spark, base_dir, "login_attempts").where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
     df = df.withColumn("ts_ms", epoch_ms("ts")).select("user_name", "status", "ip", "ts_ms", "seq")
     fail = F.lower(F.col("status")) == F.lit("fail")
     m = strict_sequence(
@@ -53,7 +54,7 @@ SELECT user_name, seq AS first_seq, ip AS first_ip, ip2 AS second_ip, ip3 AS thi
 
 def login_burst_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user with bursts: matches, distinct addresses involved, span."""
-    m = failed_login_burst(spark, base_dir)
+    m = reuse(failed_login_burst(spark, base_dir))
     ips = F.array_compact(F.array("first_ip", "second_ip", "third_ip"))
     per_ip = m.select("user_name", F.explode(ips).alias("ip")).groupBy("user_name").agg(
         F.count_distinct("ip").alias("distinct_ips")

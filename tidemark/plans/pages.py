@@ -79,15 +79,20 @@ SELECT c.user_id, (click_ms // 10000) * 10000 AS window_start_ms, click_seq, cli
 def click_to_browse_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per click hour: clicks, clicks preceded by a browse of the same user
     within 10 minutes, and their share."""
-    clicks = _clicks(spark, base_dir)
+    clicks = _clicks(spark, base_dir).withColumn("hour_start_ms", window_start("click_ms", 3_600_000))
     matched = joins.interval_semi_join(
         clicks, _browses(spark, base_dir), "user_id", "click_ms", "browse_ms", -TEN_MINUTES_MS, 0, "click_seq"
-    ).select("click_seq", F.lit(1).alias("_m"))
-    flagged = clicks.join(matched, "click_seq", "left")
+    )
+    # Both sides are reduced to one row per hour before they meet.
+    per_hour = clicks.groupBy("hour_start_ms").agg(F.count(F.lit(1)).alias("clicks"))
+    hits = matched.groupBy("hour_start_ms").agg(F.count(F.lit(1)).alias("matched_clicks"))
     return (
-        flagged.withColumn("hour_start_ms", window_start("click_ms", 3_600_000))
-        .groupBy("hour_start_ms")
-        .agg(F.count(F.lit(1)).alias("clicks"), F.count("_m").alias("matched_clicks"))
+        per_hour.join(hits, "hour_start_ms", "left")
+        .select(
+            "hour_start_ms",
+            "clicks",
+            F.coalesce(F.col("matched_clicks"), F.lit(0)).alias("matched_clicks"),
+        )
         .withColumn("match_rate", F.col("matched_clicks") / F.col("clicks"))
     )
 

@@ -288,8 +288,8 @@ SELECT seq, sensor_id, ts_ms, prev_max - 1 AS watermark_ms,
 
 def late_window_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """On-time counts per sensor and 10 s event window, late readings aside."""
-    df = _valid(spark, base_dir).select("seq", "sensor_id", "ts_ms")
-    return lateness.late_window_split(df, "sensor_id", "ts_ms", 10_000, 0).select(
+    df = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "ts_ms")
+    return lateness.late_window_split(df, "sensor_id", "ts_ms", 10_000, 0, distinct_on=["seq"]).select(
         "route", "sensor_id", "window_start_ms", "window_end_ms", "n", "seq", "ts_ms"
     )
 
@@ -316,8 +316,10 @@ _CLASSES_5S = f"""
 def allowed_lateness_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """First count per sensor and 5 s window, then one correction per late
     reading within 5 s of allowed lateness (5 s disorder bound)."""
-    df = _valid(spark, base_dir).select("seq", "sensor_id", "ts_ms")
-    return lateness.allowed_lateness_updates(df, "sensor_id", "ts_ms", 5_000, 5_000, 5_000).select(
+    df = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "ts_ms")
+    return lateness.allowed_lateness_updates(
+        df, "sensor_id", "ts_ms", 5_000, 5_000, 5_000, distinct_on=["seq"]
+    ).select(
         "sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"
     )
 
@@ -338,8 +340,8 @@ SELECT la.sensor_id, la.ws, la.ws + 5000, coalesce(ot.n, 0) + la.k,
 
 def late_data_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and 5 s window: on-time, late-accepted and dropped counts."""
-    df = _valid(spark, base_dir).select("seq", "sensor_id", "ts_ms")
-    return lateness.late_data_accounting(df, "sensor_id", "ts_ms", 5_000, 5_000, 5_000)
+    df = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "ts_ms")
+    return lateness.late_data_accounting(df, "sensor_id", "ts_ms", 5_000, 5_000, 5_000, distinct_on=["seq"])
 
 
 LATE_DATA_ACCOUNTING_SQL = f"""
@@ -354,8 +356,8 @@ SELECT sensor_id, ws AS window_start_ms,
 def lateness_profile_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor: readings, readings behind the feed watermark, the worst
     lag behind it and the worst arrival delay."""
-    df = _valid(spark, base_dir).select("seq", "sensor_id", "ts_ms", "arrival_ms")
-    return lateness.lateness_profile(df, "sensor_id")
+    df = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "ts_ms", "arrival_ms")
+    return lateness.lateness_profile(df, "sensor_id", distinct_on=["seq"])
 
 
 LATENESS_PROFILE_BY_SENSOR_SQL = f"""
@@ -369,16 +371,18 @@ SELECT sensor_id, count(*) AS readings,
 
 def watermark_delay_sizing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantiles of how far readings trail the running maximum event time."""
-    df = _valid(spark, base_dir).select("seq", "ts_ms")
-    return lateness.disorder_quantiles(df, "ts_ms")
+    df = _valid_with_copies(spark, base_dir).select("seq", "ts_ms")
+    return lateness.disorder_quantiles(df, "ts_ms", distinct_on=["seq"])
 
 
 # --- alerts and the gate -------------------------------------------------------------
 
 def rising_temperature_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alert when a sensor's temperature rise holds for 3 s of arrival time."""
-    df = _valid(spark, base_dir).select("seq", "sensor_id", "temperature", "arrival_ms")
-    return alerts.rising_value_alerts(df, "sensor_id", "temperature", "arrival_ms", hold_ms=3_000).select(
+    df = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "temperature", "arrival_ms")
+    return alerts.rising_value_alerts(
+        df, "sensor_id", "temperature", "arrival_ms", hold_ms=3_000, distinct_on=["seq"]
+    ).select(
         "sensor_id", "armed_seq", "armed_ms", "alert_ms"
     )
 
@@ -411,8 +415,10 @@ def _commands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def control_gate_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings that arrive while a timed command holds their gate open."""
-    data = _valid(spark, base_dir).select("seq", "sensor_id", "ts_ms", "temperature", "arrival_ms")
-    return gate.control_gate(data, _commands(spark, base_dir), "sensor_id", "arrival_ms", "arrival_ms", "duration_ms")
+    data = _valid_with_copies(spark, base_dir).select("seq", "sensor_id", "ts_ms", "temperature", "arrival_ms")
+    return gate.control_gate(
+        data, _commands(spark, base_dir), "sensor_id", "arrival_ms", "arrival_ms", "duration_ms", dedupe_data=True
+    )
 
 
 def gated_window_avg(spark: SparkSession, base_dir: str) -> DataFrame:
