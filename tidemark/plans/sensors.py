@@ -194,10 +194,13 @@ SELECT sensor_id, (ts_ms // 10000) * 10000 AS window_start_ms, (ts_ms // 10000)
 def dedupe_resent_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct reading (id, event time, temperature) with its
     first seq, that seq's arrival and the number of seqs carrying it."""
-    df = _valid(spark, base_dir)
+    # Replays (same seq) are identical rows: they cannot change the first
+    # seq, and counting distinct seqs absorbs them, so the only shuffle is
+    # the one on the reading itself.
+    df = _valid_with_copies(spark, base_dir)
     first = F.min(F.struct("seq", "arrival_ms"))
     return df.groupBy("sensor_id", "ts_ms", "temperature").agg(
-        first.alias("_first"), F.count(F.lit(1)).alias("copies")
+        first.alias("_first"), F.count_distinct("seq").alias("copies")
     ).select(
         "sensor_id",
         "ts_ms",
