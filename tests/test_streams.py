@@ -196,3 +196,66 @@ def test_word_counts_update_mode_final_state(spark, run_dir):
     sinks.run_to_end(sinks.start_updates(jobs.word_counts(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
     got = {r.word: r.n for r in sinks.latest_updates(spark, f"{run_dir}/out", ["word"]).collect()}
     assert got == {"a": 1, "b": 2, "c": 1, "": 2}
+
+
+def test_window_join_stream_pairs_within_windows(spark, run_dir):
+    schema = "user_id string, seq long, ts timestamp"
+    left = [("a", 1, _ts(BASE_MS + 1000)), ("a", 2, _ts(BASE_MS + 2000)), ("b", 3, _ts(BASE_MS + 3000)),
+            ("b", 4, _ts(BASE_MS + 4000)), ("b", 5, _ts(BASE_MS + 14000)), ("z", 9, _ts(FAR_MS))]
+    right = [("a", 11, _ts(BASE_MS + 3000)), ("a", 12, _ts(BASE_MS + 4000)), ("b", 13, _ts(BASE_MS + 8000)),
+             ("b", 14, _ts(BASE_MS + 9000)), ("a", 15, _ts(BASE_MS + 14000)), ("b", 16, _ts(BASE_MS + 18000)),
+             ("b", 17, _ts(BASE_MS + 29000)), ("z", 19, _ts(FAR_MS))]
+    _write_batches(spark, [left[:3], left[3:]], schema, f"{run_dir}/l")
+    _write_batches(spark, [right[:4], right[4:]], schema, f"{run_dir}/r")
+    ls = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run_dir}/l")
+    rs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run_dir}/r")
+    ls = ls.withColumnRenamed("seq", "lseq").withColumnRenamed("ts", "lts")
+    rs = rs.withColumnRenamed("seq", "rseq").withColumnRenamed("ts", "rts")
+    out = jobs.window_join(ls, rs, "user_id", "lts", "rts").select("user_id", "lseq", "rseq")
+    sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = spark.read.parquet(f"{run_dir}/out").where("user_id != 'z'").count()
+    assert got == 9
+
+
+def test_arrival_followups_stream_merges_equal_ones(spark, run_dir):
+    rows = [_reading("s", BASE_MS, 1.0, BASE_MS + 500, 0), _reading("s", BASE_MS, 1.0, BASE_MS + 500, 1),
+            _reading("s", BASE_MS, 2.0, BASE_MS + 900, 2), _reading("t", BASE_MS, 2.0, BASE_MS + 500, 3)]
+    _write_batches(spark, [rows[:2], rows[2:]], SCHEMAS["sensor_readings"], f"{run_dir}/in")
+    src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
+    sinks.run_to_end(sinks.start_append(jobs.arrival_followups(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = sorted((r.sensor_id, r.due_ms - BASE_MS) for r in spark.read.parquet(f"{run_dir}/out").collect())
+    assert got == [("s", 10_500), ("s", 10_900), ("t", 10_500)]
+
+
+def test_watermark_marks_report_the_stream_watermark(spark, run_dir):
+    rows = _sensor_feed(spark, f"{run_dir}/in")
+    src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
+    sinks.run_to_end(sinks.start_append(stateful.watermark_marks(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
+    out = spark.read.parquet(f"{run_dir}/out").where("sensor_id != 'zz'").orderBy("seq").collect()
+    assert len(out) == len(rows)
+    marks = [r.watermark_ms for r in out if r.watermark_ms is not None]
+    assert marks == sorted(marks) and marks
+    assert all((r.route == "late") == (r.watermark_ms is not None and r.ts_ms < r.watermark_ms) for r in out)
+
+
+def test_window_apply_stream_sees_whole_windows(spark, run_dir):
+    import pandas as pd
+
+    rows = _sensor_feed(spark, f"{run_dir}/in")
+    src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"]).where("sensor_id != 'zz'")
+
+    def count_rows(key, start, end, pdf):
+        return pd.DataFrame({"sensor_id": [key[0]], "window_start_ms": [start], "n": [len(pdf)]})
+
+    out = jobs.window_apply(src, "sensor_id", "arrival_ts", "10 seconds", count_rows,
+                            "sensor_id string, window_start_ms long, n long", fields=("seq", "temperature"))
+    sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
+    # The last windows close only when the watermark passes them; the
+    # sentinels are filtered out above, so compare the closed windows.
+    got = {(r.sensor_id, r.window_start_ms): r.n for r in spark.read.parquet(f"{run_dir}/out").collect()}
+    table = spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).withColumn("a", F.unix_millis("arrival_ts"))
+    want = {
+        (r.sensor_id, r.w): r["count"]
+        for r in table.selectExpr("sensor_id", "floor(a / 10000) * 10000 AS w").groupBy("sensor_id", "w").count().collect()
+    }
+    assert got and all(want[k] == n for k, n in got.items())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import tidemark._shipping as _shipping
 from tidemark.functions.lines import split_fields
 from tidemark.functions.timecols import epoch_ms
 from tidemark.sources.tables import valid_reading
@@ -124,3 +125,68 @@ def click_browse_join(actions: DataFrame, delay: str = "10 minutes", within_ms:
         F.col("c_user").alias("user_id"), "click_seq", click_ms.alias("click_ms"), "browse_seq",
         browse_ms.alias("browse_ms"),
     )
+
+
+def stamp_lines(lines: DataFrame, recorded: str | None = None) -> DataFrame:
+    """Stamp each line with its arrival once, at ingest: the recorded
+    ``recorded`` column when the feed carries one, else the time the
+    micro-batch reads it.  Lines pass unchanged (no trimming or case
+    change); adds ``arrival_ms``."""
+    arrival = F.col(recorded) if recorded else F.current_timestamp()
+    return lines.withColumn("arrival_ms", epoch_ms(arrival))
+
+
+def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                size: str = "10 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Stream-stream join of the rows of the same key in the same tumbling
+    event-time window.  Both sides carry a watermark and join on the window
+    itself, so a window's state is dropped once both watermarks pass it."""
+    lw = left.withWatermark(left_ts, delay).withColumn("_lw", F.window(left_ts, size))
+    rw = right.withWatermark(right_ts, delay).withColumn("_rw", F.window(right_ts, size))
+    rk = f"_r_{key}"
+    rw = rw.withColumnRenamed(key, rk)
+    pairs = lw.join(rw, (F.col(key) == F.col(rk)) & (F.col("_lw") == F.col("_rw")), "inner")
+    return pairs.withColumn("window_start_ms", epoch_ms("_lw.start")).drop("_lw", "_rw", rk)
+
+
+def arrival_followups(readings: DataFrame, key: str = "sensor_id", after_ms: int = 10_000,
+                      delay: str = "1 minute") -> DataFrame:
+    """A follow-up per key ``after_ms`` after each arrival; equal follow-ups
+    merge.  De-duplication state is bounded by a watermark on the due time."""
+    due = (F.col("arrival_ts") + F.expr(f"INTERVAL {after_ms} MILLISECONDS")).alias("due")
+    valid = readings.where(valid_reading()).select(key, due)
+    out = valid.withWatermark("due", delay).dropDuplicates([key, "due"])
+    return out.select(key, epoch_ms("due").alias("due_ms"))
+
+
+def window_apply(rows: DataFrame, key: str, time: str, size: str, fn, schema, delay: str = "1 second",
+                 fields: tuple[str, ...] = ()) -> DataFrame:
+    """Caller logic over all rows of each key's tumbling window, on a stream.
+
+    Each window's rows are gathered once the watermark closes it (append
+    mode), then ``fn(key, window_start_ms, window_end_ms, rows)`` runs on
+    Arrow batches of closed windows."""
+    import pandas as pd
+
+    packed = (
+        rows.withWatermark(time, delay)
+        .groupBy(key, F.window(time, size))
+        .agg(F.collect_list(F.struct(*fields)).alias("_rows"))
+        .select(
+            key,
+            epoch_ms("window.start").alias("window_start_ms"),
+            epoch_ms("window.end").alias("window_end_ms"),
+            "_rows",
+        )
+    )
+
+    def run(batches):
+        for pdf in batches:
+            outs = [
+                fn((k,), int(s), int(e), pd.DataFrame(list(r), columns=list(fields)))
+                for k, s, e, r in zip(pdf[key], pdf["window_start_ms"], pdf["window_end_ms"], pdf["_rows"])
+            ]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return packed.mapInPandas(run, schema)

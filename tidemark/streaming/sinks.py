@@ -37,13 +37,18 @@ def start_append(
     checkpoint: str,
     partition_by: list[str] | None = None,
     available_now: bool = True,
+    every: str = "1 second",
 ) -> StreamingQuery:
-    """Append a stream to a parquet folder (exactly once per batch)."""
+    """Append a stream to a parquet folder (exactly once per batch).
+
+    ``available_now`` drains what is there and stops; otherwise the query
+    runs a micro-batch ``every`` interval (e.g. "60 seconds" to judge
+    lateness only once a minute)."""
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
     return w.start()
 
 

@@ -37,22 +37,26 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
 
-# --- late rows ---------------------------------------------------------------------------
+# --- watermark audit and late rows -------------------------------------------------------
 
-def late_row_split(readings: DataFrame, buckets: int = 32, replay_horizon_ms: int = 600_000) -> DataFrame:
-    """Route readings strictly behind the stream watermark (minus 1 ms, as
-    the table form) to 'late', all others to 'main'.
+def watermark_marks(readings: DataFrame, delay_ms: int = 0, buckets: int = 32,
+                    replay_horizon_ms: int = 600_000) -> DataFrame:
+    """Per reading: the stream watermark it met (``W = spark watermark -
+    1``, null before the first one), its lag behind it and its route
+    ('late' when strictly behind ``W``, else 'main').
 
     Grouping is by a hash bucket of ``seq`` (there is no key); the function
     only reads the watermark and remembers recent seqs to drop replays.
-    Without a timeout Spark hands it late rows too.
+    Without a timeout Spark hands it late rows too, so nothing is dropped.
     """
     rows = readings.where(valid_reading()).select(
         "seq", "sensor_id", "ts", epoch_ms("ts").alias("ts_ms"), F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("_b")
     )
+    cols = ["seq", "sensor_id", "ts_ms", "watermark_ms", "lateness_ms", "route"]
 
-    def route(key, pdfs, state: GroupState):
+    def mark(key, pdfs, state: GroupState):
         wm = state.getCurrentWatermarkMs()
+        w = wm - 1 if wm > 0 else None
         seen = json.loads(state.get[0]) if state.exists else {}
         pdf = _rows(pdfs)
         out = []
@@ -63,18 +67,19 @@ def late_row_split(readings: DataFrame, buckets: int = 32, replay_horizon_ms: in
                 if s in seen:
                     continue
                 seen[s] = wm
-                late = wm > 0 and ts_ms < wm - 1
-                out.append((int(seq), sid, int(ts_ms), "late" if late else "main"))
+                late = w is not None and ts_ms < w
+                lag = None if w is None else w - int(ts_ms)
+                out.append((int(seq), sid, int(ts_ms), w, lag, "late" if late else "main"))
         seen = {k: v for k, v in seen.items() if wm - v <= replay_horizon_ms}
         state.update((json.dumps(seen),))
-        yield pd.DataFrame(out, columns=["seq", "sensor_id", "ts_ms", "route"])
+        yield pd.DataFrame(out, columns=cols)
 
     return (
-        rows.withWatermark("ts", "0 seconds")
+        rows.withWatermark("ts", f"{delay_ms} milliseconds")
         .groupBy("_b")
         .applyInPandasWithState(
-            route,
-            "seq long, sensor_id string, ts_ms long, route string",
+            mark,
+            "seq long, sensor_id string, ts_ms long, watermark_ms long, lateness_ms long, route string",
             "seen string",
             "append",
             GroupStateTimeout.NoTimeout,
@@ -82,6 +87,13 @@ def late_row_split(readings: DataFrame, buckets: int = 32, replay_horizon_ms: in
     )
 
 
+def late_row_split(readings: DataFrame, buckets: int = 32, replay_horizon_ms: int = 600_000) -> DataFrame:
+    """Route readings strictly behind the stream watermark (minus 1 ms, as
+    the table form) to 'late', all others to 'main'."""
+    marks = watermark_marks(readings, 0, buckets, replay_horizon_ms)
+    return marks.select("seq", "sensor_id", "ts_ms", "route")
+
+
 # --- rising alerts -------------------------------------------------------------------------
 
 def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool = True) -> DataFrame:
