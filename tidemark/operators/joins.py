@@ -6,7 +6,9 @@ alone would compare all pairs of a key – quadratic on a hot key.  Both sides
 are therefore cut into time buckets as wide as the interval, and each left
 row probes only the right buckets its interval overlaps (at most two), so
 the equi-join runs on ``(key, bucket)`` and a hot key is spread over its
-time buckets.
+time buckets.  The semi-join ("is there any right row in the interval?")
+needs no pairs at all: it is an as-of lookup of the latest right row,
+computed with the bucketed running scan.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.scan import running_scan
 from tidemark.functions.timecols import window_start
 
 
@@ -77,27 +80,39 @@ def interval_semi_join(
 ) -> DataFrame:
     """Left rows with at least one right row of the key inside the interval.
 
-    A left semi-join on ``(key, bucket)`` with the range as a residual: each
-    left row (identified by the unique ``left_id``) is kept once however
-    many right rows match.
+    An as-of lookup instead of a join: a left row at ``t`` matches when the
+    latest right row at or before ``t + upper`` is at or after
+    ``t + lower``.  Both sides are merged into one time-ordered feed per key
+    and that "latest right row" is a running maximum, so the work is linear
+    in the rows (no pair comparisons, however many rows a key has) and a hot
+    key is spread over many buckets.  ``left_id`` is kept for callers that
+    need a unique left identifier.
     """
-    width = max(1, upper_ms - lower_ms)
-    lo_b = F.floor((F.col(left_ms) + F.lit(lower_ms)) / F.lit(width)).cast("long")
-    hi_b = F.floor((F.col(left_ms) + F.lit(upper_ms)) / F.lit(width)).cast("long")
-    probes = left.withColumn("_jb", F.explode(F.sequence(lo_b, hi_b)))
-    r = right.select(
-        F.col(key).alias("_r_key"),
-        F.col(right_ms).alias("_r_ms"),
-        F.floor(F.col(right_ms) / F.lit(width)).cast("long").alias("_r_jb"),
+    # Shift right times by -upper so both bounds become "at or before t".
+    lrows = left.select(
+        "*",
+        F.col(key).alias("_sj_key"),
+        F.col(left_ms).alias("_sj_t"),
+        F.lit(1).alias("_sj_kind"),
+        F.lit(None).cast("long").alias("_sj_r"),
     )
-    cond = (
-        (probes[key] == r["_r_key"])
-        & (probes["_jb"] == r["_r_jb"])
-        & (r["_r_ms"] >= probes[left_ms] + F.lit(lower_ms))
-        & (r["_r_ms"] <= probes[left_ms] + F.lit(upper_ms))
+    rrows = right.select(
+        F.col(key).alias("_sj_key"),
+        (F.col(right_ms) - F.lit(upper_ms)).alias("_sj_t"),
+        F.lit(0).alias("_sj_kind"),
+        (F.col(right_ms) - F.lit(upper_ms)).alias("_sj_r"),
+    )
+    events = lrows.unionByName(rrows, allowMissingColumns=True)
+    # At equal times the right row comes first, so the bound is inclusive.
+    scanned = running_scan(
+        events,
+        order="_sj_t",
+        ties=["_sj_kind"],
+        keys=["_sj_key"],
+        aggs=[("_sj_last", "max", F.col("_sj_r"))],
     )
-    # A row probing two buckets may match in both; keep one copy per row.
-    return probes.join(r, cond, "left_semi").drop("_jb").dropDuplicates([left_id])
+    hit = (F.col("_sj_kind") == 1) & (F.col("_sj_last") >= F.col("_sj_t") + F.lit(lower_ms - upper_ms))
+    return scanned.where(hit).select(*left.columns)
 
 
 def window_join(
