@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.chains import chain_members
 from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import running_scan
 
@@ -117,9 +118,6 @@ def sequence_timeout(
     )
 
 
-_MON_OUT = "array<struct<at_ms:bigint,seq:bigint>>"
-
-
 def deadline_monitor(
     df: DataFrame,
     key: str,
@@ -136,56 +134,76 @@ def deadline_monitor(
     A create is stored (timer at ``ts + timeout``) only when the key has no
     state; any other row turns a stored create into 'paid'.  Before a row,
     a timer with ``due <= watermark`` fires and clears the state; timers
-    left at the end fire too.  The timer for a key only needs the watermark
-    its own rows met, so the state machine folds over one key's rows
-    (``F.aggregate`` on the JVM); the paid rows need no state at all.
+    left at the end fire too.
+
+    Closed form, without gathering a key's rows anywhere:
+
+    * because the watermark only grows, a create starts a timer exactly when
+      the watermark it met reaches the due time of the previous started
+      create, so the started creates form a chain: from each started create
+      the next one is the first later create whose watermark reaches its due
+      time (two running scans), and the chain is followed by pointer
+      doubling (:func:`tidemark.functions.chains.chain_members`);
+    * a started create is overdue when the key's next non-create row is
+      absent or met a watermark at or past its due time (a running scan).
+
     Returns ``key, status, at_ms, seq``.
     """
-    rows = reuse(df.withColumn("_is_create", is_create))
+    rows = reuse(
+        df.select(
+            key, seq, ts_ms, F.col(watermark).alias("_w"), is_create.alias("_is_create")
+        )
+    )
     paid = rows.where(~F.col("_is_create")).select(
         key, F.lit("paid").alias("status"), F.col(ts_ms).alias("at_ms"), F.col(seq).alias("seq")
     )
-
-    ev = F.struct(
-        F.col(seq).alias("seq"),
-        F.col("_is_create").alias("c"),
-        F.col(ts_ms).alias("t"),
-        F.col(watermark).alias("w"),
+    creates = rows.where(F.col("_is_create")).select(
+        key, seq, "_w", (F.col(ts_ms) + F.lit(timeout_ms)).alias("_due")
     )
-    # Orders that never saw a create cannot emit 'overdue'.
-    per_key = (
-        rows.groupBy(key)
-        .agg(F.array_sort(F.collect_list(ev)).alias("evs"), F.max(F.col("_is_create").cast("int")).alias("_any"))
-        .where(F.col("_any") == 1)
+    # The create right after each create.
+    nc = running_scan(
+        creates, order=seq, keys=[key], aggs=[("_nc", "min", F.col(seq))], inclusive=False, descending=True
+    ).select(key, seq, "_due", "_nc")
+    # The first create whose watermark reaches each create's due time: merge
+    # creates (by watermark) and due times into one order per key; a due
+    # time sorts before a watermark equal to it.
+    probe = creates.where(F.col("_w").isNotNull()).select(
+        key, F.col("_w").alias("_v"), F.lit(1).alias("_k"), F.col(seq).alias("_item"), F.lit(None).cast("long").alias("_q")
+    ).unionByName(
+        creates.select(
+            key, F.col("_due").alias("_v"), F.lit(0).alias("_k"), F.lit(None).cast("long").alias("_item"), F.col(seq).alias("_q")
+        )
+    )
+    fc = (
+        running_scan(
+            probe.withColumn("_tie", F.coalesce("_item", "_q")),
+            order="_v",
+            ties=["_k", "_tie"],
+            keys=[key],
+            aggs=[("_fc", "min", F.col("_item"))],
+            descending=True,
+        )
+        .where(F.col("_k") == 0)
+        .select(key, F.col("_q").alias(seq), "_fc")
     )
-    init = F.struct(
-        F.lit(0).alias("state"),
-        F.lit(None).cast("bigint").alias("cseq"),
-        F.lit(None).cast("bigint").alias("due"),
-        F.array().cast(_MON_OUT).alias("out"),
+    linked = nc.join(fc, [key, seq], "left").withColumn(
+        "_nxt", F.when(F.col("_nc").isNotNull() & F.col("_fc").isNotNull(), F.greatest("_nc", "_fc"))
     )
-
-    def step(acc, x):
-        fired = (acc["state"] != 0) & x["w"].isNotNull() & (x["w"] >= acc["due"])
-        out1 = F.when(
-            fired & (acc["state"] == 1),
-            F.concat(acc["out"], F.array(F.struct(acc["due"].alias("at_ms"), acc["cseq"].alias("seq")))),
-        ).otherwise(acc["out"])
-        s1 = F.when(fired, F.lit(0)).otherwise(acc["state"])
-        start = x["c"] & (s1 == 0)
-        state = F.when(start, F.lit(1)).when(~x["c"] & (s1 == 1), F.lit(2)).otherwise(s1)
-        cseq = F.when(start, x["seq"]).otherwise(acc["cseq"])
-        due = F.when(start, x["t"] + F.lit(timeout_ms)).otherwise(acc["due"])
-        return F.struct(state.alias("state"), cseq.alias("cseq"), due.alias("due"), out1.cast(_MON_OUT).alias("out"))
-
-    def finish(acc):
-        return F.when(
-            acc["state"] == 1,
-            F.concat(acc["out"], F.array(F.struct(acc["due"].alias("at_ms"), acc["cseq"].alias("seq")))),
-        ).otherwise(acc["out"])
-
-    folded = per_key.select(key, F.explode(F.aggregate("evs", init, step, finish)).alias("o"))
-    overdue = folded.select(
-        key, F.lit("overdue").alias("status"), F.col("o.at_ms").alias("at_ms"), F.col("o.seq").alias("seq")
+    started = chain_members(linked, key, seq, "_nxt")
+    # The next non-create after every row, with the watermark it met.
+    nn = running_scan(
+        rows,
+        order=seq,
+        keys=[key],
+        aggs=[("_nn", "min", F.when(~F.col("_is_create"), F.struct(F.col(seq).alias("s"), F.col("_w").alias("w"))))],
+        inclusive=False,
+        descending=True,
+    ).where(F.col("_is_create")).select(key, seq, "_nn")
+    due = creates.select(key, seq, "_due")
+    overdue = (
+        started.join(due, [key, seq], "inner")
+        .join(nn, [key, seq], "inner")
+        .where(F.col("_nn").isNull() | (F.col("_nn.w") >= F.col("_due")))
+        .select(key, F.lit("overdue").alias("status"), F.col("_due").alias("at_ms"), F.col(seq).alias("seq"))
     )
     return paid.unionByName(overdue)
