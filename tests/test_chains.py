@@ -43,3 +43,23 @@ def test_deadline_monitor_on_one_hot_order(spark):
     want = brute.deadline_monitor([dict(order_id=o, type=ty, ts_ms=ts, seq=s) for o, ty, ts, s in rows])
     assert got == want
     assert any(r[1] == "overdue" and r[0] == "hot" for r in want)
+
+
+def test_rising_alerts_chain_and_fold_agree_with_reference(spark):
+    from tidemark.operators.alerts import rising_value_alerts
+
+    rnd = random.Random(9)
+    rows, t, temp = [], 0, {"hot": 0.0, "b": 5.0}
+    for i in range(1500):
+        # A mostly rising hot sensor makes long runs; zeros and ties included.
+        k = "hot" if rnd.random() < 0.7 else "b"
+        temp[k] = round(temp[k] + rnd.choice([0.1, 0.2, 0.3, 0.0, -0.2]), 1)
+        t += rnd.choice([0, 200, 700, 1500])
+        rows.append(dict(seq=i, sensor_id=k, temperature=temp[k], t=t))
+    want = brute.rising_alerts(rows, "sensor_id", "temperature", "t")
+    df = spark.createDataFrame([(r["seq"], r["sensor_id"], r["temperature"], r["t"]) for r in rows],
+                               "seq long, sensor_id string, temperature double, t long")
+    for monotone in (True, False):
+        out = rising_value_alerts(df, "sensor_id", "temperature", "t", monotone_time=monotone)
+        got = {tuple(r) for r in out.select("sensor_id", "armed_seq", "armed_ms", "alert_ms").collect()}
+        assert got == want and want

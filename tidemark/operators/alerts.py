@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.chains import chain_members
 from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import order_bounds, running_scan
 
@@ -33,6 +34,7 @@ def rising_value_alerts(
     hold_ms: int = 3000,
     zero_is_unset: bool = True,
     distinct_on=None,
+    monotone_time: bool = True,
 ) -> DataFrame:
     """Alert when a key's value keeps rising for ``hold_ms`` of ``t_ms``.
 
@@ -44,10 +46,12 @@ def rising_value_alerts(
     pending at the end fire.
 
     The predecessor and the run numbering are distributed running scans.
-    Re-arming depends on the previous firing, so each run of consecutive
-    rises is folded on the JVM (``F.aggregate``); a run is strictly
-    increasing, so its length is bounded by the value range over its
-    resolution.  Returns ``key, armed_seq, armed_ms, alert_ms, armed_value``.
+    Re-arming depends on the previous firing; when ``t_ms`` never decreases
+    in ``seq`` order (``monotone_time``, true of arrival times) the armed
+    readings of each run are a chain followed by pointer doubling, so no run
+    is gathered anywhere.  Otherwise each run of consecutive rises is folded
+    on the JVM (``F.aggregate``).
+    Returns ``key, armed_seq, armed_ms, alert_ms, armed_value``.
     """
     bounds = order_bounds(df, seq)
     prev = running_scan(
@@ -82,6 +86,8 @@ def rising_value_alerts(
         F.when(F.col("_rise"), item).alias("_item"),
         F.when(~F.col("_rise"), F.col(t_ms)).alias("_term_t"),
     )
+    if monotone_time:
+        return _fire_runs_by_chain(runs, key, t_ms, value, seq, hold_ms)
     grouped = (
         tagged.groupBy(key, "_grp")
         .agg(F.array_sort(F.collect_list("_item")).alias("items"), F.max("_term_t").alias("term_t"))
@@ -113,3 +119,68 @@ def rising_value_alerts(
         (F.col("a.t") + F.lit(hold_ms)).alias("alert_ms"),
         F.col("a.v").alias("armed_value"),
     )
+
+
+def _fire_runs_by_chain(runs: DataFrame, key: str, t_ms: str, value: str, seq: str, hold_ms: int) -> DataFrame:
+    """Timers of each rising run without gathering the run.
+
+    With ``t`` never decreasing in ``seq`` order, the reading that re-arms
+    after an armed one is the later of "the next rise" and "the first rise
+    at least ``hold_ms`` later" (two running scans); the armed readings are
+    the chain from the run's first rise (pointer doubling).  An armed reading
+    fires when a later one re-arms, or when the run's terminating non-rise
+    comes at or after its due time, or when no row follows.
+    """
+    grp = F.struct(F.col(key).alias("k"), F.col("_run").alias("r"))
+    rises = runs.where(F.col("_rise")).select(
+        key, grp.alias("_g"), seq, F.col(t_ms).alias("_t"), F.col(value).cast("double").alias("_v")
+    )
+    terms = runs.where(~F.col("_rise")).select(
+        F.struct(F.col(key).alias("k"), (F.col("_run") - 1).alias("r")).alias("_g"), F.col(t_ms).alias("_term_t")
+    )
+    nxt_rise = running_scan(
+        rises, order=seq, keys=["_g"], aggs=[("_nr", "min", F.col(seq))], inclusive=False, descending=True
+    ).select("_g", seq, "_nr")
+    probe = rises.select(
+        "_g", F.col("_t").alias("_pv"), F.lit(1).alias("_pk"), F.col(seq).alias("_item"), F.lit(None).cast("long").alias("_q")
+    ).unionByName(
+        rises.select(
+            "_g", (F.col("_t") + F.lit(hold_ms)).alias("_pv"), F.lit(0).alias("_pk"),
+            F.lit(None).cast("long").alias("_item"), F.col(seq).alias("_q"),
+        )
+    )
+    first_due = (
+        running_scan(
+            probe.withColumn("_tie", F.coalesce("_item", "_q")),
+            order="_pv",
+            ties=["_pk", "_tie"],
+            keys=["_g"],
+            aggs=[("_fd", "min", F.col("_item"))],
+            descending=True,
+        )
+        .where(F.col("_pk") == 0)
+        .select("_g", F.col("_q").alias(seq), "_fd")
+    )
+    linked = nxt_rise.join(first_due, ["_g", seq], "left").withColumn(
+        "_nxt", F.when(F.col("_nr").isNotNull() & F.col("_fd").isNotNull(), F.greatest("_nr", "_fd"))
+    )
+    linked = reuse(linked)
+    armed = chain_members(linked, "_g", seq, "_nxt")
+    info = rises.select("_g", seq, "_t", "_v")
+    fired = (
+        armed.join(linked.select("_g", seq, "_nxt"), ["_g", seq], "inner")
+        .join(info, ["_g", seq], "inner")
+        .join(terms, "_g", "left")
+        .where(
+            F.col("_nxt").isNotNull()
+            | F.col("_term_t").isNull()
+            | (F.col("_term_t") >= F.col("_t") + F.lit(hold_ms))
+        )
+    )
+    return fired.select(
+        F.col("_g.k").alias(key),
+        F.col(seq).alias("armed_seq"),
+        F.col("_t").alias("armed_ms"),
+        (F.col("_t") + F.lit(hold_ms)).alias("alert_ms"),
+        F.col("_v").alias("armed_value"),
+    )
