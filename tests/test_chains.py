@@ -36,12 +36,16 @@ def test_deadline_monitor_on_one_hot_order(spark):
         typ = rnd.choice(["create", "create", "pay", "cancel"])
         rows.append((order, typ, t - rnd.choice([0, 0, 3000]), i))
     df = spark.createDataFrame(rows, "order_id string, type string, ts_ms long, seq long")
-    got = {
-        tuple(r)
-        for r in deadline_monitor(with_watermark_ms(df, "ts_ms", 0), "order_id", F.col("type") == "create", 5_000).collect()
-    }
     want = brute.deadline_monitor([dict(order_id=o, type=ty, ts_ms=ts, seq=s) for o, ty, ts, s in rows])
-    assert got == want
+    marked = with_watermark_ms(df, "ts_ms", 0)
+    # fold_limit=50 sends the hot order through pointer doubling and folds
+    # the others; the default folds all of them.
+    for limit in (50, None):
+        got = {
+            tuple(r)
+            for r in deadline_monitor(marked, "order_id", F.col("type") == "create", 5_000, fold_limit=limit).collect()
+        }
+        assert got == want
     assert any(r[1] == "overdue" and r[0] == "hot" for r in want)
 
 
@@ -59,7 +63,7 @@ def test_rising_alerts_chain_and_fold_agree_with_reference(spark):
     want = brute.rising_alerts(rows, "sensor_id", "temperature", "t")
     df = spark.createDataFrame([(r["seq"], r["sensor_id"], r["temperature"], r["t"]) for r in rows],
                                "seq long, sensor_id string, temperature double, t long")
-    for monotone in (True, False):
-        out = rising_value_alerts(df, "sensor_id", "temperature", "t", monotone_time=monotone)
+    for monotone, limit in ((True, 3), (True, None), (False, None)):
+        out = rising_value_alerts(df, "sensor_id", "temperature", "t", monotone_time=monotone, fold_limit=limit)
         got = {tuple(r) for r in out.select("sensor_id", "armed_seq", "armed_ms", "alert_ms").collect()}
         assert got == want and want

@@ -17,6 +17,34 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import reuse
 
+# Groups with at most this many nodes are cheap to fold in one task; the
+# operators here send only larger groups through pointer doubling.
+FOLD_LIMIT = 50_000
+# Largest number of oversized keys whose list is broadcast to split a table
+# without a shuffle; beyond it every group takes the pointer-doubling path.
+BROADCAST_KEYS = 100_000
+
+
+def split_by_group_size(df, keys, size_of, limit: int | None = None, broadcast_keys: int = BROADCAST_KEYS):
+    """Split ``df`` into (rows of small groups, rows of big groups).
+
+    ``size_of`` is a DataFrame of ``keys`` plus ``_n`` (nodes per group),
+    computed with a partial aggregate.  The big groups' keys are counted
+    first; when there are none everything is small, when their list is at
+    most ``broadcast_keys`` long it is broadcast into a semi-join and an
+    anti-join (no shuffle of ``df``), and otherwise everything is treated as
+    big.  Returns ``(small, big)``; either may be ``None``.
+    """
+    limit = FOLD_LIMIT if limit is None else limit
+    big_keys = size_of.where(F.col("_n") > limit).select(*keys)
+    n_big = big_keys.count()
+    if n_big == 0:
+        return df, None
+    if n_big > broadcast_keys:
+        return None, df
+    big_keys = F.broadcast(big_keys)
+    return df.join(big_keys, list(keys), "left_anti"), df.join(big_keys, list(keys), "left_semi")
+
 
 def chain_members(nodes: DataFrame, group: str, node: str, nxt: str, max_rounds: int = 64) -> DataFrame:
     """Nodes on the chain that starts at each group's smallest ``node``.

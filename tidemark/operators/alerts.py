@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.chains import chain_members
+from tidemark.functions.chains import chain_members, split_by_group_size
 from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import order_bounds, running_scan
 
@@ -35,6 +35,7 @@ def rising_value_alerts(
     zero_is_unset: bool = True,
     distinct_on=None,
     monotone_time: bool = True,
+    fold_limit: int | None = None,
 ) -> DataFrame:
     """Alert when a key's value keeps rising for ``hold_ms`` of ``t_ms``.
 
@@ -46,11 +47,12 @@ def rising_value_alerts(
     pending at the end fire.
 
     The predecessor and the run numbering are distributed running scans.
-    Re-arming depends on the previous firing; when ``t_ms`` never decreases
-    in ``seq`` order (``monotone_time``, true of arrival times) the armed
-    readings of each run are a chain followed by pointer doubling, so no run
-    is gathered anywhere.  Otherwise each run of consecutive rises is folded
-    on the JVM (``F.aggregate``).
+    Re-arming depends on the previous firing.  Runs of consecutive rises with
+    at most ``FOLD_LIMIT`` rows are folded on the JVM (``F.aggregate``), one
+    run per task.  Longer runs, when ``t_ms`` never decreases in ``seq`` order
+    (``monotone_time``, true of arrival times), take a closed form: their
+    armed readings are a chain followed by pointer doubling, so no run is
+    gathered anywhere.
     Returns ``key, armed_seq, armed_ms, alert_ms, armed_value``.
     """
     bounds = order_bounds(df, seq)
@@ -79,15 +81,28 @@ def rising_value_alerts(
     )
     # Rises belong to the run opened by the last non-rise; the next non-rise
     # (run number + 1) terminates that run.
+    runs = reuse(runs.withColumn("_grp", F.when(F.col("_rise"), F.col("_run")).otherwise(F.col("_run") - 1)))
+    if not monotone_time:
+        return _fire_runs_by_fold(runs, key, t_ms, value, seq, hold_ms)
+    sizes = runs.where(F.col("_rise")).groupBy(key, "_grp").agg(F.count(F.lit(1)).alias("_n"))
+    small, big = split_by_group_size(runs, [key, "_grp"], sizes, fold_limit)
+    parts = []
+    if small is not None:
+        parts.append(_fire_runs_by_fold(small, key, t_ms, value, seq, hold_ms))
+    if big is not None:
+        parts.append(_fire_runs_by_chain(big, key, t_ms, value, seq, hold_ms))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _fire_runs_by_fold(runs: DataFrame, key: str, t_ms: str, value: str, seq: str, hold_ms: int) -> DataFrame:
+    """Timers of runs small enough to fold in one task (``F.aggregate``)."""
     item = F.struct(F.col(seq).alias("seq"), F.col(t_ms).alias("t"), F.col(value).cast("double").alias("v"))
     tagged = runs.select(
         key,
-        F.when(F.col("_rise"), F.col("_run")).otherwise(F.col("_run") - 1).alias("_grp"),
+        "_grp",
         F.when(F.col("_rise"), item).alias("_item"),
         F.when(~F.col("_rise"), F.col(t_ms)).alias("_term_t"),
     )
-    if monotone_time:
-        return _fire_runs_by_chain(runs, key, t_ms, value, seq, hold_ms)
     grouped = (
         tagged.groupBy(key, "_grp")
         .agg(F.array_sort(F.collect_list("_item")).alias("items"), F.max("_term_t").alias("term_t"))
@@ -131,12 +146,12 @@ def _fire_runs_by_chain(runs: DataFrame, key: str, t_ms: str, value: str, seq: s
     fires when a later one re-arms, or when the run's terminating non-rise
     comes at or after its due time, or when no row follows.
     """
-    grp = F.struct(F.col(key).alias("k"), F.col("_run").alias("r"))
+    grp = F.struct(F.col(key).alias("k"), F.col("_grp").alias("r"))
     rises = runs.where(F.col("_rise")).select(
         key, grp.alias("_g"), seq, F.col(t_ms).alias("_t"), F.col(value).cast("double").alias("_v")
     )
     terms = runs.where(~F.col("_rise")).select(
-        F.struct(F.col(key).alias("k"), (F.col("_run") - 1).alias("r")).alias("_g"), F.col(t_ms).alias("_term_t")
+        F.struct(F.col(key).alias("k"), F.col("_grp").alias("r")).alias("_g"), F.col(t_ms).alias("_term_t")
     )
     nxt_rise = running_scan(
         rises, order=seq, keys=["_g"], aggs=[("_nr", "min", F.col(seq))], inclusive=False, descending=True

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.chains import chain_members
+from tidemark.functions.chains import chain_members, split_by_group_size
 from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import running_scan
 
@@ -126,6 +126,7 @@ def deadline_monitor(
     ts_ms: str = "ts_ms",
     seq: str = "seq",
     watermark: str = "watermark_ms",
+    fold_limit: int | None = None,
 ) -> DataFrame:
     """Every non-create reports 'paid'; a create left unpaid when its timer
     fires reports 'overdue'.
@@ -134,29 +135,86 @@ def deadline_monitor(
     A create is stored (timer at ``ts + timeout``) only when the key has no
     state; any other row turns a stored create into 'paid'.  Before a row,
     a timer with ``due <= watermark`` fires and clears the state; timers
-    left at the end fire too.
+    left at the end fire too.  Paid rows need no state at all.
 
-    Closed form, without gathering a key's rows anywhere:
-
-    * because the watermark only grows, a create starts a timer exactly when
-      the watermark it met reaches the due time of the previous started
-      create, so the started creates form a chain: from each started create
-      the next one is the first later create whose watermark reaches its due
-      time (two running scans), and the chain is followed by pointer
-      doubling (:func:`tidemark.functions.chains.chain_members`);
-    * a started create is overdue when the key's next non-create row is
-      absent or met a watermark at or past its due time (a running scan).
+    Keys with at most ``FOLD_LIMIT`` rows fold their state machine over
+    their rows on the JVM (``F.aggregate``), one key per task.  Larger keys
+    take a closed form that never gathers a key: because the watermark only
+    grows, a create starts a timer exactly when the watermark it met reaches
+    the due time of the previous started create, so the started creates form
+    a chain (successors from two running scans, followed by pointer
+    doubling), and a started create is overdue when the key's next non-create
+    row is absent or met a watermark at or past its due time.
 
     Returns ``key, status, at_ms, seq``.
     """
     rows = reuse(
-        df.select(
-            key, seq, ts_ms, F.col(watermark).alias("_w"), is_create.alias("_is_create")
-        )
+        df.select(key, seq, ts_ms, F.col(watermark).alias("_w"), is_create.alias("_is_create"))
     )
     paid = rows.where(~F.col("_is_create")).select(
         key, F.lit("paid").alias("status"), F.col(ts_ms).alias("at_ms"), F.col(seq).alias("seq")
     )
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    small, big = split_by_group_size(rows, [key], sizes, fold_limit)
+    out = paid
+    if small is not None:
+        out = out.unionByName(_overdue_by_fold(small, key, timeout_ms, ts_ms, seq))
+    if big is not None:
+        out = out.unionByName(_overdue_by_chain(big, key, timeout_ms, ts_ms, seq))
+    return out
+
+
+_MON_OUT = "array<struct<at_ms:bigint,seq:bigint>>"
+
+
+def _overdue_by_fold(rows: DataFrame, key: str, timeout_ms: int, ts_ms: str, seq: str) -> DataFrame:
+    """Overdue creates of keys small enough to fold in one task."""
+    ev = F.struct(
+        F.col(seq).alias("seq"),
+        F.col("_is_create").alias("c"),
+        F.col(ts_ms).alias("t"),
+        F.col("_w").alias("w"),
+    )
+    # Keys that never saw a create cannot emit 'overdue'.
+    per_key = (
+        rows.groupBy(key)
+        .agg(F.array_sort(F.collect_list(ev)).alias("evs"), F.max(F.col("_is_create").cast("int")).alias("_any"))
+        .where(F.col("_any") == 1)
+    )
+    init = F.struct(
+        F.lit(0).alias("state"),
+        F.lit(None).cast("bigint").alias("cseq"),
+        F.lit(None).cast("bigint").alias("due"),
+        F.array().cast(_MON_OUT).alias("out"),
+    )
+
+    def step(acc, x):
+        fired = (acc["state"] != 0) & x["w"].isNotNull() & (x["w"] >= acc["due"])
+        out1 = F.when(
+            fired & (acc["state"] == 1),
+            F.concat(acc["out"], F.array(F.struct(acc["due"].alias("at_ms"), acc["cseq"].alias("seq")))),
+        ).otherwise(acc["out"])
+        s1 = F.when(fired, F.lit(0)).otherwise(acc["state"])
+        start = x["c"] & (s1 == 0)
+        state = F.when(start, F.lit(1)).when(~x["c"] & (s1 == 1), F.lit(2)).otherwise(s1)
+        cseq = F.when(start, x["seq"]).otherwise(acc["cseq"])
+        due = F.when(start, x["t"] + F.lit(timeout_ms)).otherwise(acc["due"])
+        return F.struct(state.alias("state"), cseq.alias("cseq"), due.alias("due"), out1.cast(_MON_OUT).alias("out"))
+
+    def finish(acc):
+        return F.when(
+            acc["state"] == 1,
+            F.concat(acc["out"], F.array(F.struct(acc["due"].alias("at_ms"), acc["cseq"].alias("seq")))),
+        ).otherwise(acc["out"])
+
+    folded = per_key.select(key, F.explode(F.aggregate("evs", init, step, finish)).alias("o"))
+    return folded.select(
+        key, F.lit("overdue").alias("status"), F.col("o.at_ms").alias("at_ms"), F.col("o.seq").alias("seq")
+    )
+
+
+def _overdue_by_chain(rows: DataFrame, key: str, timeout_ms: int, ts_ms: str, seq: str) -> DataFrame:
+    """Overdue creates of keys of any size, without gathering a key."""
     creates = rows.where(F.col("_is_create")).select(
         key, seq, "_w", (F.col(ts_ms) + F.lit(timeout_ms)).alias("_due")
     )
@@ -200,10 +258,9 @@ def deadline_monitor(
         descending=True,
     ).where(F.col("_is_create")).select(key, seq, "_nn")
     due = creates.select(key, seq, "_due")
-    overdue = (
+    return (
         started.join(due, [key, seq], "inner")
         .join(nn, [key, seq], "inner")
         .where(F.col("_nn").isNull() | (F.col("_nn.w") >= F.col("_due")))
         .select(key, F.lit("overdue").alias("status"), F.col("_due").alias("at_ms"), F.col(seq).alias("seq"))
     )
-    return paid.unionByName(overdue)
