@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import reuse
 
+
+def reuse_required(df):
+    """Each doubling round joins the previous round with itself, so its
+    plan must be cut every round (a checkpoint, never just a cache)."""
+    return reuse(df, required=True)
+
 # Groups with at most this many nodes are cheap to fold in one task; the
 # operators here send only larger groups through pointer doubling.
 FOLD_LIMIT = 50_000
@@ -53,9 +59,9 @@ def chain_members(nodes: DataFrame, group: str, node: str, nxt: str, max_rounds:
     chain moves to from there (null at the end); ``nxt`` must point to a
     larger node of the same group.  Returns ``group, node`` of the members.
     """
-    jumps = reuse(nodes.select(group, node, F.col(nxt).alias("_to")))
+    jumps = reuse_required(nodes.select(group, node, F.col(nxt).alias("_to")))
     heads = nodes.groupBy(group).agg(F.min(node).alias(node))
-    reached = reuse(heads)
+    reached = reuse_required(heads)
     frontier = reached
     for _ in range(max_rounds):
         # Nodes 2**r steps ahead of every reached node.
@@ -64,13 +70,13 @@ def chain_members(nodes: DataFrame, group: str, node: str, nxt: str, max_rounds:
             .where(F.col("_to").isNotNull())
             .select(group, F.col("_to").alias(node))
         )
-        ahead = reuse(ahead)
+        ahead = reuse_required(ahead)
         if ahead.isEmpty():
             break
-        frontier = reuse(frontier.unionByName(ahead))
+        frontier = reuse_required(frontier.unionByName(ahead))
         reached = frontier
         # Double every pointer: to = to(to).
         j2 = jumps.select(F.col(group).alias("_g2"), F.col(node).alias("_mid"), F.col("_to").alias("_to2"))
         cond = (F.col(group) == F.col("_g2")) & (F.col("_to") == F.col("_mid"))
-        jumps = reuse(jumps.join(j2, cond, "left").select(group, node, F.col("_to2").alias("_to")))
+        jumps = reuse_required(jumps.join(j2, cond, "left").select(group, node, F.col("_to2").alias("_to")))
     return reached.select(group, node).distinct()
