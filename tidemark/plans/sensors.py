@@ -610,3 +610,64 @@ SELECT sensor_id, (arrival_ms // 20000) * 20000 AS window_start_ms, (arrival_ms
        count(*) AS n, median(temperature) AS median_temperature, min(seq) AS first_seq
   FROM {_VALID} GROUP BY ALL
 """
+
+
+# --- feed quality ----------------------------------------------------------------------------
+
+# Bounds of a plausible reading; values outside come from broken probes.
+PLAUSIBLE_MIN_C = -80.0
+PLAUSIBLE_MAX_C = 80.0
+# Event times before this instant (2000-01-01T00:00:00Z) come from a reset clock.
+RESET_CLOCK_BEFORE_MS = 946_684_800_000
+LATE_ARRIVAL_MS = 5_000
+
+
+def sensor_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stored sensor id: stored rows, exact replays, invalid messages,
+    resent copies, reset clocks, implausible values, late arrivals, and
+    whether the id is a case/space variant of a canonical id.
+
+    Counts after the first two are over distinct messages (one per seq).
+    Ingest teams use it to size quarantine, de-duplication and watermark
+    delays per source.
+    """
+    raw = read_feed(spark, base_dir, "sensor_readings")
+    per_seq = raw.groupBy("sensor_id", "seq").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("ts").alias("ts"),
+        F.first("temperature").alias("temperature"),
+        F.first("arrival_ts").alias("arrival_ts"),
+    )
+    t = F.col("temperature")
+    ts_ms, arr_ms = epoch_ms("ts"), epoch_ms("arrival_ts")
+    ok = F.col("ts").isNotNull() & t.isNotNull() & ~F.isnan(t)
+    reading = F.when(ok, F.struct(ts_ms.alias("t"), t.alias("v")))
+    return per_seq.groupBy("sensor_id").agg(
+        F.sum("_copies").alias("rows"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("replays"),
+        F.count(F.when(~ok, 1)).alias("invalid"),
+        (F.count(F.when(ok, 1)) - F.count_distinct(reading)).alias("resent"),
+        F.count(F.when(ok & (ts_ms < F.lit(RESET_CLOCK_BEFORE_MS)), 1)).alias("reset_clock"),
+        F.count(F.when(ok & ((t < PLAUSIBLE_MIN_C) | (t > PLAUSIBLE_MAX_C)), 1)).alias("implausible"),
+        F.count(F.when(ok & (arr_ms - ts_ms > F.lit(LATE_ARRIVAL_MS)), 1)).alias("late_arrivals"),
+    ).withColumn(
+        "id_variant", F.coalesce(F.col("sensor_id") != F.lower(F.trim(F.col("sensor_id"))), F.lit(False))
+    )
+
+
+SENSOR_FEED_QUALITY_SQL = f"""
+WITH s AS (SELECT sensor_id, seq, count(*) AS copies, any_value(ts) AS ts, any_value(temperature) AS temperature,
+                  any_value(arrival_ts) AS arrival_ts
+             FROM sensor_readings GROUP BY sensor_id, seq),
+     m AS (SELECT *, ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature) AS ok,
+                  floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, floor(epoch_us(arrival_ts) / 1000)::BIGINT AS arr_ms
+             FROM s)
+SELECT sensor_id, sum(copies)::BIGINT AS rows, (sum(copies) - count(*))::BIGINT AS replays,
+       count(*) FILTER (WHERE NOT ok) AS invalid,
+       count(*) FILTER (WHERE ok) - count(DISTINCT CASE WHEN ok THEN (ts_ms, temperature) END) AS resent,
+       count(*) FILTER (WHERE ok AND ts_ms < {RESET_CLOCK_BEFORE_MS}) AS reset_clock,
+       count(*) FILTER (WHERE ok AND (temperature < {PLAUSIBLE_MIN_C} OR temperature > {PLAUSIBLE_MAX_C})) AS implausible,
+       count(*) FILTER (WHERE ok AND arr_ms - ts_ms > {LATE_ARRIVAL_MS}) AS late_arrivals,
+       coalesce(sensor_id <> lower(trim(sensor_id)), false) AS id_variant
+  FROM m GROUP BY sensor_id
+"""
