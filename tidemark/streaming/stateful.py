@@ -431,3 +431,107 @@ def early_firing(readings: DataFrame, size_ms: int = 10_000, step_ms: int = 1_00
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+
+# --- pay-or-timeout pattern ----------------------------------------------------------------------
+
+def pay_timeout(orders: DataFrame, within_ms: int = 5_000, delay_ms: int = 60_000) -> DataFrame:
+    """For each create: 'matched' when the order's next event is a pay
+    within ``within_ms``, 'timeout' when nothing follows in time.
+
+    An order's events wait in state until the watermark passes them, so
+    "next" is judged in ``(ts, seq)`` order; a create whose successor has not
+    settled yet is decided by an event-time timeout at ``create + within``.
+    """
+    rows = orders.where(
+        F.col("order_id").isNotNull() & F.col("order_type").isNotNull() & F.col("ts").isNotNull()
+    ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq")
+    cols = ["order_id", "create_seq", "start_ms", "route", "decided_ms"]
+
+    def step(key, pdfs, state: GroupState):
+        # last: the latest settled event as [ts, seq, type, decided].
+        pending, last = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], None)
+        wm = state.getCurrentWatermarkMs()
+        known = {p[1] for p in pending}
+        if not state.hasTimedOut:
+            pdf = _rows(pdfs)
+            if len(pdf):
+                for typ, ts_ms, seq in zip(pdf["type"], pdf["ts_ms"], pdf["seq"]):
+                    item = [int(ts_ms), int(seq), typ]
+                    if item[1] in known or (last is not None and (item[0], item[1]) <= (last[0], last[1])):
+                        continue
+                    known.add(item[1])
+                    pending.append(item)
+        pending.sort(key=lambda p: (p[0], p[1]))
+        settled = [p + [False] for p in pending if p[0] <= wm]
+        pending = [p for p in pending if p[0] > wm]
+        out = []
+
+        def decide(create, nxt):
+            if nxt is None or nxt[0] - create[0] >= within_ms:
+                out.append((key[0], create[1], create[0], "timeout", create[0] + within_ms))
+            elif nxt[2] == "pay":
+                out.append((key[0], create[1], create[0], "matched", nxt[0]))
+            create[3] = True
+
+        for ev in settled:
+            if last is not None and last[2] == "create" and not last[3]:
+                decide(last, ev)
+            last = ev
+        # Whatever comes next is at or after the watermark, so a create
+        # whose window the watermark has passed times out now.
+        if last is not None and last[2] == "create" and not last[3] and wm >= last[0] + within_ms:
+            decide(last, None)
+        state.update((json.dumps(pending), json.dumps(last)))
+        due = [pending[0][0]] if pending else []
+        if last is not None and last[2] == "create" and not last[3]:
+            due.append(last[0] + within_ms)
+        if due:
+            state.setTimeoutTimestamp(max(min(due), wm + 1))
+        yield pd.DataFrame(out, columns=cols)
+
+    return (
+        rows.withWatermark("ts", f"{delay_ms} milliseconds")
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            step,
+            "order_id string, create_seq long, start_ms long, route string, decided_ms long",
+            "pending string, last string",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+
+
+# --- event-time follow-ups -----------------------------------------------------------------------
+
+def event_time_followups(readings: DataFrame, after_ms: int = 10_000, buckets: int = 32) -> DataFrame:
+    """A follow-up per sensor ``after_ms`` past the stream watermark each
+    reading met; equal follow-ups merge (state keeps the due times not yet
+    passed by the watermark)."""
+    marks = readings.where(valid_reading()).select(
+        "sensor_id", "seq", "ts", F.pmod(F.xxhash64("sensor_id"), F.lit(buckets)).alias("_b")
+    )
+
+    def step(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        pending = set(tuple(x) for x in json.loads(state.get[0])) if state.exists else set()
+        out = []
+        pdf = _rows(pdfs)
+        if len(pdf) and wm > 0:
+            for sid in pdf["sensor_id"]:
+                item = (sid, wm - 1 + after_ms)
+                if item not in pending:
+                    pending.add(item)
+                    out.append(item)
+        pending = {p for p in pending if p[1] > wm}
+        state.update((json.dumps(sorted(pending)),))
+        yield pd.DataFrame(out, columns=["sensor_id", "due_ms"])
+
+    return (
+        marks.withWatermark("ts", "0 seconds")
+        .groupBy("_b")
+        .applyInPandasWithState(
+            step, "sensor_id string, due_ms long", "pending string", "append", GroupStateTimeout.NoTimeout
+        )
+    )
