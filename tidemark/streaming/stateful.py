@@ -9,7 +9,7 @@ watermark.
 
 Spark drops rows behind the watermark before an event-time timeout function
 sees them, so jobs that must accept late rows declare a larger watermark
-delay (``slack``) and emulate the reference watermark as
+delay (``slack``) and emulate the table forms' watermark as
 ``spark_watermark + slack - delay - 1``.
 """
 
