@@ -535,3 +535,98 @@ def event_time_followups(readings: DataFrame, after_ms: int = 10_000, buckets: i
             step, "sensor_id string, due_ms long", "pending string", "append", GroupStateTimeout.NoTimeout
         )
     )
+
+
+# --- merged watermark of two feeds --------------------------------------------------------------
+
+def union_watermark(actions: DataFrame, feeds: tuple[str, str] = ("click", "browse"), buckets: int = 16) -> DataFrame:
+    """Merge two feeds, each with its own watermark, and report per row the
+    merged watermark Spark applies: the slower feed's (the default ``min``
+    policy), minus 1 ms as in the table form; null until both feeds have
+    advanced it."""
+    base = actions.where(F.col("ts").isNotNull()).select(
+        "seq", "action", "user_id", "ts", epoch_ms("ts").alias("ts_ms"),
+        F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("_b"),
+    )
+    first = base.where(F.col("action") == feeds[0]).withWatermark("ts", "0 seconds")
+    second = base.where(F.col("action") == feeds[1]).withWatermark("ts", "0 seconds")
+    cols = ["seq", "action", "user_id", "ts_ms", "watermark_ms"]
+
+    def mark(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        pdf = _rows(pdfs)
+        out = []
+        if len(pdf):
+            for seq, action, user, ts_ms in zip(pdf["seq"], pdf["action"], pdf["user_id"], pdf["ts_ms"]):
+                out.append((int(seq), action, _none(user), int(ts_ms), wm - 1 if wm > 0 else None))
+        yield pd.DataFrame(out, columns=cols)
+
+    return first.unionByName(second).groupBy("_b").applyInPandasWithState(
+        mark,
+        "seq long, action string, user_id string, ts_ms long, watermark_ms long",
+        "unused int",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+# --- late window split -------------------------------------------------------------------------
+
+def late_window_split(readings: DataFrame, size_ms: int = 10_000, slack_ms: int = 600_000) -> DataFrame:
+    """Count on-time readings per sensor and window, emitting the count when
+    the watermark closes the window; readings whose window has already
+    closed go out at once on route 'late'.  Spark's watermark carries
+    ``slack_ms`` of extra delay so that late readings reach the function;
+    readings later than that are dropped by Spark."""
+    rows = readings.where(valid_reading()).select(
+        "sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms")
+    ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
+    cols = ["route", "sensor_id", "window_start_ms", "window_end_ms", "n", "seq", "ts_ms"]
+
+    def step(key, pdfs, state: GroupState):
+        n, closed, last_seq = state.get if state.exists else (0, False, None)
+        sid, start = key[0], int(key[1])
+        end = start + size_ms
+        wm = state.getCurrentWatermarkMs()
+        w = wm + slack_ms - 1 if wm > 0 else None
+        out = []
+        if state.hasTimedOut:
+            if not closed and n > 0:
+                out.append(("count", sid, start, end, n, None, None))
+            closed = True
+        else:
+            pdf = _rows(pdfs)
+            if len(pdf):
+                pdf = pdf.sort_values("seq").drop_duplicates("seq")
+                for seq, ts_ms in zip(pdf["seq"], pdf["ts_ms"]):
+                    seq = int(seq)
+                    if last_seq is not None and seq <= last_seq:
+                        continue
+                    last_seq = seq
+                    if closed or (w is not None and w >= end - 1):
+                        out.append(("late", sid, start, end, None, seq, int(ts_ms)))
+                    else:
+                        n += 1
+        if closed:
+            # Kept only to route stragglers until Spark's own watermark drops them.
+            if wm >= end:
+                state.remove()
+            else:
+                state.update((n, closed, last_seq))
+                state.setTimeoutTimestamp(max(end, wm + 1))
+        else:
+            state.update((n, closed, last_seq))
+            state.setTimeoutTimestamp(max(end - slack_ms, wm + 1))
+        yield pd.DataFrame(out, columns=cols)
+
+    return (
+        rows.withWatermark("ts", f"{slack_ms} milliseconds")
+        .groupBy("sensor_id", "window_start_ms")
+        .applyInPandasWithState(
+            step,
+            "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long",
+            "n long, closed boolean, last_seq long",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    )
