@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, datetime.datetime):
@@ -43,9 +43,33 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    return (x is None, str(type(x)), x if x is not None else 0)
+
+
+def _row_key(r):
+    # Rows line up by their exact (non-float) columns first, so values equal
+    # within tolerance never change places; floats only break ties.
+    exact = tuple(_key(x) for x in r if not isinstance(x, float))
+    approx = tuple(round(x, 3) for x in r if isinstance(x, float))
+    return (exact, approx)
+
+
 def _sorted(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_row_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(got, want) -> bool:
+    return len(got) == len(want) and all(
+        len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)) for g, w in zip(got, want)
+    )
 
 
 def spark_rows(df, cols=None) -> list[tuple]:
@@ -63,7 +87,7 @@ def assert_same(df, base_dir: str, sql: str) -> int:
     cols = df.columns
     got = spark_rows(df, cols)
     want = sql_rows(base_dir, sql, cols)
-    if got != want:
+    if not same_rows(got, want):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]

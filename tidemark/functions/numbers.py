@@ -1,0 +1,25 @@
+"""Order-independent numeric aggregates.
+
+A floating-point sum depends on the order rows are added in, which changes
+with partitioning.  Means are therefore taken over decimals (exact sums) and
+rounded to a double once, so a result does not change with the cluster
+layout.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Exact for values with up to 12 decimals and sums below 10**26.
+EXACT = "decimal(38,12)"
+
+
+def exact_mean(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast(EXACT)).cast("double")
+
+
+def exact_sum(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(EXACT)).cast("double")

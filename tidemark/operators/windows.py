@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import exact_mean
 from tidemark.functions.scan import with_watermark_ms
 from tidemark.functions.timecols import window_start
 
@@ -46,7 +47,8 @@ def tumbling_aggregate(
 
 
 def window_avg(df, keys, time_ms, value, size_ms, out="avg_temperature"):
-    return tumbling_aggregate(df, keys, time_ms, size_ms, [F.avg(value).alias(out)])
+    """Exact mean per key and window (see :mod:`tidemark.functions.numbers`)."""
+    return tumbling_aggregate(df, keys, time_ms, size_ms, [exact_mean(value).alias(out)])
 
 
 def window_min_max(df, keys, time_ms, value, size_ms, prefix="temperature"):

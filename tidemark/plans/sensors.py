@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.numbers import EXACT, exact_mean
 from tidemark.functions.timecols import epoch_ms
 import tidemark._shipping as _shipping
 from tidemark.operators import alerts, gate, lateness, windows
@@ -175,7 +176,7 @@ def sensor_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),
-            F.avg("temperature").alias("avg_temperature"),
+            exact_mean("temperature").alias("avg_temperature"),
         ],
     )
     return out.select(
@@ -433,7 +434,7 @@ def gated_window_avg(spark: SparkSession, base_dir: str) -> DataFrame:
         "sensor_id",
         "arrival_ms",
         10_000,
-        [F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temperature")],
+        [F.count(F.lit(1)).alias("n"), exact_mean("temperature").alias("avg_temperature")],
     )
     return out.select("sensor_id", "window_start_ms", "n", "avg_temperature")
 
@@ -558,14 +559,14 @@ def window_aggregate_custom(spark: SparkSession, base_dir: str) -> DataFrame:
         "arrival_ms",
         10_000,
         accumulators={
-            "s": F.sum("temperature"),
+            "s": F.sum(F.col("temperature").cast(EXACT)),
             "c": F.count(F.lit(1)),
             "lo": F.min("temperature"),
             "hi": F.max("temperature"),
         },
         finish={
             "n": F.col("c"),
-            "avg_temperature": F.col("s") / F.col("c"),
+            "avg_temperature": (F.col("s") / F.col("c")).cast("double"),
             "spread": F.col("hi") - F.col("lo"),
             "readings_per_second": F.col("c") * F.lit(1000.0) / (F.col("window_end_ms") - F.col("window_start_ms")),
         },
