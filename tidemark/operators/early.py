@@ -82,7 +82,8 @@ def early_firing_counts(
         "_rlo", F.col("_rank") + F.when(F.col("_fp"), F.lit(0)).otherwise(F.lit(1))
     )
     wk = [key, "window_start_ms", "window_end_ms"]
-    contrib = kept.groupBy(*wk, "_rlo").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per window and first rank, read by four later steps.
+    contrib = reuse(kept.groupBy(*wk, "_rlo").agg(F.count(F.lit(1)).alias("_c")))
     wins = contrib.groupBy(*wk).agg(F.min("_rlo").alias("_first"), F.sum("_c").alias("_total"))
 
     # r_hi per distinct window end: number of firing points with W < end - 1.
@@ -96,7 +97,7 @@ def early_firing_counts(
         .select((F.col("_v") + F.lit(1)).alias("window_end_ms"), F.col("_before").alias("_rhi"))
     )
     wins = wins.join(hi, "window_end_ms", "left")
-    wins = wins.withColumn("_rhi", F.when(F.col("_rhi") < F.lit(n_fps), F.col("_rhi")))
+    wins = reuse(wins.withColumn("_rhi", F.when(F.col("_rhi") < F.lit(n_fps), F.col("_rhi"))))
     last = F.coalesce(F.col("_rhi"), F.lit(n_fps - 1))
     ranks = F.when(F.col("_first") <= last, F.sequence(F.col("_first"), last)).otherwise(
         F.array().cast("array<bigint>")
