@@ -96,7 +96,11 @@ def window_apply(
     k = [keys] if isinstance(keys, str) else list(keys)
     out_schema = _schema(schema, df.sparkSession)
     gcols = [*k, "window_start_ms", "window_end_ms"]
-    ordered = with_window(df, time_ms, size_ms).repartition(*gcols).sortWithinPartitions(*gcols)
+    # An explicit partition count: the Python calls are CPU-bound, and
+    # adaptive execution would otherwise merge a small shuffle into a few
+    # partitions and run them on a few cores.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = with_window(df, time_ms, size_ms).repartition(parts, *gcols).sortWithinPartitions(*gcols)
     nk = len(k)
 
     def call(key, rows: pd.DataFrame) -> pd.DataFrame:
