@@ -262,64 +262,70 @@ def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000, slack_ms: int =
 
 def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int = 5_000, lateness_ms: int = 5_000) -> DataFrame:
     """A first count when a window closes, then a corrected count for each
-    late reading within the allowed lateness; state is purged afterwards."""
+    late reading within the allowed lateness; windows are purged afterwards.
+
+    State is one entry per sensor holding its open windows (one call per
+    sensor and micro-batch, one timer at the earliest window deadline).
+    """
     slack = size_ms + delay_ms + lateness_ms
-    rows = readings.where(valid_reading()).select(
-        "sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms")
-    ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
+    rows = readings.where(valid_reading()).select("sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms"))
+    cols = ["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"]
 
     def step(key, pdfs, state: GroupState):
-        on_time, late, fired, last_seq = state.get if state.exists else (0, 0, False, None)
-        sid, start = key[0], int(key[1])
-        end = start + size_ms
+        # windows: {start: [on_time, late, fired]}
+        windows, last_seq = (json.loads(state.get[0]), state.get[1]) if state.exists else ({}, None)
+        sid = key[0]
         wm = state.getCurrentWatermarkMs()
         w = wm + slack - delay_ms - 1 if wm > 0 else None
         out = []
 
-        def fire():
-            if on_time > 0:
-                out.append((sid, start, end, on_time, "first", None))
+        def fire(start, st):
+            if not st[2]:
+                if st[0] > 0:
+                    out.append((sid, int(start), int(start) + size_ms, st[0], "first", None))
+                st[2] = True
 
-        if state.hasTimedOut:
-            if not fired:
-                fire()
-                fired = True
-            elif w is not None and w >= end - 1 + lateness_ms:
-                state.remove()
-                yield pd.DataFrame(out, columns=["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"])
-                return
-        else:
+        for start, st in windows.items():
+            if w is not None and w >= int(start) + size_ms - 1:
+                fire(start, st)
+        if not state.hasTimedOut:
             pdf = _rows(pdfs)
             if len(pdf):
                 pdf = pdf.sort_values("seq").drop_duplicates("seq")
-                for seq in pdf["seq"]:
+                for seq, ts_ms in zip(pdf["seq"], pdf["ts_ms"]):
                     seq = int(seq)
                     if last_seq is not None and seq <= last_seq:
                         continue
                     last_seq = seq
-                    if (w is None or w < end - 1) and not fired:
-                        on_time += 1
+                    start = str(int(ts_ms) // size_ms * size_ms)
+                    end = int(start) + size_ms
+                    st = windows.setdefault(start, [0, 0, False])
+                    if not st[2] and (w is None or w < end - 1):
+                        st[0] += 1
                     elif w is not None and w >= end - 1 + lateness_ms:
                         continue
                     else:
-                        if not fired:
-                            fire()
-                            fired = True
-                        late += 1
-                        kind = "first" if on_time == 0 and late == 1 else "update"
-                        out.append((sid, start, end, on_time + late, kind, seq))
-        state.update((on_time, late, fired, last_seq))
-        target = (end - slack + delay_ms - 1) if not fired else (end + lateness_ms - slack + delay_ms - 1)
-        state.setTimeoutTimestamp(max(target, wm + 1))
-        yield pd.DataFrame(out, columns=["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"])
+                        fire(start, st)
+                        st[1] += 1
+                        kind = "first" if st[0] == 0 and st[1] == 1 else "update"
+                        out.append((sid, int(start), end, st[0] + st[1], kind, seq))
+        if w is not None:
+            windows = {k: v for k, v in windows.items() if w < int(k) + size_ms - 1 + lateness_ms}
+        state.update((json.dumps(windows), last_seq))
+        deadlines = [
+            (int(k) + size_ms + (lateness_ms if v[2] else 0)) - slack + delay_ms - 1 for k, v in windows.items()
+        ]
+        if deadlines:
+            state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
+        yield pd.DataFrame(out, columns=cols)
 
     return (
         rows.withWatermark("ts", f"{slack} milliseconds")
-        .groupBy("sensor_id", "window_start_ms")
+        .groupBy("sensor_id")
         .applyInPandasWithState(
             step,
             "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long",
-            "on_time long, late long, fired boolean, last_seq long",
+            "windows string, last_seq long",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
