@@ -98,3 +98,21 @@ def test_distinct_on_keeps_one_copy_per_seq(spark):
     df = spark.createDataFrame(rows, "seq long, k string, ts_ms long")
     out = with_watermark_ms(df, "ts_ms", 0, distinct_on=["seq"])
     assert sorted((r.seq, r.watermark_ms) for r in out.collect()) == [(1, None), (2, 9), (3, 29)]
+
+
+def test_buckets_stay_balanced_when_order_values_cluster(spark):
+    from tidemark.functions.scan import _bucket_of, _order_profile
+
+    # Most rows sit in a narrow band far from a sparse tail and one outlier,
+    # like readings of a day with a few reset clocks.
+    rows = [(i,) for i in range(0, 2_000_000, 1000)]
+    rows += [(1_772_438_400_000 + i,) for i in range(20_000)]
+    rows += [(4_102_444_800_000,)]
+    df = spark.createDataFrame(rows, "o long")
+    lo, hi, n, cuts = _order_profile(df, "o")
+    nb = 20
+    sizes = [r["count"] for r in df.select(_bucket_of(F.col("o"), cuts, nb).alias("b")).groupBy("b").count().collect()]
+    assert sum(sizes) == n
+    assert max(sizes) <= 3 * n / nb
+    ordered = df.select("o", _bucket_of(F.col("o"), cuts, nb).alias("b")).orderBy("o").collect()
+    assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))

@@ -15,10 +15,12 @@ into contiguous buckets and runs a two-level scan:
    at most ``rows / rows_per_bucket`` rows per key;
 4. the carry is joined back on ``(keys, bucket)`` and combined.
 
-Bucket width comes from the order column's range and the row count (one
-cheap aggregate over the order column), so every bucket holds about
-``rows_per_bucket`` rows wherever the keys are skewed: a key holding a third
-of the rows is spread over a third of the buckets.  The operators are
+Buckets come from one cheap aggregate over the order column: its row count
+and approximate quantiles cut it into pieces of about equal row count, each
+split into equal-width buckets, so every bucket holds about
+``rows_per_bucket`` rows wherever the keys are skewed (a key holding a third
+of the rows is spread over a third of the buckets) and wherever the order
+values cluster.  The operators are
 associative (max, min, sum; "last"/"next" are the max/min of a struct led by
 the order columns), so the result is exact.
 """
@@ -90,17 +92,14 @@ def running_scan(
         lo, hi, n = bounds
         if descending:
             lo, hi = -hi, -lo
+        cuts = [lo, hi]
     else:
-        lo, hi, n = rows.agg(F.min(_ORDER), F.max(_ORDER), F.count(F.lit(1))).first()
+        lo, hi, n, cuts = _order_profile(rows, _ORDER)
     if not n or lo is None:
-        lo, hi, n = 0, 0, 0
+        lo, hi, n, cuts = 0, 0, 0, [0, 0]
     rpb = rows_per_bucket or default_rows_per_bucket(df.sparkSession, n)
     nb = max(1, math.ceil(n / rpb))
-    width = max(1, math.ceil((hi - lo + 1) / nb))
-
-    rows = rows.withColumn(
-        _BUCKET, F.floor((F.col(_ORDER) - F.lit(lo)) / F.lit(float(width))).cast("long")
-    )
+    rows = rows.withColumn(_BUCKET, _bucket_of(F.col(_ORDER), cuts, nb))
     part = [*keys, _BUCKET]
     parted = rows.repartition(*[F.col(c) for c in part])
     if distinct_on:
@@ -162,6 +161,60 @@ def running_scan(
     return out.drop(_ORDER, _BUCKET, *tie_names, *[f"_scan_in_{name}" for name, _, _ in aggs])
 
 
+# Coarse pieces cut at approximate quantiles of the order column; each piece
+# holds about the same number of rows and is split into equal-width buckets.
+MAX_PIECES = 1024
+
+
+def _order_profile(rows: DataFrame, order: str):
+    """(min, max, count, cut points) of an order column in one job.
+
+    The cut points are approximate quantiles, so a dense cluster far from
+    the rest (reset clocks, a burst) gets buckets of its own instead of
+    squeezing the other rows into a few wide ones.
+    """
+    k = MAX_PIECES
+    probs = [i / k for i in range(1, k)]
+    lo, hi, n, qs = rows.agg(
+        F.min(order), F.max(order), F.count(F.lit(1)), F.percentile_approx(order, probs, 10 * k)
+    ).first()
+    if lo is None:
+        return None, None, 0, [0, 0]
+    cuts = sorted({int(lo), int(hi), *[int(q) for q in (qs or [])]})
+    if len(cuts) == 1:
+        cuts = [cuts[0], cuts[0]]
+    return int(lo), int(hi), int(n), cuts
+
+
+def _bucket_of(o: Column, cuts: list[int], nb: int) -> Column:
+    """Bucket id, non-decreasing in ``o``: the piece ``[cuts[j], cuts[j+1])``
+    (found by a balanced comparison tree) times the buckets per piece, plus
+    an equal-width bucket inside the piece."""
+    if nb <= 1:
+        return F.lit(0).cast("long")
+    pieces = len(cuts) - 1
+    if pieces > nb:
+        # Never more pieces than buckets: keep every step-th cut point.
+        step = math.ceil(pieces / nb)
+        cuts = [*cuts[:-1:step], cuts[-1]]
+        pieces = len(cuts) - 1
+    per_piece = max(1, math.ceil(nb / pieces))
+
+    def piece(lo_i: int, hi_i: int) -> Column:
+        # index j in [lo_i, hi_i] with cuts[j] <= o < cuts[j+1]
+        if lo_i == hi_i:
+            start = cuts[lo_i]
+            width = max(1, math.ceil((cuts[lo_i + 1] - start + 1) / per_piece))
+            inner = F.least(
+                F.floor((o - F.lit(start)) / F.lit(float(width))).cast("long"), F.lit(per_piece - 1)
+            )
+            return F.lit(lo_i * per_piece).cast("long") + F.greatest(inner, F.lit(0))
+        mid = (lo_i + hi_i + 1) // 2
+        return F.when(o < F.lit(cuts[mid]), piece(lo_i, mid - 1)).otherwise(piece(mid, hi_i))
+
+    return piece(0, pieces - 1)
+
+
 def order_bounds(df: DataFrame, order: str = "seq") -> tuple[int, int, int]:
     """``(min, max, count)`` of an order column, for sizing later scans."""
     lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
