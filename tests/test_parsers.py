@@ -149,3 +149,23 @@ def test_partition_transform_example_normalises_every_row(spark):
             assert r.normalized_id == r.sensor_id.strip().lower()
             assert r.changed == (r.normalized_id != r.sensor_id)
     assert any(r.changed for r in out)
+
+
+def test_bus_codec_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.bus import decode_readings, encode_readings
+    from tidemark.sources.tables import readings
+
+    base = data_dir("odd")
+    clean = readings(spark, base).select("seq", "sensor_id", "ts_ms", "temperature")
+    records = encode_readings(clean).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), "topic"
+    )
+    back = decode_readings(records).select(
+        F.col("key").cast("string").cast("long").alias("seq"), "sensor_id", "ts_ms", "temperature", "route"
+    )
+    got = {(r.seq, r.sensor_id, r.ts_ms, round(r.temperature, 2)) for r in back.collect() if r.route == "ok"}
+    want = {(r.seq, r.sensor_id, r.ts_ms, round(r.temperature, 2)) for r in clean.collect()}
+    assert back.where("route = 'bad'").count() == 0
+    assert got == want
