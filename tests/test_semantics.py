@@ -264,3 +264,31 @@ def test_flat_map_rows_yields_zero_or_more(spark):
 
     out = flat_map_rows(df, words, "id long, word string")
     assert sorted(tuple(r) for r in out.collect()) == [(1, "x"), (1, "y"), (3, "z")]
+
+
+def test_window_apply_sees_whole_windows_in_both_forms(spark):
+    import pandas as pd
+
+    from tidemark.operators.custom import window_apply
+
+    rows = [("a" if i % 3 else "b", i * 400, float(i % 7), i) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "k string, t long, v double, seq long")
+    schema = "k string, window_start_ms long, n long, top double"
+
+    def per_window(key, start, end, pdf):
+        assert end - start == 10_000
+        return pd.DataFrame({"k": [key[0]], "window_start_ms": [start], "n": [len(pdf)], "top": [pdf["v"].max()]})
+
+    def per_batch(pdf):
+        g = pdf.groupby(["k", "window_start_ms"], sort=False)
+        return g.agg(n=("v", "size"), top=("v", "max")).reset_index()[["k", "window_start_ms", "n", "top"]]
+
+    want = {}
+    for k, t, v, _ in rows:
+        key = (k, t // 10_000 * 10_000)
+        n, top = want.get(key, (0, float("-inf")))
+        want[key] = (n + 1, max(top, v))
+    for fn, vec in ((per_window, False), (per_batch, True)):
+        got = window_apply(df, "k", "t", 10_000, fn, schema, vectorized=vec).collect()
+        assert {(r.k, r.window_start_ms): (r.n, r.top) for r in got} == want
+        assert len(got) == len(want)

@@ -78,12 +78,19 @@ def window_apply(
     keys: str | Sequence[str],
     time_ms: str,
     size_ms: int,
-    fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
+    fn: Callable[..., pd.DataFrame],
     schema: T.StructType | str,
+    vectorized: bool = False,
 ) -> DataFrame:
     """Call ``fn(key, window_start_ms, window_end_ms, rows)`` once per key and
     tumbling window with all of that window's rows.
 
+    With ``vectorized=True`` ``fn(rows)`` is called instead with a pandas
+    DataFrame of several complete windows (the key columns,
+    ``window_start_ms`` and ``window_end_ms`` included), so per-window logic
+    can run as one pandas group-by per batch; no window is ever split
+    between calls.
+
     Rows are hash-partitioned by (key, window) and sorted within each task,
     so a window's rows arrive together; one Python pass per task walks the
     Arrow batches and hands each complete window to ``fn`` (a window that
@@ -118,11 +125,18 @@ def window_apply(
             other = np.flatnonzero(h != h[-1])
             cut = int(other[-1]) + 1 if len(other) else 0
             done, carry = pdf.iloc[:cut], pdf.iloc[cut:]
+            if vectorized:
+                if len(done):
+                    yield fn(done.reset_index(drop=True))
+                continue
             outs = [call(key, g) for key, g in done.groupby(gcols, sort=False, dropna=False)]
             if outs:
                 yield pd.concat(outs, ignore_index=True)
         if carry is not None and len(carry):
-            key = tuple(carry.iloc[0][gcols])
-            yield call(key, carry)
+            if vectorized:
+                yield fn(carry.reset_index(drop=True))
+            else:
+                key = tuple(carry.iloc[0][gcols])
+                yield call(key, carry)
 
     return ordered.mapInPandas(run, out_schema)

@@ -573,25 +573,20 @@ def window_aggregate_custom(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _window_profile(key, start, end, pdf):
-    import pandas as pd
-
-    t = pdf["temperature"]
-    return pd.DataFrame(
-        {
-            "sensor_id": [key[0]],
-            "window_start_ms": [start],
-            "window_end_ms": [end],
-            "n": [len(pdf)],
-            "median_temperature": [float(t.median())],
-            "first_seq": [int(pdf["seq"].min())],
-        }
-    )
+def _window_profiles(rows):
+    """The same profile for a batch of complete windows at once."""
+    keys = ["sensor_id", "window_start_ms", "window_end_ms"]
+    g = rows.groupby(keys, sort=False)
+    out = g.agg(
+        n=("seq", "size"), median_temperature=("temperature", "median"), first_seq=("seq", "min")
+    ).reset_index()
+    return out[[*keys, "n", "median_temperature", "first_seq"]]
 
 
 def window_apply_custom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Caller logic over all rows of each sensor's 20 s arrival window: the
-    median temperature, which no mergeable accumulator gives exactly."""
+    median temperature, which no mergeable accumulator gives exactly.  The
+    logic runs vectorised over batches of complete windows."""
     from tidemark.operators.custom import window_apply
 
     df = _valid(spark, base_dir).select("sensor_id", "seq", "temperature", "arrival_ms")
@@ -600,9 +595,10 @@ def window_apply_custom(spark: SparkSession, base_dir: str) -> DataFrame:
         "sensor_id",
         "arrival_ms",
         20_000,
-        _window_profile,
+        _window_profiles,
         "sensor_id string, window_start_ms bigint, window_end_ms bigint, n bigint, "
         "median_temperature double, first_seq bigint",
+        vectorized=True,
     )
 
 
