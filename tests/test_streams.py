@@ -259,3 +259,19 @@ def test_window_apply_stream_sees_whole_windows(spark, run_dir):
         for r in table.selectExpr("sensor_id", "floor(a / 10000) * 10000 AS w").groupBy("sensor_id", "w").count().collect()
     }
     assert got and all(want[k] == n for k, n in got.items())
+
+
+def test_line_ingest_keeps_lines_and_stamps_arrival(spark, run_dir):
+    import os
+
+    local = run_dir[len("file:"):] if run_dir.startswith("file:") else run_dir
+    os.makedirs(f"{local}/text", exist_ok=True)
+    lines = ["a b", "", "   ", " x\ty  ", "ünï kana カナ"]
+    with open(f"{local}/text/part-0.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    src = jobs.line_ingest(spark, f"{run_dir}/text")
+    out = jobs.stamp_lines(src.drop("arrival_ts").withColumn("arrival_ts", F.current_timestamp()), recorded="arrival_ts")
+    sinks.run_to_end(sinks.start_append(out.select("line", "arrival_ms"), f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = spark.read.parquet(f"{run_dir}/out").collect()
+    assert sorted(r.line for r in got) == sorted(lines)
+    assert all(r.arrival_ms is not None and r.arrival_ms > BASE_MS for r in got)
