@@ -5,10 +5,13 @@ Each takes ``(spark, base_dir)``; ``base_dir`` holds ``<table>.parquet``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import passages, quality, simhash
+from tidemark.functions.reuse import checkpoint_dir
+from tidemark.llm import archives, contamination, language, packing, passages, quality, simhash, webtext
 from tidemark.sources.tables import table_path
 
 
@@ -40,3 +43,45 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "failed_rules",
     )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; the source serves as host."""
+    docs = language.with_language(table(spark, base_dir, "documents"), declared=F.col("lang"), host=F.col("source"))
+    return docs.select("doc_id", F.col("lang").alias("declared"), "identified.language", "identified.confidence", F.col("identified.accepted").alias("kept"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every web page, from its text, markup, address and host."""
+    pages = table(spark, base_dir, "pages").withColumns(
+        {
+            "host": F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1),
+            "declared": F.regexp_extract("html", r"(?i)<html[^>]*\slang\s*=\s*[\"']?([A-Za-z-]+)", 1),
+            "visible": F.regexp_replace("html", r"<[^>]*>", " "),
+        }
+    )
+    found = language.with_language(pages, "visible", F.col("declared"), F.regexp_extract("host", r"[^.]*$", 0), F.col("host"))
+    return found.select("page_id", "url", "identified.language", "identified.confidence", "identified.accepted")
+
+
+def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = webtext.with_main_text(table(spark, base_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its changes."""
+    return contamination.leaked_items(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 2048 tokens."""
+    return packing.packed(table(spark, base_dir, "documents"), length=2048)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all web pages to packaged web archives and read the records back."""
+    folder = f"{checkpoint_dir(spark, required=True)}/packages-{uuid.uuid4().hex}"
+    records = archives.read_packages(archives.write_packages(table(spark, base_dir, "pages"), folder))
+    return records.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
