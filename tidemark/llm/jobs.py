@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import checkpoint_dir
-from tidemark.llm import archives, contamination, language, packing, passages, quality, simhash, webtext
+from tidemark.llm import archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
 from tidemark.sources.tables import table_path
 
 
@@ -85,3 +85,20 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark, required=True)}/packages-{uuid.uuid4().hex}"
     records = archives.read_packages(archives.write_packages(table(spark, base_dir, "pages"), folder))
     return records.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind and all positions."""
+    docs = personal.with_spans(table(spark, base_dir, "documents").select("doc_id", "text"))
+    docs = docs.withColumn("strict", F.filter("personal", lambda x: x["strict"]))
+    of = lambda kind: F.size(F.filter("strict", lambda x: x["kind"] == personal.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return docs.select(
+        "doc_id", *[of(kind) for kind in personal.KINDS],
+        F.sha2(personal.listed(F.col("strict")), 256).alias("base_sha256"), personal.listed(F.col("personal")).alias("spans"),
+    )
+
+
+def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document after removal of all 400-byte strings that occur twice."""
+    kept = suffixes.without_repeats(table(spark, base_dir, "documents"), size=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
