@@ -8,7 +8,7 @@ Most windows of a corpus are unique, so they are sifted before any is
 shuffled.  Every task counts its windows in a sparse count-min sketch, the
 sketches are merged by slice, and the merged one, whose counts are never too
 low, is handed to all tasks.  A second pass shuffles only windows that may be
-repeated and groups them exactly by a 128-bit hash of their words.  A sketch
+repeated and groups them exactly by a 96-bit hash of their words.  A sketch
 that is too small for its corpus lets more windows through and loses none.
 """
 
@@ -47,7 +47,7 @@ def repeated_sketch(texts: DataFrame, size: int, counters: int) -> np.ndarray:
     """Packed bits: which counters hold two windows or more.
 
     ``texts`` has one binary column ``text``.  Tasks send sorted counter
-    numbers as compressed gaps, about a byte and a half per window and row.
+    numbers as compressed gaps, little over a byte per window and row.
     """
     width = counters // SLICES
 
@@ -59,7 +59,8 @@ def repeated_sketch(texts: DataFrame, size: int, counters: int) -> np.ndarray:
             at = np.sort(np.concatenate([_counters(windows, row, counters) for row in range(DEPTH)]))
             cuts = np.searchsorted(at, np.arange(SLICES + 1) * width)
             parts = [at[a:b] - k * width for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            gaps = [pack(np.diff(p, prepend=0).astype("<u4").tobytes()) for p in parts]
+            # Low bytes first, then the higher ones, which are mostly zero.
+            gaps = [pack(np.diff(p, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()) for p in parts]
             return pd.DataFrame({"slice": np.arange(SLICES), "gaps": gaps})
 
         held, n = [], 0
@@ -78,7 +79,8 @@ def repeated_sketch(texts: DataFrame, size: int, counters: int) -> np.ndarray:
         for batch in batches:
             for part, gaps in zip(batch["slice"], batch["gaps"]):
                 seen = counts.setdefault(part, np.zeros(width, np.uint8))
-                at = np.cumsum(np.frombuffer(zstandard.decompress(gaps), "<u4").astype(np.int64))
+                planes = np.frombuffer(zstandard.decompress(gaps), np.uint8).reshape(4, -1)
+                at = np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64))
                 twice = at[1:][at[1:] == at[:-1]]
                 seen[at[seen[at] == 1]] = 2
                 seen[at[seen[at] == 0]] = 1
@@ -101,10 +103,12 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
     most, however many documents hold it.
     """
     spark = docs.sparkSession
-    repeated = spark.sparkContext.broadcast(repeated_sketch(docs.select("text"), size, counters))
+    # Few bits are set, so the sketch travels compressed.
+    sketch = zstandard.compress(repeated_sketch(docs.select("text"), size, counters).tobytes(), 1)
+    repeated = spark.sparkContext.broadcast(sketch)
 
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = repeated.value
+        bits = np.frombuffer(zstandard.decompress(repeated.value), np.uint8)
 
         def found(held: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
             key = np.repeat([k for k, *_ in held], [len(at) for _, at, *_ in held])
@@ -122,10 +126,10 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
             begins[1:] = (key_l[1:] != key_l[:-1]) | (at_l[1:] - at_l[:-1] > 1)
             ends = np.roll(begins, -1)
             firsts = pd.DataFrame(
-                {"h1": h1[new].view(np.int64), "h2": h2[new].view(np.int64), "key": key[new], "start": at[new], "stop": at[new] + 1, "known": False}
+                {"h1": h1[new].view(np.int64), "h2": h2[new], "key": key[new], "start": at[new], "stop": at[new] + 1, "known": False}
             )
             runs = pd.DataFrame(
-                {"h1": at_l[begins], "h2": key_l[begins], "key": key_l[begins], "start": at_l[begins], "stop": at_l[ends] + 1, "known": True}
+                {"h1": key_l[begins], "h2": at_l[begins], "key": key_l[begins], "start": at_l[begins], "stop": at_l[ends] + 1, "known": True}
             )
             return pd.concat([firsts, runs])
 
@@ -140,7 +144,7 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
                     where = np.flatnonzero(hit) if not row else where[hit]
                     windows = windows[hit]
                 if len(windows):
-                    held.append((key, where, windows, window_hashes(mix(words, 99), size)[where]))
+                    held.append((key, where, windows, (window_hashes(mix(words, 99), size)[where] >> np.uint64(32)).astype(np.int32)))
                     n += len(windows)
                 if n > 4_000_000:
                     yield found(held)
@@ -148,7 +152,7 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
         if n:
             yield found(held)
 
-    rows = docs.mapInPandas(sift, "h1 long, h2 long, key long, start int, stop int, known boolean")
+    rows = docs.mapInPandas(sift, "h1 long, h2 int, key long, start int, stop int, known boolean")
     place = F.rank().over(Window.partitionBy("h1", "h2", "known").orderBy("key", "start"))
     return rows.withColumn("place", place).where("known or place > 1").select("key", "start", "stop")
 
