@@ -182,6 +182,7 @@ def read_packages(packages: DataFrame, span: int = 32_000_000) -> DataFrame:
                             rows = []
                 yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
 
-    spans = packages.select("path").mapInPandas(locate, "path string, start long, lengths array<long>").repartition("path", "start")
+    spans = packages.select("path").mapInPandas(locate, "path string, start long, lengths array<long>")
+    spans = spans.repartition(max(1, packages.count()), "path", "start")
     schema = "key long, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
     return spans.mapInPandas(read, schema)
