@@ -126,14 +126,17 @@ def leaked_items(
 
 def holds_items(text: Column, items: DataFrame, item_key: str = "item_id", item_text: str = "text", rate: float = 0.08, least: int = 20, block_chars: int = 20_000_000) -> Column:
     """Whether ``text`` holds any item; the same search as :func:`leaked_items`."""
-    out = F.lit(False)
-    for block in _blocks(items, item_key, item_text, least, block_chars):
 
+    def search(block: list[tuple[int, str]]) -> Column:
         @F.pandas_udf("boolean")
-        def search(texts: Iterator[pd.Series], block=block) -> Iterator[pd.Series]:
+        def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             finder = Finder(block, rate)
             for batch in texts:
                 yield pd.Series([bool(finder.find(t)) for t in batch], dtype=bool)
 
-        out = out | search(text)
+        return found(text)
+
+    out = F.lit(False)
+    for block in _blocks(items, item_key, item_text, least, block_chars):
+        out = out | search(block)
     return out
