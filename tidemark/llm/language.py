@@ -61,7 +61,7 @@ def trigram_model(docs: DataFrame, sample: int = 1000, least: int = 5) -> tuple[
             total += np.bincount(trigrams(text), minlength=BUCKETS)
         return pd.DataFrame({"declared": rows["declared"].iloc[:1], "counts": [total.astype("<u4").tobytes()]})
 
-    picked = docs.where("text is not null").join(F.broadcast(shares), "declared").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    picked = docs.where("text is not null").join(F.broadcast(shares), "declared").where(F.rand(1) < F.col("share"))
     found = picked.select("declared", "text").groupBy("declared").applyInPandas(count, "declared string, counts binary").collect()
     found = sorted((r["declared"], np.frombuffer(r["counts"], "<u4") + 0.5) for r in found)
     table = [np.log(c / c.sum()) for _, c in found] + [np.full(BUCKETS, -np.log(BUCKETS))]
