@@ -11,10 +11,10 @@ from tests.conftest import data_dir
 from tidemark.plans import bus, logs, sensors
 
 SCALES = ["sf0.01", "odd"]
-INT = re.compile(r"^-?[0-9]+$")
-DIGITS = re.compile(r"^[0-9]+$")
-DEC = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$")
-DEC_EXP = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+INT = re.compile(r"^-?[0-9]+\Z")
+DIGITS = re.compile(r"^[0-9]+\Z")
+DEC = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\Z")
+DEC_EXP = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\Z")
 I64 = 2**63
 
 
@@ -169,3 +169,13 @@ def test_bus_codec_round_trip(spark):
     want = {(r.seq, r.sensor_id, r.ts_ms, round(r.temperature, 2)) for r in clean.collect()}
     assert back.where("route = 'bad'").count() == 0
     assert got == want
+
+
+def test_fields_end_with_the_line(spark):
+    """Odd line ends, made up for this test, are part of the last field."""
+    rows = [("ticks", "k 12"), ("ticks", "k 12\r"), ("ticks", "k 12\n"), ("ticks", "k 12 \r"), ("ticks", "k 12  ")]
+    got = logs.parse_ticks(spark.createDataFrame(rows, "feed string, line string")).collect()
+    assert [r["ts_ms"] for r in got] == [12_000, None, None, 12_000, 12_000]
+    rows = [("1.5\u2028",), ("1.5\r",), ("1.5",), ("-2e3",)]
+    got = logs.parse_readings(spark.createDataFrame([(f"s {x}",) for (x,) in rows], "line string")).collect()
+    assert [r["temperature"] for r in got] == [None, None, 1.5, -2000.0]

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 # Field patterns (Java regex, ASCII digits only).
 # signed integer: optional '-' then digits
-INTEGER_FIELD = r"^-?[0-9]+$"
+INTEGER_FIELD = r"\A-?[0-9]+\z"
 # unsigned digits only, e.g. epoch milliseconds
-DIGITS_FIELD = r"^[0-9]+$"
+DIGITS_FIELD = r"\A[0-9]+\z"
 # plain decimal: optional sign, digits with at most one '.', at least one digit
-DECIMAL_FIELD = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_FIELD = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # plain decimal with an optional exponent
-DECIMAL_EXP_FIELD = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_EXP_FIELD = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +29,7 @@ def _col(c: str | Column) -> Column:
 
 def rtrim_spaces(line: str | Column) -> Column:
     """Remove trailing U+0020 only (other blanks are kept)."""
-    return F.regexp_replace(_col(line), " +$", "")
+    return F.rtrim(_col(line), F.lit(" "))
 
 
 def split_fields(line: str | Column) -> Column:

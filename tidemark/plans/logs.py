@@ -64,7 +64,7 @@ def parse_readings(df: DataFrame, line: str = "line", pattern: str = DECIMAL_EXP
     return df.select(
         "*",
         F.when(ok, field(f, 1)).alias("sensor_id"),
-        F.when(ok, raw.cast("double")).alias("temperature"),
+        F.when(ok, raw.try_cast("double")).alias("temperature"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("route"),
     )
 

@@ -62,7 +62,7 @@ def decode_readings(records: DataFrame) -> DataFrame:
         text.alias("text"),
         F.when(ok, field(parts, 1)).alias("sensor_id"),
         F.when(ok, ms).alias("ts_ms"),
-        F.when(ok, f3.cast("double")).alias("temperature"),
+        F.when(ok, f3.try_cast("double")).alias("temperature"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("bad")).alias("route"),
     )
 

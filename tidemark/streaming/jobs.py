@@ -31,9 +31,9 @@ def replay_source(spark, folder: str, schema, files_per_batch: int = 1) -> DataF
 def line_ingest(spark, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Newline-delimited text files as a stream of ``line, arrival_ts``.
 
-    The arrival time is stamped once, when the micro-batch reads the line.
+    Lines end at a line feed only.  The arrival time is stamped once, when the micro-batch reads the line.
     """
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(folder)
     return lines.select(F.col("value").alias("line"), F.current_timestamp().alias("arrival_ts"))
 
 

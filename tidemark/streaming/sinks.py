@@ -69,11 +69,8 @@ def latest_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
-    done = query.awaitTermination(timeout_s)
-    if not done:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to drain its input, however long it takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

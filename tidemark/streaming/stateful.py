@@ -149,10 +149,11 @@ def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool
 
 # --- control gate ------------------------------------------------------------------------------
 
-def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
+def control_gate(readings: DataFrame, commands: DataFrame, replay_ms: int = 60_000) -> DataFrame:
     """Readings pass while their sensor's gate is open; commands open it and
     schedule a close ``duration_ms`` after their arrival.  Both feeds are one
-    tagged union grouped by sensor; pending closes live in state."""
+    tagged union grouped by sensor; pending closes live in state, and so do the
+    messages of the last ``replay_ms``, to tell replays."""
     r = readings.where(valid_reading()).select(
         "sensor_id", "seq", "arrival_ts", epoch_ms("arrival_ts").alias("t"), epoch_ms("ts").alias("ts_ms"),
         "temperature", F.lit(2).alias("kind"), F.lit(None).cast("long").alias("d"),
@@ -163,17 +164,17 @@ def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
     )
 
     def step(key, pdfs, state: GroupState):
-        is_open, closes, last_seq = state.get if state.exists else (False, "[]", None)
-        closes = json.loads(closes)
+        is_open, closes, seen = state.get if state.exists else (False, "[]", "{}")
+        closes, seen = json.loads(closes), json.loads(seen)
         pdf = _rows(pdfs)
         out = []
         if len(pdf):
-            pdf = pdf.sort_values("seq")
-            if last_seq is not None:
-                pdf = pdf[pdf["seq"] > last_seq]
-            pdf = pdf.drop_duplicates("seq")
-            if len(pdf):
-                last_seq = int(pdf["seq"].max())
+            # A message is a replay only if its own feed and seq were seen;
+            # one that comes after a higher seq still counts.
+            pdf = pdf.drop_duplicates(["kind", "seq"])
+            ids = pdf["kind"].astype(str) + ":" + pdf["seq"].astype(str)
+            pdf, ids = pdf[~ids.isin(seen.keys())], ids[~ids.isin(seen.keys())]
+            seen |= dict(zip(ids, (int(t) for t in pdf["t"])))
             for row in pdf.sort_values(["t", "kind", "seq"]).itertuples(index=False):
                 t = int(row.t)
                 due = [x for x in closes if x <= t]
@@ -185,7 +186,9 @@ def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
                     closes.append(t + int(row.d))
                 elif is_open:
                     out.append((int(row.seq), key[0], int(row.ts_ms), float(row.temperature), t))
-        state.update((bool(is_open), json.dumps(sorted(closes)), last_seq))
+        horizon = state.getCurrentWatermarkMs() - replay_ms
+        seen = {k: t for k, t in seen.items() if t >= horizon}
+        state.update((bool(is_open), json.dumps(sorted(closes)), json.dumps(seen)))
         yield pd.DataFrame(out, columns=["seq", "sensor_id", "ts_ms", "temperature", "arrival_ms"])
 
     union = r.unionByName(c)
@@ -195,7 +198,7 @@ def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
         .applyInPandasWithState(
             step,
             "seq long, sensor_id string, ts_ms long, temperature double, arrival_ms long",
-            "is_open boolean, closes string, last_seq long",
+            "is_open boolean, closes string, seen string",
             "append",
             GroupStateTimeout.NoTimeout,
         )
@@ -317,7 +320,7 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
         ]
         if deadlines:
             state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
-        yield pd.DataFrame(out, columns=cols)
+        yield pd.DataFrame(out, columns=cols).astype({"trigger_seq": "Int64"})
 
     return (
         rows.withWatermark("ts", f"{slack} milliseconds")
