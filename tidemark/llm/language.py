@@ -35,8 +35,8 @@ TRIGRAM_WEIGHT = 1 / 3
 
 
 def trigrams(data: bytes) -> np.ndarray:
-    """Bucket of every byte trigram that is not all blank."""
-    b = FOLDED[np.frombuffer(data, np.uint8)]
+    """Bucket of every byte trigram that is not all blank; the text's ends count as blanks."""
+    b = FOLDED[np.frombuffer(b" " + data + b" ", np.uint8)]
     code = (b[:-2] << 16) | (b[1:-1] << 8) | b[2:] if len(b) > 2 else np.zeros(0, np.uint32)
     return (code[code != 0x202020] * np.uint32(2654435761)) >> np.uint32(16)
 

@@ -3,7 +3,7 @@
 The page streams through the standard library's HTML parser, which cuts it
 into lines at block elements and counts the tags of each.  Running text has
 many characters per tag, menus and link lists few.  The ratios are smoothed
-with a Gaussian over neighbouring lines, and lines above the threshold seed
+with a Gaussian over neighbouring lines of a region, and lines above the threshold seed
 the content: every region of the page (an article, a section, a division)
 that holds a seed is taken whole, so its short lines stay with the long ones.
 Menus, page headers, footers, side bars, notices, adverts, forms, scripts and
@@ -121,7 +121,12 @@ def main_text(html: str | None) -> str:
     lines = [x for x in page.lines if x[2] in page.articles] or page.lines
     if not lines:
         return ""
-    density = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
+    regions = np.array([region for *_, region in lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    order = np.argsort(regions, kind="stable")
+    parts = np.split(ratios[order], np.flatnonzero(np.diff(regions[order])) + 1)
+    density = np.empty(len(lines))
+    density[order] = np.concatenate([smoothed(part) for part in parts])
     seeds = {region for (_, _, region), d in zip(lines, density) if d >= min(density.std(), density.max())}
     return "\n".join(text for text, _, region in lines if region in seeds)
 
