@@ -142,7 +142,7 @@ def test_languages_and_noise(spark):
     text = lambda letters, n=300: "".join(R.choice(letters) for _ in range(n))
     rows = [(f"{k}{i}", text(v), k, f"{k}.example") for k, v in tongues.items() for i in range(40)]
     rows += [("wrong", text(tongues["aa"]), "bb", "aa.example"), ("short", "o", None, "aa.example"), ("none", None, "aa", None), ("blank", "12 !", "aa", None)]
-    rows += [("noise", "".join(chr(R.randint(0x3400, 0x9000)) for _ in range(300)), "aa", None)]
+    rows += [("noise", "".join(chr(R.randint(0x3400, 0x9000)) for _ in range(300)), None, None)]
     df = spark.createDataFrame(rows, "id string, text string, lang string, host string")
     found = language.with_language(df, declared=F.col("lang"), host=F.col("host"))
     got = {r["id"]: r["identified"] for r in found.collect()}
