@@ -102,6 +102,30 @@ def control_gate(readings: list[dict], commands: list[dict]) -> set[int]:
     return out
 
 
+def gate_audit(readings: list[dict], commands: list[dict]) -> set[tuple]:
+    """-> {(command seq, readings let through, open ms)}, command by command."""
+    events = []
+    for c in commands:
+        d = c["duration_ms"]
+        if d is not None and d > 0:
+            a = ms(c["arrival_ts"])
+            events.append((a, 1, c["seq"], c["sensor_id"]))
+            events.append((a + d, 0, c["seq"], c["sensor_id"]))
+    events += [(r["arrival_ms"], 2, r["seq"], r["sensor_id"]) for r in readings]
+    owner: dict = {}
+    out: dict = {}
+    for t, kind, seq, k in sorted(events):
+        if kind == 0 and k in owner:
+            opener, since = owner.pop(k)
+            out[opener][1] = t - since
+        elif kind == 1:
+            out[seq] = [0, 0]
+            owner.setdefault(k, (seq, t))
+        elif kind == 2 and k in owner:
+            out[owner[k][0]][0] += 1
+    return {(seq, n, open_ms) for seq, (n, open_ms) in out.items()}
+
+
 def deadline_monitor(rows: list[dict], timeout: int = 5000) -> set[tuple]:
     """rows (order_id, type, ts_ms, seq) in seq order -> {(order_id, status, at_ms, seq)}"""
     out = set()

@@ -9,7 +9,9 @@ import pytest
 from tests import brute
 from tests.conftest import data_dir
 from tests.oracle import assert_same
+from tidemark.operators import refresh
 from tidemark.plans import bus, logins, logs, orders, pages, sensors
+from tidemark.sources.tables import clean_readings, read_feed
 
 MODULES = [sensors, logs, pages, logins, orders, bus]
 WITH_SQL = [
@@ -67,6 +69,28 @@ def test_control_gate_matches_sequential_reference(spark, scale):
     assert got == want and want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_gate_audit_matches_sequential_reference(spark, scale):
+    base = data_dir(scale)
+    want = brute.gate_audit(brute.valid_readings(base), brute.load(base, "gate_commands"))
+    rows = sensors.sensor_gate_audit(spark, base).collect()
+    assert {(r.command_seq, r.readings, r.open_ms) for r in rows} == want and len(rows) == len(want)
+    assert sum(r.readings for r in rows) == sensors.control_gate_readings(spark, base).count()
+
+
+def test_window_refresh_resumes_and_repeats_loads(spark, tmp_path):
+    base = data_dir("sf0.001")
+    table = str(tmp_path / "windows")
+    want = sorted(map(tuple, sensors.hourly_window_refresh(spark, base).collect()))
+    rows = clean_readings(read_feed(spark, base, "sensor_readings"))
+    first = rows.agg({"arrival_ms": "min"}).first()[0] // 3_600_000 * 3_600_000
+    # An interrupted first load left only some of its rows.
+    refresh.write_load(rows.where(f"arrival_ms < {first + 60_000}"), table, first, "sensor_id", "ts_ms", "temperature", 10_000)
+    for _ in range(2):
+        got = sorted(map(tuple, sensors.hourly_window_refresh(spark, base, table).collect()))
+        assert [r[:5] + r[6:] for r in got] == [r[:5] + r[6:] for r in want]
+
+
 def _orders(base):
     seen, rows = set(), []
     for r in brute.load(base, "order_events"):

@@ -1,4 +1,4 @@
-"""Jobs over the login-attempt feed: failed-login bursts.
+"""Jobs over the login-attempt feed: failed-login bursts and what follows them.
 
 A row fails when its status equals 'fail' ignoring case.  Each user's rows
 of every status are ordered by ``(ts_ms, seq)``; a burst is three adjacent
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import reuse
+from tidemark.functions.scan import running_scan
 from tidemark.functions.timecols import epoch_ms
 from tidemark.operators.sequences import strict_sequence
 from tidemark.sources.tables import read_feed
@@ -80,3 +81,73 @@ SELECT user_name, count(*) AS matches,
        min(first_ms) AS first_ms, max(third_ms) AS last_ms
   FROM m GROUP BY user_name
 """
+
+
+def breached_login_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Successful logins right after an unbroken run of failures that holds a
+    burst: three adjacent failures within 10 s.
+
+    A run is named by the last row before it that is no failure.  Both the
+    failures of a run and the row that ends it see that name in a running
+    scan, so a run of any length is only ever aggregated, never gathered.
+    """
+    df = read_feed(spark, base_dir, "login_attempts").where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
+    status = F.coalesce(F.lower("status"), F.lit(""))
+    df = df.select(
+        "user_name", "ip", epoch_ms("ts").alias("ts_ms"), "seq",
+        (status == "fail").alias("fail"), (status == "success").alias("success"),
+    )
+    at = F.struct("ts_ms", "seq")
+    before = dict(order="ts_ms", ties=["seq"], keys=["user_name"], inclusive=False)
+    df = running_scan(
+        df, aggs=[("prev", "max", at), ("run", "max", F.when(~F.col("fail"), at))], distinct_on=["seq"], **before
+    )
+    # The row before a row knows its own predecessor: two rows back.
+    df = running_scan(df, aggs=[("last", "max", F.struct("ts_ms", "seq", "prev"))], **before)
+    third = F.col("last.prev")
+    burst = (
+        F.col("fail") & third.isNotNull() & (F.col("run").isNull() | (third > F.col("run")))
+        & (F.col("ts_ms") - third["ts_ms"] < 10_000)
+    )
+    failed_ms = F.when(F.col("fail"), F.col("ts_ms"))
+    per_ip = df.groupBy("user_name", F.col("run.seq").alias("run"), "ip").agg(
+        F.count(failed_ms).alias("failures"),
+        F.min(failed_ms).alias("first_ms"),
+        F.max(failed_ms).alias("last_ms"),
+        F.max(burst).alias("burst"),
+        F.max(F.when(F.col("success"), F.struct("seq", "ts_ms", "ip"))).alias("login"),
+    )
+    failing_ip = F.col("ip").isNotNull() & (F.col("failures") > 0)
+    runs = per_ip.groupBy("user_name", "run").agg(
+        F.max("login").alias("login"),
+        F.sum("failures").alias("failures"),
+        F.min("first_ms").alias("first_failure_ms"),
+        F.max("last_ms").alias("last_failure_ms"),
+        F.count(F.when(failing_ip, 1)).alias("distinct_ips"),
+        F.max(failing_ip & F.col("login").isNotNull()).alias("ip_seen"),
+        F.max("burst").alias("burst"),
+    )
+    return runs.where(F.col("burst") & F.col("login").isNotNull()).select(
+        "user_name",
+        F.col("login.seq").alias("success_seq"),
+        F.col("login.ts_ms").alias("success_ms"),
+        F.col("login.ip").alias("success_ip"),
+        "failures", "first_failure_ms", "last_failure_ms", "distinct_ips", "ip_seen",
+    )
+
+
+BREACHED_LOGIN_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) user_name, ip, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, seq,
+                  coalesce(lower(status), '') AS s
+             FROM login_attempts WHERE ts IS NOT NULL),
+     o AS (SELECT *, count(*) FILTER (WHERE s <> 'fail') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+             FROM r WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms, seq)),
+     f AS (SELECT *, ts_ms - lag(ts_ms, 2) OVER (PARTITION BY user_name, run ORDER BY ts_ms, seq) AS span
+             FROM o WHERE s = 'fail'),
+     g AS (SELECT user_name, run, count(*) AS failures, min(ts_ms) AS first_failure_ms, max(ts_ms) AS last_failure_ms,
+                  count(DISTINCT ip) AS distinct_ips, list(ip) AS ips
+             FROM f GROUP BY ALL HAVING min(span) < 10000)
+SELECT o.user_name, o.seq AS success_seq, o.ts_ms AS success_ms, o.ip AS success_ip, failures, first_failure_ms,
+       last_failure_ms, distinct_ips, coalesce(list_contains(ips, o.ip), false) AS ip_seen
+  FROM o JOIN g USING (user_name, run) WHERE o.s = 'success'
+"""

@@ -79,3 +79,49 @@ def order_deadline_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     marked = with_watermark_ms(df, "ts_ms", 0, distinct_on=["seq"])
     out = deadline_monitor(marked, "order_id", F.col("type") == "create", PAY_WITHIN_MS)
     return out.select("order_id", "status", "at_ms", "seq")
+
+
+def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: how often it was created, paid, cancelled and refunded, how
+    long payment took and whether a payment followed a cancellation."""
+    steps = _orders(spark, base_dir).where(F.col("type").isin("create", "pay", "cancel", "refund"))
+    # Copies of a seq agree on the order, so both columns together split a
+    # hot order while they are removed.
+    steps = steps.dropDuplicates(["order_id", "seq"])
+    at = F.struct("ts_ms", "seq")
+
+    def of(kind: str, value):
+        return F.when(F.col("type") == kind, value)
+
+    per_order = steps.groupBy("order_id").agg(
+        F.count(of("create", 1)).alias("creates"),
+        F.count(of("pay", 1)).alias("pays"),
+        F.count(of("cancel", 1)).alias("cancels"),
+        F.count(of("refund", 1)).alias("refunds"),
+        F.min(of("create", F.col("ts_ms"))).alias("created_ms"),
+        F.min(of("pay", F.col("ts_ms"))).alias("paid_ms"),
+        (F.max(of("pay", at)) > F.min(of("cancel", at))).alias("paid_after_cancel"),
+        F.max_by("type", at).alias("last_type"),
+    )
+    return per_order.select(
+        "order_id", "creates", "pays", "cancels", "refunds", "created_ms", "paid_ms",
+        (F.col("paid_ms") - F.col("created_ms")).alias("pay_delay_ms"),
+        F.coalesce("paid_after_cancel", F.lit(False)).alias("paid_after_cancel"),
+        "last_type",
+    )
+
+
+ORDER_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) order_id, lower(order_type) AS type, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, seq
+             FROM order_events
+            WHERE order_id IS NOT NULL AND ts IS NOT NULL AND lower(order_type) IN ('create', 'pay', 'cancel', 'refund')),
+     o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts_ms, seq) AS i FROM r)
+SELECT order_id,
+       count(*) FILTER (WHERE type = 'create') AS creates, count(*) FILTER (WHERE type = 'pay') AS pays,
+       count(*) FILTER (WHERE type = 'cancel') AS cancels, count(*) FILTER (WHERE type = 'refund') AS refunds,
+       min(ts_ms) FILTER (WHERE type = 'create') AS created_ms, min(ts_ms) FILTER (WHERE type = 'pay') AS paid_ms,
+       min(ts_ms) FILTER (WHERE type = 'pay') - min(ts_ms) FILTER (WHERE type = 'create') AS pay_delay_ms,
+       coalesce(max(i) FILTER (WHERE type = 'pay') > min(i) FILTER (WHERE type = 'cancel'), false) AS paid_after_cancel,
+       arg_max(type, i) AS last_type
+  FROM o GROUP BY order_id
+"""

@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timecols import epoch_ms
+from tidemark.functions.scan import running_scan
+from tidemark.functions.timecols import epoch_ms, window_start
 import tidemark._shipping as _shipping
-from tidemark.operators import alerts, gate, lateness, windows
+from tidemark.operators import alerts, gate, lateness, refresh, windows
 from tidemark.sources.tables import clean_readings, read_feed, readings
+from tidemark.streaming.sinks import new_run_dir
 
 HOT_SENSOR = "tmp-00000042"
 
@@ -667,3 +669,75 @@ SELECT sensor_id, sum(copies)::BIGINT AS rows, (sum(copies) - count(*))::BIGINT
        coalesce(sensor_id <> lower(trim(sensor_id)), false) AS id_variant
   FROM m GROUP BY sensor_id
 """
+
+
+def sensor_outage_report(spark: SparkSession, base_dir: str, silent_ms: int = 10_000) -> DataFrame:
+    """Every silence of a sensor of more than 10 s of arrival time, with the
+    reading that ended it; open silences count up to the feed's last arrival."""
+    df = _valid_with_copies(spark, base_dir).select("sensor_id", "seq", "arrival_ms", "ts_ms")
+    latest = df.agg(F.max("arrival_ms")).first()[0]
+    nxt = running_scan(
+        df, order="seq", keys=["sensor_id"], aggs=[("nxt", "min", F.struct("seq", "arrival_ms", "ts_ms"))],
+        inclusive=False, descending=True, distinct_on=["seq"],
+    )
+    until = F.coalesce(F.col("nxt.arrival_ms"), F.lit(latest))
+    return nxt.where(until - F.col("arrival_ms") > silent_ms).select(
+        "sensor_id",
+        F.col("seq").alias("last_seq"),
+        F.col("arrival_ms").alias("silent_from_ms"),
+        F.col("nxt.seq").alias("resumed_seq"),
+        F.col("nxt.arrival_ms").alias("resumed_ms"),
+        F.col("nxt.ts_ms").alias("resumed_ts_ms"),
+    )
+
+
+SENSOR_OUTAGE_REPORT_SQL = f"""
+WITH r AS (SELECT *, lead(seq) OVER w AS nseq, lead(arrival_ms) OVER w AS nms, lead(ts_ms) OVER w AS nts,
+                  max(arrival_ms) OVER () AS latest
+             FROM {_VALID} WINDOW w AS (PARTITION BY sensor_id ORDER BY seq))
+SELECT sensor_id, seq AS last_seq, arrival_ms AS silent_from_ms, nseq AS resumed_seq, nms AS resumed_ms, nts AS resumed_ts_ms
+  FROM r WHERE coalesce(nms, latest) - arrival_ms > 10000
+"""
+
+
+def sensor_gate_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per gate command: the readings it let through and how long the gate it
+    opened stayed open."""
+    commands = read_feed(spark, base_dir, "gate_commands").withColumn("command_ms", epoch_ms("arrival_ts"))
+    out = gate.gate_audit(
+        _valid_with_copies(spark, base_dir), commands, "sensor_id", "arrival_ms", "command_ms", "duration_ms"
+    )
+    return out.select(
+        F.col("seq").alias("command_seq"), "sensor_id", "command_ms", "duration_ms", F.col("n").alias("readings"), "open_ms"
+    )
+
+
+def hourly_window_refresh(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Load the readings hour by hour of arrival into a stored table of 10 s
+    event-time windows; late readings correct windows stored before.
+
+    With the ``table`` of an earlier run, its last load is repeated and the
+    later ones follow; without one the table is built in a new folder.
+    """
+    rows = _valid_with_copies(spark, base_dir)
+    hour = 3_600_000
+    hours = [h for (h,) in rows.select(window_start("arrival_ms", hour).alias("h")).distinct().orderBy("h").collect()]
+    done = refresh.last_load(spark, table) if table else None
+    table = table or new_run_dir(spark, "temperature-windows")
+    for h in hours:
+        if done is None or h >= done:
+            load = rows.where((F.col("arrival_ts") >= F.timestamp_millis(F.lit(h))) & (F.col("arrival_ts") < F.timestamp_millis(F.lit(h + hour))))
+            refresh.write_load(load.dropDuplicates(["seq"]), table, h, "sensor_id", "ts_ms", "temperature", 10_000)
+    return refresh.current_windows(spark, table, "sensor_id").select(
+        "sensor_id", "window_start_ms", "n", F.col("low").alias("min_temperature"), F.col("high").alias("max_temperature"),
+        F.col("mean").alias("avg_temperature"), "loads", "first_load_ms", "last_load_ms",
+    )
+
+
+HOURLY_WINDOW_REFRESH_SQL = f"""
+SELECT sensor_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start_ms, count(*) AS n,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS avg_temperature,
+       count(DISTINCT arrival_ms // 3600000) AS loads, min(arrival_ms // 3600000) * 3600000 AS first_load_ms,
+       max(arrival_ms // 3600000) * 3600000 AS last_load_ms
+  FROM {_VALID} GROUP BY ALL
+"""
