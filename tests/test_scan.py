@@ -101,7 +101,7 @@ def test_distinct_on_keeps_one_copy_per_seq(spark):
 
 
 def test_buckets_stay_balanced_when_order_values_cluster(spark):
-    from tidemark.functions.scan import _bucket_of, _order_profile
+    from tidemark.functions.scan import _bucket_of, order_profile
 
     # Most rows sit in a narrow band far from a sparse tail and one outlier,
     # like readings of a day with a few reset clocks.
@@ -109,7 +109,7 @@ def test_buckets_stay_balanced_when_order_values_cluster(spark):
     rows += [(1_772_438_400_000 + i,) for i in range(20_000)]
     rows += [(4_102_444_800_000,)]
     df = spark.createDataFrame(rows, "o long")
-    lo, hi, n, cuts = _order_profile(df, "o")
+    lo, hi, n, cuts = order_profile(df, "o")
     nb = 20
     sizes = [r["count"] for r in df.select(_bucket_of(F.col("o"), cuts, nb).alias("b")).groupBy("b").count().collect()]
     assert sum(sizes) == n

@@ -64,7 +64,7 @@ def running_scan(
     descending: bool = False,
     distinct_on: Sequence[str] | None = None,
     rows_per_bucket: int | None = None,
-    bounds: tuple[int, int, int] | None = None,
+    profile: tuple[int, int, int, list[int]] | None = None,
 ) -> DataFrame:
     """Add running aggregates in ``(order, *ties)`` order, per ``keys``.
 
@@ -75,9 +75,9 @@ def running_scan(
     ``order``, ``ties`` and ``keys`` must not be null (filter or fill them
     first); ``order`` and ``ties`` must be numeric.  ``distinct_on``
     keeps one row per value of those columns (plus keys) before scanning;
-    copies must agree on ``order`` and ``keys``.  ``bounds`` =
-    ``(min, max, rows)`` of the order column skips the sizing aggregate when
-    the caller already knows them (e.g. from :func:`order_bounds`).
+    copies must agree on ``order`` and ``keys``.  ``profile``, from
+    :func:`order_profile`, lets several scans over one order column share
+    the sizing aggregate.
     """
     keys = list(keys)
     sign = -1 if descending else 1
@@ -88,15 +88,9 @@ def running_scan(
         rows = rows.withColumn(name, F.col(t).cast("long") * F.lit(sign))
         tie_names.append(name)
 
-    if bounds is not None:
-        lo, hi, n = bounds
-        if descending:
-            lo, hi = -hi, -lo
-        cuts = [lo, hi]
-    else:
-        lo, hi, n, cuts = _order_profile(rows, _ORDER)
-    if not n or lo is None:
-        lo, hi, n, cuts = 0, 0, 0, [0, 0]
+    _, _, n, cuts = profile or order_profile(df, order)
+    if descending:
+        cuts = [-c for c in reversed(cuts)]
     rpb = rows_per_bucket or default_rows_per_bucket(df.sparkSession, n)
     nb = max(1, math.ceil(n / rpb))
     rows = rows.withColumn(_BUCKET, _bucket_of(F.col(_ORDER), cuts, nb))
@@ -166,24 +160,35 @@ def running_scan(
 MAX_PIECES = 1024
 
 
-def _order_profile(rows: DataFrame, order: str):
-    """(min, max, count, cut points) of an order column in one job.
+def order_profile(df: DataFrame, order: str = "seq") -> tuple[int, int, int, list[int]]:
+    """``(min, max, count, cut points)`` of an order column, for sizing scans.
 
     The cut points are approximate quantiles, so a dense cluster far from
     the rest (reset clocks, a burst) gets buckets of its own instead of
-    squeezing the other rows into a few wide ones.
+    squeezing the other rows into a few wide ones.  Every task's sketch is
+    merged within one of 1024 groups first, so the last step merges at most
+    that many, whatever the number of tasks.
     """
-    k = MAX_PIECES
-    probs = [i / k for i in range(1, k)]
-    lo, hi, n, qs = rows.agg(
-        F.min(order), F.max(order), F.count(F.lit(1)), F.percentile_approx(order, probs, 10 * k)
+    o = F.col(order).cast("long")
+    size = F.lit(2 * MAX_PIECES)
+    groups = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(1024)).alias("_group")).agg(
+        F.min(o).alias("lo"), F.max(o).alias("hi"), F.count(o).alias("n"), F.kll_sketch_agg_bigint(o, size).alias("sketch")
+    )
+    whole = groups.where("n > 0").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch", size).alias("sketch")
+    )
+    ranks = F.array(*[F.lit(i / MAX_PIECES) for i in range(1, MAX_PIECES)])
+    lo, hi, n, inner = whole.select(
+        "lo", "hi", "n", F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
     ).first()
-    if lo is None:
-        return None, None, 0, [0, 0]
-    cuts = sorted({int(lo), int(hi), *[int(q) for q in (qs or [])]})
-    if len(cuts) == 1:
-        cuts = [cuts[0], cuts[0]]
-    return int(lo), int(hi), int(n), cuts
+    if not n:
+        return 0, 0, 0, [0, 0]
+    return lo, hi, n, _cut_points([lo, hi, *inner])
+
+
+def _cut_points(values: list[int]) -> list[int]:
+    cuts = sorted(set(values))
+    return cuts if len(cuts) > 1 else cuts * 2
 
 
 def _bucket_of(o: Column, cuts: list[int], nb: int) -> Column:
@@ -215,12 +220,6 @@ def _bucket_of(o: Column, cuts: list[int], nb: int) -> Column:
     return piece(0, pieces - 1)
 
 
-def order_bounds(df: DataFrame, order: str = "seq") -> tuple[int, int, int]:
-    """``(min, max, count)`` of an order column, for sizing later scans."""
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    return (lo or 0, hi or 0, n or 0)
-
-
 def with_watermark_ms(
     df: DataFrame,
     ts_ms: str,
@@ -229,7 +228,7 @@ def with_watermark_ms(
     out: str = "watermark_ms",
     keys: Sequence[str] = (),
     distinct_on: Sequence[str] | None = None,
-    bounds: tuple[int, int, int] | None = None,
+    profile: tuple[int, int, int, list[int]] | None = None,
 ) -> DataFrame:
     """Per row, the watermark it met on arrival.
 
@@ -244,7 +243,7 @@ def with_watermark_ms(
         keys=keys,
         inclusive=False,
         distinct_on=distinct_on,
-        bounds=bounds,
+        profile=profile,
     )
     return scanned.withColumn(
         out, F.col("_wm_prev_max") - F.lit(delay_ms) - F.lit(1)

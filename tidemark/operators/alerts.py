@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.chains import chain_members, split_by_group_size
 from tidemark.functions.reuse import reuse
-from tidemark.functions.scan import order_bounds, running_scan
+from tidemark.functions.scan import order_profile, running_scan
 
 
 def threshold_split(
@@ -55,14 +55,14 @@ def rising_value_alerts(
     gathered anywhere.
     Returns ``key, armed_seq, armed_ms, alert_ms, armed_value``.
     """
-    bounds = order_bounds(df, seq)
+    profile = order_profile(df, seq)
     prev = running_scan(
         df,
         order=seq,
         keys=[key],
         aggs=[("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))],
         inclusive=False,
-        bounds=bounds,
+        profile=profile,
         distinct_on=distinct_on,
     )
     p = F.col("_prev.v")
@@ -77,7 +77,7 @@ def rising_value_alerts(
         order=seq,
         keys=[key],
         aggs=[("_run", "sum", (~F.col("_rise")).cast("long"))],
-        bounds=bounds,
+        profile=profile,
     )
     # Rises belong to the run opened by the last non-rise; the next non-rise
     # (run number + 1) terminates that run.

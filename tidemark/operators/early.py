@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import reuse
-from tidemark.functions.scan import order_bounds, running_scan
+from tidemark.functions.scan import order_profile, running_scan
 
 
 def early_firing_counts(
@@ -46,14 +46,14 @@ def early_firing_counts(
     steps, so both are materialised once (see :mod:`tidemark.functions.reuse`).
     """
     src = df.select(key, ts_ms, seq)
-    bounds = order_bounds(src, seq)
+    profile = order_profile(src, seq)
     scanned = running_scan(
         src,
         order=seq,
         aggs=[("_mp", "max", F.col(ts_ms))],
         inclusive=False,
         distinct_on=distinct_on,
-        bounds=bounds,
+        profile=profile,
     )
     w_prev = F.col("_mp") - F.lit(1)
     w_now = F.greatest(F.col("_mp"), F.col(ts_ms)) - F.lit(1)
@@ -71,7 +71,7 @@ def early_firing_counts(
 
     # Firing points, ranked in seq order (one per distinct watermark step).
     fps = rows.where("_fp").select(F.col(seq).alias("_fseq"), F.col("_w").alias("_fw"), "_wsec")
-    fps = running_scan(fps, order="_fseq", aggs=[("_rank1", "sum", F.lit(1))], bounds=bounds).select(
+    fps = running_scan(fps, order="_fseq", aggs=[("_rank1", "sum", F.lit(1))], profile=profile).select(
         "_fseq", "_fw", "_wsec", (F.col("_rank1") - F.lit(1)).alias("_rank")
     )
     fps = reuse(fps)

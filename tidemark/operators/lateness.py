@@ -255,23 +255,21 @@ def disorder_quantiles(
     df: DataFrame,
     ts_ms: str = "ts_ms",
     quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
-    accuracy: int = 100_000,
     order: str = "seq",
     distinct_on=None,
 ) -> DataFrame:
     """Quantiles of how far rows trail the running maximum event time.
 
-    ``percentile_approx`` merges sketches map-side; with the default
-    accuracy the rank error is at most 1/100000 of the rows.
+    Rows are counted per disorder value, and the quantiles are read from the
+    running total of those counts, so they are exact.
     """
     scanned = running_scan(
         df, order=order, aggs=[("_prev_max", "max", F.col(ts_ms))], inclusive=False, distinct_on=distinct_on
     )
     d = F.greatest(F.coalesce(F.col("_prev_max") - F.col(ts_ms), F.lit(0)), F.lit(0))
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    agg = scanned.select(d.alias("d")).agg(
-        F.percentile_approx("d", qs, accuracy).alias("vals")
-    )
-    return agg.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("vals").alias("disorder_ms"))).alias("z")).select(
-        F.col("z.q").alias("q"), F.col("z.disorder_ms").cast("long").alias("disorder_ms")
-    )
+    counts = reuse(scanned.groupBy(d.alias("d")).agg(F.count(F.lit(1)).alias("n")))
+    rows = counts.agg(F.sum("n")).first()[0] or 0
+    upto = running_scan(counts, order="d", aggs=[("upto", "sum", F.col("n"))])
+    values = upto.agg(*[F.min(F.when(F.col("upto") >= q * rows, F.col("d"))).alias(f"q{i}") for i, q in enumerate(quantiles)])
+    pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"q{i}").alias("disorder_ms")) for i, q in enumerate(quantiles)])
+    return values.select(F.inline(pairs))

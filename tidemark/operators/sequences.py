@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.chains import chain_members, split_by_group_size
 from tidemark.functions.reuse import reuse
-from tidemark.functions.scan import order_bounds, running_scan
+from tidemark.functions.scan import order_profile, running_scan
 
 
 def with_next_row(
@@ -219,11 +219,11 @@ def _overdue_by_chain(rows: DataFrame, key: str, timeout_ms: int, ts_ms: str, se
         key, seq, "_w", (F.col(ts_ms) + F.lit(timeout_ms)).alias("_due")
     )
     # Both seq-ordered scans below share one sizing of the seq column.
-    bounds = order_bounds(rows, seq)
+    profile = order_profile(rows, seq)
     # The create right after each create.
     nc = running_scan(
         creates, order=seq, keys=[key], aggs=[("_nc", "min", F.col(seq))], inclusive=False, descending=True,
-        bounds=bounds,
+        profile=profile,
     ).select(key, seq, "_due", "_nc")
     # The first create whose watermark reaches each create's due time: merge
     # creates (by watermark) and due times into one order per key; a due
@@ -259,7 +259,7 @@ def _overdue_by_chain(rows: DataFrame, key: str, timeout_ms: int, ts_ms: str, se
         aggs=[("_nn", "min", F.when(~F.col("_is_create"), F.struct(F.col(seq).alias("s"), F.col("_w").alias("w"))))],
         inclusive=False,
         descending=True,
-        bounds=bounds,
+        profile=profile,
     ).where(F.col("_is_create")).select(key, seq, "_nn")
     due = creates.select(key, seq, "_due")
     return (

@@ -3,14 +3,14 @@
 Spark groups each micro-batch by key and calls a Python function with the
 key's new rows and its state; timers are event-time timeouts on the
 stream's watermark.  Every function sorts a key's rows by ``seq`` (order
-within a micro-batch is arbitrary), skips replays it has already seen, and
+within a micro-batch is arbitrary), skips replays of the last minute, and
 keeps state small: a few scalars per key, or the rows still waiting for the
 watermark.
 
-Spark drops rows behind the watermark before an event-time timeout function
-sees them, so jobs that must accept late rows declare a larger watermark
-delay (``slack``) and emulate the table forms' watermark as
-``spark_watermark + slack - delay - 1``.
+Spark drops rows behind the watermark before a function with event-time
+timeouts sees them.  Jobs that must account for every row therefore run on a
+clock that no row can fall behind (:func:`_on_open_clock`) and tell late rows
+themselves.
 """
 
 from __future__ import annotations
@@ -33,10 +33,58 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
+def _exact(rows: list[tuple], columns: list[str], optional: list[str]) -> pd.DataFrame:
+    """Rows whose ``optional`` integer columns hold nulls; pandas would round
+    them by way of floats."""
+    return pd.DataFrame(rows, columns=columns, dtype=object).astype(dict.fromkeys(optional, "Int64"))
+
+
 def _none(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
 
+#: Offset of the open clock: 2017-07-14, before any event time that moves it.
+OPEN_MS = 1_500_000_000_000
+REPLAY_MS = 60_000
+
+
+def _on_open_clock(rows: DataFrame, time: str) -> DataFrame:
+    """Watermark ``rows`` on ``time`` so that Spark drops none of them.
+
+    The delay is as long as ``OPEN_MS``, and earlier times (reset clocks)
+    count as ``OPEN_MS``, so the watermark stays behind every row until 2065.
+    The largest ``time`` so far is the watermark plus ``OPEN_MS``.
+    """
+    clock = F.greatest(F.col(time), F.timestamp_millis(F.lit(OPEN_MS)))
+    return rows.withColumn("_clock", clock).withWatermark("_clock", f"{OPEN_MS} milliseconds")
+
+
+def _latest_ms(state: GroupState) -> int | None:
+    """The largest time of earlier micro-batches on the open clock."""
+    wm = state.getCurrentWatermarkMs()
+    return wm + OPEN_MS if wm > 0 else None
+
+
+def _wake_at(state: GroupState, ms: int) -> None:
+    """Call the key again once the largest time on the open clock exceeds ``ms``."""
+    state.setTimeoutTimestamp(max(ms - OPEN_MS, state.getCurrentWatermarkMs() + 1))
+
+
+def _new_rows(pdfs: Iterator[pd.DataFrame], seen: str | None, latest: int | None) -> tuple[pd.DataFrame, str]:
+    """A key's rows by ``seq`` without replays, and the memory of recent ones.
+
+    A row is a replay if its ``seq`` was seen while time moved on by at most
+    ``REPLAY_MS``; one that comes after a higher ``seq`` still counts.
+    """
+    known = json.loads(seen) if seen else {}
+    rows, now = _rows(pdfs), latest or 0
+    if len(rows):
+        rows = rows.drop_duplicates("seq").sort_values("seq")
+        rows = rows[~rows["seq"].astype(str).isin(list(known))]
+        known |= dict.fromkeys(rows["seq"].astype(str), now)
+    return rows, json.dumps({k: t for k, t in known.items() if now - t <= REPLAY_MS})
+
+
 # --- watermark audit and late rows -------------------------------------------------------
 
 def watermark_marks(readings: DataFrame, delay_ms: int = 0, buckets: int = 32,
@@ -105,21 +153,17 @@ def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool
     )
 
     def step(key, pdfs, state: GroupState):
-        prev, armed_seq, armed_t, last_seq = state.get if state.exists else (None, None, None, None)
+        prev, armed_seq, armed_t, seen = state.get if state.exists else (None, None, None, None)
         out = []
         if state.hasTimedOut:
             if armed_t is not None:
                 out.append((key[0], armed_seq, armed_t, armed_t + hold_ms))
             armed_seq = armed_t = None
         else:
-            pdf = _rows(pdfs)
+            pdf, seen = _new_rows(pdfs, seen, _latest_ms(state))
             if len(pdf):
-                pdf = pdf.sort_values("seq")
                 for seq, temp, t in zip(pdf["seq"], pdf["temperature"], pdf["t"]):
                     seq, t, temp = int(seq), int(t), float(temp)
-                    if last_seq is not None and seq <= last_seq:
-                        continue
-                    last_seq = seq
                     if armed_t is not None and armed_t + hold_ms <= t:
                         out.append((key[0], armed_seq, armed_t, armed_t + hold_ms))
                         armed_seq = armed_t = None
@@ -129,18 +173,18 @@ def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool
                     elif armed_t is None:
                         armed_seq, armed_t = seq, t
                     prev = temp
-        state.update((prev, armed_seq, armed_t, last_seq))
+        state.update((prev, armed_seq, armed_t, seen))
         if armed_t is not None:
-            state.setTimeoutTimestamp(max(armed_t + hold_ms - 1, state.getCurrentWatermarkMs() + 1))
+            _wake_at(state, armed_t + hold_ms - 1)
         yield pd.DataFrame(out, columns=["sensor_id", "armed_seq", "armed_ms", "alert_ms"])
 
     return (
-        rows.withWatermark("arrival_ts", "0 seconds")
+        _on_open_clock(rows, "arrival_ts")
         .groupBy("sensor_id")
         .applyInPandasWithState(
             step,
             "sensor_id string, armed_seq long, armed_ms long, alert_ms long",
-            "prev double, armed_seq long, armed_t long, last_seq long",
+            "prev double, armed_seq long, armed_t long, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -207,7 +251,7 @@ def control_gate(readings: DataFrame, commands: DataFrame, replay_ms: int = 60_0
 
 # --- order deadlines -----------------------------------------------------------------------------
 
-def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000, slack_ms: int = 60_000) -> DataFrame:
+def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000) -> DataFrame:
     """Every payment at once; a create still unpaid when the watermark passes
     its deadline reports 'overdue' from an event-time timeout."""
     rows = orders.where(
@@ -215,23 +259,19 @@ def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000, slack_ms: int =
     ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq")
 
     def step(key, pdfs, state: GroupState):
-        kind, cseq, due, last_seq = state.get if state.exists else (None, None, None, None)
-        wm = state.getCurrentWatermarkMs()
-        w = wm + slack_ms - 1 if wm > 0 else None
+        kind, cseq, due, seen = state.get if state.exists else (None, None, None, None)
+        latest = _latest_ms(state)
+        w = latest - 1 if latest else None
         out = []
         if state.hasTimedOut:
             if kind == "create":
                 out.append((key[0], "overdue", due, cseq))
             kind = cseq = due = None
         else:
-            pdf = _rows(pdfs)
+            pdf, seen = _new_rows(pdfs, seen, latest)
             if len(pdf):
-                pdf = pdf.sort_values("seq").drop_duplicates("seq")
                 for typ, ts_ms, seq in zip(pdf["type"], pdf["ts_ms"], pdf["seq"]):
                     seq, ts_ms = int(seq), int(ts_ms)
-                    if last_seq is not None and seq <= last_seq:
-                        continue
-                    last_seq = seq
                     if kind is not None and w is not None and w >= due:
                         if kind == "create":
                             out.append((key[0], "overdue", due, cseq))
@@ -243,18 +283,18 @@ def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000, slack_ms: int =
                         out.append((key[0], "paid", ts_ms, seq))
                         if kind == "create":
                             kind = "paid"
-        state.update((kind, cseq, due, last_seq))
+        state.update((kind, cseq, due, seen))
         if kind is not None:
-            state.setTimeoutTimestamp(max(due - slack_ms, wm + 1))
+            _wake_at(state, due)
         yield pd.DataFrame(out, columns=["order_id", "status", "at_ms", "seq"])
 
     return (
-        rows.withWatermark("ts", f"{slack_ms} milliseconds")
+        _on_open_clock(rows, "ts")
         .groupBy("order_id")
         .applyInPandasWithState(
             step,
             "order_id string, status string, at_ms long, seq long",
-            "kind string, cseq long, due long, last_seq long",
+            "kind string, cseq long, due long, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -270,16 +310,15 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
     State is one entry per sensor holding its open windows (one call per
     sensor and micro-batch, one timer at the earliest window deadline).
     """
-    slack = size_ms + delay_ms + lateness_ms
     rows = readings.where(valid_reading()).select("sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms"))
     cols = ["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"]
 
     def step(key, pdfs, state: GroupState):
         # windows: {start: [on_time, late, fired]}
-        windows, last_seq = (json.loads(state.get[0]), state.get[1]) if state.exists else ({}, None)
+        windows, seen = (json.loads(state.get[0]), state.get[1]) if state.exists else ({}, None)
         sid = key[0]
-        wm = state.getCurrentWatermarkMs()
-        w = wm + slack - delay_ms - 1 if wm > 0 else None
+        latest = _latest_ms(state)
+        w = latest - delay_ms - 1 if latest else None
         out = []
 
         def fire(start, st):
@@ -292,14 +331,10 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
             if w is not None and w >= int(start) + size_ms - 1:
                 fire(start, st)
         if not state.hasTimedOut:
-            pdf = _rows(pdfs)
+            pdf, seen = _new_rows(pdfs, seen, latest)
             if len(pdf):
-                pdf = pdf.sort_values("seq").drop_duplicates("seq")
                 for seq, ts_ms in zip(pdf["seq"], pdf["ts_ms"]):
                     seq = int(seq)
-                    if last_seq is not None and seq <= last_seq:
-                        continue
-                    last_seq = seq
                     start = str(int(ts_ms) // size_ms * size_ms)
                     end = int(start) + size_ms
                     st = windows.setdefault(start, [0, 0, False])
@@ -314,21 +349,18 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
                         out.append((sid, int(start), end, st[0] + st[1], kind, seq))
         if w is not None:
             windows = {k: v for k, v in windows.items() if w < int(k) + size_ms - 1 + lateness_ms}
-        state.update((json.dumps(windows), last_seq))
-        deadlines = [
-            (int(k) + size_ms + (lateness_ms if v[2] else 0)) - slack + delay_ms - 1 for k, v in windows.items()
-        ]
-        if deadlines:
-            state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
-        yield pd.DataFrame(out, columns=cols).astype({"trigger_seq": "Int64"})
+        state.update((json.dumps(windows), seen))
+        if windows:
+            _wake_at(state, min(int(k) + size_ms + (lateness_ms if v[2] else 0) + delay_ms - 1 for k, v in windows.items()))
+        yield _exact(out, cols, ["trigger_seq"])
 
     return (
-        rows.withWatermark("ts", f"{slack} milliseconds")
+        _on_open_clock(rows, "ts")
         .groupBy("sensor_id")
         .applyInPandasWithState(
             step,
             "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long",
-            "windows string, last_seq long",
+            "windows string, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -405,7 +437,7 @@ def early_firing(readings: DataFrame, size_ms: int = 10_000, step_ms: int = 1_00
     cols = ["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "at_watermark_ms"]
 
     def step(key, pdfs, state: GroupState):
-        n, last_seq = state.get if state.exists else (0, None)
+        n, seen = state.get if state.exists else (0, None)
         sid, start = key[0], int(key[1])
         end = start + size_ms
         wm = state.getCurrentWatermarkMs()
@@ -418,13 +450,9 @@ def early_firing(readings: DataFrame, size_ms: int = 10_000, step_ms: int = 1_00
                 return
             out.append((sid, start, end, n, "early", wm))
         else:
-            pdf = _rows(pdfs)
-            if len(pdf):
-                for seq in sorted(set(int(s) for s in pdf["seq"])):
-                    if last_seq is None or seq > last_seq:
-                        n += 1
-                        last_seq = seq
-        state.update((n, last_seq))
+            pdf, seen = _new_rows(pdfs, seen, wm)
+            n += len(pdf)
+        state.update((n, seen))
         next_tick = (wm // step_ms + 1) * step_ms
         state.setTimeoutTimestamp(max(min(next_tick, end) - 1, wm + 1))
         yield pd.DataFrame(out, columns=cols)
@@ -435,7 +463,7 @@ def early_firing(readings: DataFrame, size_ms: int = 10_000, step_ms: int = 1_00
         .applyInPandasWithState(
             step,
             "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, at_watermark_ms long",
-            "n long, last_seq long",
+            "n long, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -581,60 +609,46 @@ def union_watermark(actions: DataFrame, feeds: tuple[str, str] = ("click", "brow
 
 # --- late window split -------------------------------------------------------------------------
 
-def late_window_split(readings: DataFrame, size_ms: int = 10_000, slack_ms: int = 600_000) -> DataFrame:
+def late_window_split(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """Count on-time readings per sensor and window, emitting the count when
     the watermark closes the window; readings whose window has already
-    closed go out at once on route 'late'.  Spark's watermark carries
-    ``slack_ms`` of extra delay so that late readings reach the function;
-    readings later than that are dropped by Spark."""
+    closed go out at once on route 'late', however late they are."""
     rows = readings.where(valid_reading()).select(
         "sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms")
     ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
     cols = ["route", "sensor_id", "window_start_ms", "window_end_ms", "n", "seq", "ts_ms"]
 
     def step(key, pdfs, state: GroupState):
-        n, closed, last_seq = state.get if state.exists else (0, False, None)
+        n, seen = state.get if state.exists else (0, None)
         sid, start = key[0], int(key[1])
         end = start + size_ms
-        wm = state.getCurrentWatermarkMs()
-        w = wm + slack_ms - 1 if wm > 0 else None
+        latest = _latest_ms(state)
+        closed = latest is not None and latest >= end
         out = []
-        if state.hasTimedOut:
-            if not closed and n > 0:
-                out.append(("count", sid, start, end, n, None, None))
-            closed = True
-        else:
-            pdf = _rows(pdfs)
-            if len(pdf):
-                pdf = pdf.sort_values("seq").drop_duplicates("seq")
-                for seq, ts_ms in zip(pdf["seq"], pdf["ts_ms"]):
-                    seq = int(seq)
-                    if last_seq is not None and seq <= last_seq:
-                        continue
-                    last_seq = seq
-                    if closed or (w is not None and w >= end - 1):
-                        out.append(("late", sid, start, end, None, seq, int(ts_ms)))
-                    else:
-                        n += 1
-        if closed:
-            # Kept only to route stragglers until Spark's own watermark drops them.
-            if wm >= end:
-                state.remove()
+        if closed and n:
+            out.append(("count", sid, start, end, n, None, None))
+            n = 0
+        if not state.hasTimedOut:
+            pdf, seen = _new_rows(pdfs, seen, latest)
+            if closed:
+                out += [("late", sid, start, end, None, int(seq), int(t)) for seq, t in zip(pdf["seq"], pdf["ts_ms"])] if len(pdf) else []
             else:
-                state.update((n, closed, last_seq))
-                state.setTimeoutTimestamp(max(end, wm + 1))
+                n += len(pdf)
+        if closed and state.hasTimedOut:
+            state.remove()
         else:
-            state.update((n, closed, last_seq))
-            state.setTimeoutTimestamp(max(end - slack_ms, wm + 1))
-        yield pd.DataFrame(out, columns=cols)
+            # A closed window is kept a while longer to tell replays.
+            state.update((n, seen))
+            _wake_at(state, latest + REPLAY_MS if closed else end - 1)
+        yield _exact(out, cols, ["n", "seq", "ts_ms"])
 
     return (
-        rows.withWatermark("ts", f"{slack_ms} milliseconds")
+        _on_open_clock(rows, "ts")
         .groupBy("sensor_id", "window_start_ms")
         .applyInPandasWithState(
             step,
             "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long",
-            "n long, closed boolean, last_seq long",
+            "n long, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
