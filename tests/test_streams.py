@@ -219,8 +219,10 @@ def test_window_join_stream_pairs_within_windows(spark, run_dir):
 
 def test_arrival_followups_stream_merges_equal_ones(spark, run_dir):
     rows = [_reading("s", BASE_MS, 1.0, BASE_MS + 500, 0), _reading("s", BASE_MS, 1.0, BASE_MS + 500, 1),
-            _reading("s", BASE_MS, 2.0, BASE_MS + 900, 2), _reading("t", BASE_MS, 2.0, BASE_MS + 500, 3)]
-    _write_batches(spark, [rows[:2], rows[2:]], SCHEMAS["sensor_readings"], f"{run_dir}/in")
+            _reading("s", BASE_MS, 2.0, BASE_MS + 900, 2), _reading("t", BASE_MS, 2.0, BASE_MS + 500, 3),
+            # Moves the clock past the others' due times; its own stays pending.
+            _reading("z", BASE_MS, 2.0, BASE_MS + 60_000, 4)]
+    _write_batches(spark, [rows[:2], rows[2:4], rows[4:]], SCHEMAS["sensor_readings"], f"{run_dir}/in")
     src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
     sinks.run_to_end(sinks.start_append(jobs.arrival_followups(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
     got = sorted((r.sensor_id, r.due_ms - BASE_MS) for r in spark.read.parquet(f"{run_dir}/out").collect())
@@ -275,3 +277,33 @@ def test_line_ingest_keeps_lines_and_stamps_arrival(spark, run_dir):
     got = spark.read.parquet(f"{run_dir}/out").collect()
     assert sorted(r.line for r in got) == sorted(lines)
     assert all(r.arrival_ms is not None and r.arrival_ms > BASE_MS for r in got)
+
+
+def test_ingest_keeps_late_arrivals_and_drops_late_copies(spark, run_dir):
+    hour = 3_600_000
+    rows = [_reading("s", BASE_MS, 1.0, BASE_MS, 1), _reading(None, BASE_MS, 1.0, BASE_MS, 2),
+            _reading("s", BASE_MS, 2.0, BASE_MS + 2 * hour, 9),
+            # Two hours behind: a new reading, and copies of both first rows.
+            _reading("s", BASE_MS, 3.0, BASE_MS + 1, 3), _reading("s", BASE_MS, 1.0, BASE_MS, 1),
+            _reading(None, BASE_MS, 1.0, BASE_MS, 2)]
+    schema = SCHEMAS["sensor_readings"]
+    _write_batches(spark, [rows[:2], rows[2:3], rows[3:]], schema, f"{run_dir}/in")
+    src = jobs.replay_source(spark, f"{run_dir}/in", schema)
+    sinks.run_to_end(ingest.ingest_readings(src, f"{run_dir}/clean", f"{run_dir}/bad", f"{run_dir}/ckpt"))
+    assert sorted(r.seq for r in spark.read.parquet(f"{run_dir}/clean").collect()) == [1, 3, 9]
+    assert [r.seq for r in spark.read.parquet(f"{run_dir}/bad").collect()] == [2]
+    src = jobs.replay_source(spark, f"{run_dir}/in", schema)
+    sinks.run_to_end(ingest.route_readings(src, f"{run_dir}/routed", f"{run_dir}/ckpt2"))
+    assert sorted(r.seq for r in spark.read.parquet(f"{run_dir}/routed").collect()) == [1, 3, 9]
+
+
+def test_late_window_split_routes_readings_of_any_age(spark, run_dir):
+    rows = [_reading("s", BASE_MS + 3_600_000, 1.0, BASE_MS, 5),
+            _reading("s", BASE_MS, 1.0, BASE_MS, 2), _reading("s", 0, 1.0, BASE_MS, 7)]
+    schema = SCHEMAS["sensor_readings"]
+    _write_batches(spark, [rows[:1], rows[1:], [_reading("z", BASE_MS + 7_200_000, 1.0, BASE_MS, 9)]], schema, f"{run_dir}/in")
+    out = stateful.late_window_split(jobs.replay_source(spark, f"{run_dir}/in", schema))
+    sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = spark.read.parquet(f"{run_dir}/out").where("sensor_id = 's'").collect()
+    assert sorted((r.route, r.n, r.seq) for r in got if r.route == "late") == [("late", None, 2), ("late", None, 7)]
+    assert [r.n for r in got if r.route == "count"] == [1]

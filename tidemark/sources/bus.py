@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.lines import DECIMAL_FIELD, DIGITS_FIELD, field, matches
 
 READINGS_TOPIC = "sensor-readings"
+ALARM_TOPIC = "low-temp-alarm"
 
 
 def kafka_ingest(
@@ -67,6 +68,23 @@ def decode_readings(records: DataFrame) -> DataFrame:
     )
 
 
+def alarm_messages(records: DataFrame, topic: str = ALARM_TOPIC) -> DataFrame:
+    """Judge reading records: adds ``route`` ('bad', 'alarm' below zero degrees,
+    else 'ok') and ``alarm``, the message ``key, value, topic`` to send.
+
+    The message repeats the record's text.  Signs are read from the digits, so
+    no temperature is too small and no time too long to count.
+    """
+    raw = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(raw), raw)
+    parts = F.split(text, ",", -1)
+    good = (F.size(parts) >= 3) & matches(field(parts, 2), DIGITS_FIELD) & matches(field(parts, 3), DECIMAL_FIELD)
+    freezing = field(parts, 3).rlike("^-.*[1-9]")
+    route = F.when(~F.coalesce(good, F.lit(False)), "bad").when(freezing, "alarm").otherwise("ok")
+    message = F.struct(field(parts, 1).alias("key"), text.alias("value"), F.lit(topic).alias("topic"))
+    return records.select("*", route.alias("route"), message.alias("alarm"))
+
+
 def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
     """Readings -> bus records: ``key`` = decimal seq (stable record id),
     ``value`` = ``sensor_id,ts_ms,temperature`` with two decimals."""

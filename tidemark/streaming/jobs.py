@@ -149,14 +149,13 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
     return pairs.withColumn("window_start_ms", epoch_ms("_lw.start")).drop("_lw", "_rw", rk)
 
 
-def arrival_followups(readings: DataFrame, key: str = "sensor_id", after_ms: int = 10_000,
-                      delay: str = "1 minute") -> DataFrame:
+def arrival_followups(readings: DataFrame, key: str = "sensor_id", after_ms: int = 10_000) -> DataFrame:
     """A follow-up per key ``after_ms`` after each arrival; equal follow-ups
-    merge.  De-duplication state is bounded by a watermark on the due time."""
-    due = (F.col("arrival_ts") + F.expr(f"INTERVAL {after_ms} MILLISECONDS")).alias("due")
-    valid = readings.where(valid_reading()).select(key, due)
-    out = valid.withWatermark("due", delay).dropDuplicates([key, "due"])
-    return out.select(key, epoch_ms("due").alias("due_ms"))
+    merge.  Each waits in state and is emitted once, after the latest arrival
+    has passed its due time."""
+    due = F.timestamp_millis(epoch_ms("arrival_ts") + F.lit(after_ms)).alias("due")
+    waiting = readings.where(valid_reading()).select(key, due).withWatermark("due", f"{after_ms} milliseconds")
+    return waiting.groupBy(key, "due").agg(F.count(F.lit(1)).alias("n")).select(key, epoch_ms("due").alias("due_ms"))
 
 
 def window_apply(rows: DataFrame, key: str, time: str, size: str, fn, schema, delay: str = "1 second",
