@@ -111,7 +111,9 @@ def test_repeated_passages(docs):
     assert {k: (r["n_words"], r["n_removed"], r["kept"]) for k, r in got.items()} == want
 
 
-def test_repeated_strings(docs):
+@pytest.mark.parametrize("crowd", [suffixes.CROWD, 1])
+def test_repeated_strings(docs, monkeypatch, crowd):
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
     data = [(t or "").encode() for t in TEXTS]
     count = Counter(d[i : i + 100] for d in data for i in range(len(d) - 99))
     want = {}

@@ -13,6 +13,11 @@ left out of the next.  The digits, from the most significant one:
 3. Where an anchor has different stretches, the strings themselves, eight
    bytes a pass up to ``size``.  Groups that are left are exactly the strings
    that occur in several stretches.
+
+A passage that very many documents share gets a different stretch from each of
+them where it meets their own text.  Such a crowded anchor does not fit one
+task, so its strings take all their digits at once: they are shuffled by a
+128-bit hash of their bytes.
 """
 
 from __future__ import annotations
@@ -22,16 +27,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 import tidemark._shipping as _shipping
-from tidemark.llm.hashing import BYTE_VALUES, covered, window_hashes
+from tidemark.llm.hashing import BYTE_VALUES, covered, mix, window_hashes
 from tidemark.llm.storage import stored
 
 GRAM = 48
 #: Longest part of a text that is searched for anchors at once.
 PART = 1 << 22
+#: Different stretches of one anchor that one task compares, some 200 MB at work.
+CROWD = 5000
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -94,6 +101,42 @@ def repeated_strings(texts: list[bytes], firsts: np.ndarray, size: int) -> list[
     return np.split(again, np.cumsum(counts)[:-1])
 
 
+def spread_repeats(stretches: DataFrame, size: int) -> DataFrame:
+    """``key, start, stop``: strings of ``size`` bytes that several stretches hold.
+
+    ``stretches`` has ``key``, ``first`` (where its bytes start in the text)
+    and ``bytes``, and holds no string twice in a row.  Tasks send each string
+    once for every 2000 stretches, so one that all of them share stays small.
+    """
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 2000):
+                part = batch.iloc[i : i + 2000]
+                raw = BYTE_VALUES[np.frombuffer(b"".join(part["bytes"]), np.uint8)]
+                lengths = part["bytes"].str.len().to_numpy()
+                counts = lengths - size + 1
+                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = np.repeat(np.cumsum(lengths) - lengths, counts) + within
+                found = pd.DataFrame(
+                    {
+                        "h1": window_hashes(raw, size)[at].view(np.int64),
+                        "h2": window_hashes(mix(raw, 99), size)[at].view(np.int64),
+                        "key": np.repeat(part["key"].to_numpy(), counts),
+                        "start": np.repeat(part["first"].to_numpy(), counts) + within,
+                    }
+                )
+                again = found.duplicated(["h1", "h2"], keep=False)
+                yield found[~found.duplicated(["h1", "h2"])].assign(known=False)
+                # Known to be repeated: grouped by place, just to spread them.
+                known = found[again]
+                yield known.assign(h1=known["key"], h2=known["start"], known=True)
+
+    rows = stretches.select("key", "first", "bytes").mapInPandas(strings, "h1 long, h2 long, key long, start int, known boolean")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("h1", "h2", "known"))
+    return rows.withColumn("copies", copies).where("known or copies > 1").select("key", "start", (F.col("start") + size).alias("stop"))
+
+
 def _ranges(first: int, again: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(again.astype(np.int8), prepend=0, append=0))
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
@@ -134,11 +177,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     # One copy of each stretch whose anchor has others too, with its bytes.
     copies = kinds.where("mixed").select("anchor", "n", "copy.*")
-    buckets = 1 + copies.count() // 2000
-    lists = copies.groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "first", "last", "at")).alias("runs"))
-    wanted = texts.join(lists, "key").select("key", "text", F.explode("runs").alias("run")).select(
-        "key", "run.*", F.expr(f"substring(text, run.first + 1, run.last - run.first + {size})").alias("bytes")
-    )
+    stretches = copies.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"))
+    total, most = stretches.agg(F.sum("different"), F.max("different")).first()
+    buckets = 1 + (total or 0) // 2000
+
+    def with_bytes(copies: DataFrame) -> DataFrame:
+        lists = copies.groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "first", "last", "at")).alias("runs"))
+        return texts.join(lists, "key").select("key", "text", F.explode("runs").alias("run")).select(
+            "key", "run.*", F.expr(f"substring(text, run.first + 1, run.last - run.first + {size})").alias("bytes")
+        )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         firsts = np.stack([group["anchor"].to_numpy(), (group["at"] - group["first"]).to_numpy()], axis=1)
@@ -147,8 +194,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         out = [(k, a, b) for k, first, n, again in once if n == 1 for a, b in _ranges(first, again, size)]
         return pd.DataFrame(out, columns=["key", "start", "stop"])
 
-    partial = wanted.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets))).applyInPandas(compare, "key long, start int, stop int")
-    gone = whole.unionAll(partial).groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    found = whole
+    if (most or 0) > CROWD:
+        crowded = stretches.where(F.col("different") > CROWD)
+        found = found.unionAll(spread_repeats(with_bytes(copies.join(crowded, "anchor", "left_semi")), size))
+        copies = copies.join(crowded, "anchor", "left_anti")
+    bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
+    found = found.unionAll(with_bytes(copies).groupBy(bucket).applyInPandas(compare, "key long, start int, stop int"))
+    gone = found.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
