@@ -125,12 +125,10 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
             begins = np.ones(len(at_l), bool)
             begins[1:] = (key_l[1:] != key_l[:-1]) | (at_l[1:] - at_l[:-1] > 1)
             ends = np.roll(begins, -1)
-            firsts = pd.DataFrame(
-                {"h1": h1[new].view(np.int64), "h2": h2[new], "key": key[new], "start": at[new], "stop": at[new] + 1, "known": False}
-            )
-            runs = pd.DataFrame(
-                {"h1": key_l[begins], "h2": at_l[begins], "key": key_l[begins], "start": at_l[begins], "stop": at_l[ends] + 1, "known": True}
-            )
+            place = (h2[new].astype(np.int64) << 32) | at[new]
+            firsts = pd.DataFrame({"h1": h1[new].view(np.int64), "place": place, "key": key[new], "known": 0})
+            key_l, at_l, known = key_l[begins], at_l[begins], at_l[ends] + 1 - at_l[begins]
+            runs = pd.DataFrame({"h1": key_l, "place": at_l, "key": key_l, "known": known})
             return pd.concat([firsts, runs])
 
         held, n = [], 0
@@ -152,9 +150,14 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
         if n:
             yield found(held)
 
-    rows = docs.mapInPandas(sift, "h1 long, h2 int, key long, start int, stop int, known boolean")
-    place = F.rank().over(Window.partitionBy("h1", "h2", "known").orderBy("key", "start"))
-    return rows.withColumn("place", place).where("known or place > 1").select("key", "start", "stop")
+    # ``place`` holds the other 32 bits of the hash and the start: these rows
+    # are most of what is shuffled.  ``known`` is the length of a run of known
+    # repeats, zero for a window still to be compared.
+    rows = docs.mapInPandas(sift, "h1 long, place long, key long, known int").repartition("h1")
+    same = Window.partitionBy("h1", F.shiftright("place", 32), F.col("known") > 0)
+    later = rows.withColumn("nth", F.rank().over(same.orderBy("key", "place"))).where("known > 0 or nth > 1")
+    start = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    return later.select("key", start.alias("start"), (start + F.greatest("known", F.lit(1))).alias("stop"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 20) -> DataFrame:
