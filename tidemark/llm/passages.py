@@ -29,6 +29,8 @@ from tidemark.llm.hashing import covered, mix, window_hashes, word_bounds, word_
 #: Rows of counters; a window counts as repeated only if all its counters do.
 DEPTH = 2
 SLICES = 64
+#: Windows that a task gathers before it passes them on, some 100 MB at work.
+HELD = 1_000_000
 #: Bounds of the sketch, in counters; the upper one takes 128 MB as bits.
 MIN_COUNTERS, MAX_COUNTERS = 1 << 20, 1 << 30
 
@@ -68,7 +70,7 @@ def repeated_sketch(texts: DataFrame, size: int, counters: int) -> np.ndarray:
             for text in batch["text"]:
                 held.append(window_hashes(_words(text), size))
                 n += len(held[-1])
-                if n > 4_000_000:
+                if n > HELD:
                     yield packed(held)
                     held, n = [], 0
         if n:
@@ -144,7 +146,7 @@ def _later_windows(docs: DataFrame, size: int, counters: int) -> DataFrame:
                 if len(windows):
                     held.append((key, where, windows, (window_hashes(mix(words, 99), size)[where] >> np.uint64(32)).astype(np.int32)))
                     n += len(windows)
-                if n > 4_000_000:
+                if n > HELD:
                     yield found(held)
                     held, n = [], 0
         if n:
