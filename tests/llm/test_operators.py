@@ -184,6 +184,14 @@ def test_main_text():
     assert webtext.main_text(plain) == f"{SHARED}\n{SHARED}\nEnd."
 
 
+def test_left_out_end_tags_close_their_elements():
+    menu = "<li><a>x</a>" * 300
+    assert webtext.main_text(f"<body><nav><ul>{menu}</ul></nav><article><p>{SHARED}</article>") == SHARED
+    assert webtext.main_text("<article><p class='notice'>We note<p>One<p>Two</article>") == "One\nTwo"
+    assert webtext.main_text("<article><table><tr><td class='ad'>Buy<td>One<tr><td>Two</table><dl><dt class='ad'>x<dd>Three</dl></article>") == "One\nTwo\nThree"
+    assert webtext.main_text(f"<html><head><title>T</title><body><p>{SHARED}") == SHARED
+
+
 def test_packing_places_every_token_once(docs):
     folder = os.environ["TOKENIZER_DIR"]
     encode = packing.load_encoder(f"{folder}/byte_bpe_50k.json")

@@ -1,11 +1,11 @@
 """Main text of web pages by text density.
 
 The page streams through the standard library's HTML parser, which cuts it
-into lines at block elements and counts the tags of each.  Running text has
-many characters per tag, menus and link lists few.  The ratios are smoothed
-with a Gaussian over neighbouring lines of a region, and lines above the threshold seed
-the content: every region of the page (an article, a section, a division)
-that holds a seed is taken whole, so its short lines stay with the long ones.
+into lines at block elements and counts the tags of each.  An article or main
+element is taken whole.  On pages without one, running text is told by its many
+characters per tag, where menus and link lists have few: the ratios are smoothed
+with a Gaussian over neighbouring lines of a region (a section, division or
+table cell), and every region with a line above the threshold is taken whole.
 Menus, page headers, footers, side bars, notices, adverts, forms, scripts and
 comments are left out by what their elements say they are.
 """
@@ -13,8 +13,10 @@ comments are left out by what their elements say they are.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,66 +44,141 @@ LABELS = re.compile(
 REGIONS = frozenset("article main section div td body".split())
 WIDTH = 1.0
 
+#: Elements that keep what is in them from closing a paragraph or list item around them.
+APART = frozenset("button caption html marquee object table td template th noscript select iframe svg canvas audio video textarea".split())
+LISTS = APART | frozenset("article aside blockquote details dl fieldset figure footer form header main menu nav ol section ul".split())
+CELLS = frozenset("caption td th".split())
+TABLE = frozenset("table template".split())
+#: Elements whose end tag may be left out: what their start tag closes, and what it does not reach beyond.
+IMPLIED = {
+    "p": (frozenset(["p"]), APART),
+    "li": (frozenset(["li"]), LISTS),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), LISTS)),
+    **dict.fromkeys(("td", "th"), (CELLS, TABLE)),
+    "tr": (CELLS | {"tr"}, TABLE),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (CELLS | {"tr", "thead", "tbody", "tfoot"}, TABLE)),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+}
+#: Blocks that may stand in a paragraph's place only, so they close it.
+ENDS_P = BLOCKS - frozenset("body caption html legend option tbody td tfoot th thead tr".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+
+#: How an element is left out: not at all, by its name (its class or id), or by its kind.
+SHOWN, NAMED, KIND = range(3)
+
+
+def labelled(names: str) -> bool:
+    """Whether a class or id says that an element holds no main text."""
+    return bool(LABELS.search(names))
+
+
+class Element(NamedTuple):
+    tag: str
+    left_out: int
+    #: Place of the outermost element around this one that is left out.
+    root: int
+    region: int
+
 
 class PageLines(HTMLParser):
-    """Collects ``[text, tags, region]`` for every line of a page."""
+    """Collects ``(text, tags, region)`` for every line of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[Element] = []
+        #: Places of the open elements by tag, so no search walks through a deep page.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.articles: set[int] = set()
+        #: Articles inside elements that are left out by name.
+        self.doubtful: set[int] = set()
+        self.parents = [0]
         self.parts: list[str] = []
-        self.tags = self.regions = 0
-
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+        self.tags = self.region = 0
+
+    def _state(self) -> Element:
+        return self.open[-1] if self.open else Element("", SHOWN, -1, 0)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def _close(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
+
+    def _close_implied(self, tag: str) -> None:
+        if self._state().tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
+        if tag in IMPLIED:
+            closes, apart = IMPLIED[tag]
+            limit = self._innermost(apart - closes)
+            if found := [self.places[t][-1] for t in closes if self.places.get(t) and self.places[t][-1] > limit]:
+                self._close(min(found))
+        if tag in ENDS_P and tag != "p" and self.places.get("p"):
+            place = self.places["p"][-1]
+            # A list in a share button, say, leaves the paragraph around the button open.
+            if place > self._innermost(APART) and (not self._state().left_out or place >= self._state().root):
+                self._close(place)
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
-        dropped, region = self._state()
-        if text and not dropped:
-            self.lines.append((text, self.tags, region))
+        if text and not self._state().left_out:
+            self.lines.append((text, self.tags, self.region))
         self.parts, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._close_implied(tag)
+        _, around, root, region = self._state()
+        within = region in self.articles or region in self.doubtful
+        left_out = around
+        if around != KIND:
+            named = dict(attrs)
+            names = f"{named.get('class') or ''} {named.get('id') or ''}"
+            if tag in DROPPED or tag == "header" and not within or (named.get("role") or "").lower() in ROLES:
+                left_out = KIND
+            elif tag in ("article", "main"):
+                comment = tag == "article" and bool(re.search(r"\bcomment", names, re.IGNORECASE))
+                left_out = KIND if comment else around
+            elif tag not in ("html", "body") and labelled(names):
+                left_out = NAMED
         if tag in BLOCKS:
             self.end_line()
-        self.tags += 1
-        if tag == "br":
-            self.parts.append(" ")
+        if not around:
+            self.tags += 1
+            if tag == "br":
+                self.parts.append(" ")
         if tag in VOID:
             return
-        dropped, region = self._state()
-        within = region in self.articles
-        if not dropped:
-            named = dict(attrs)
-            label = f"{named.get('class') or ''} {named.get('id') or ''}"
-            dropped = (
-                tag in DROPPED
-                or tag == "header" and not within
-                or (named.get("role") or "").lower() in ROLES
-                or tag not in ("html", "body", "article", "main") and bool(LABELS.search(label))
-                or tag == "article" and bool(re.search(r"\bcomment", label, re.IGNORECASE))
-            )
-        if tag in REGIONS and not within:
-            self.regions += 1
-            region = self.regions
-            if tag in ("article", "main"):
+        doubtful = tag == "article" and around == NAMED and not left_out and region not in self.doubtful
+        if tag in REGIONS and not within or doubtful:
+            self.parents.append(region)
+            region = len(self.parents) - 1
+            if doubtful:
+                self.doubtful.add(region)
+            elif tag in ("article", "main") and not left_out:
                 self.articles.add(region)
-        self.open.append((tag, dropped, region))
+        self.places[tag].append(len(self.open))
+        self.open.append(Element(tag, left_out, (root if around else len(self.open)) if left_out else -1, region))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
+        before = self._state().left_out
+        place = self._innermost([tag])
+        if tag in IMPLIED and place < self._innermost(IMPLIED[tag][1] - IMPLIED[tag][0]):
+            place = -1
+        if place >= 0:
+            self._close(place)
+        if tag in BLOCKS and not (before and self._state().left_out):
             self.end_line()
-        self.tags += 1
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if not before:
+            self.tags += 1
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        if self._state().tag == "head" and data.strip():
+            self._close(len(self.open) - 1)
+        if not self._state().left_out:
+            if not self.parts:
+                self.region = self._state().region
             self.parts.append(data)
 
 
@@ -112,23 +189,45 @@ def smoothed(ratios: np.ndarray, width: float = WIDTH) -> np.ndarray:
     return np.convolve(padded, kernel / kernel.sum(), mode="valid")
 
 
+def article_lines(page: PageLines) -> list[str]:
+    """The lines of all articles; none if the page has no article.
+
+    An article inside an element that is named like a side bar or a list of
+    related pages is a teaser, unless it is longer than all else.
+    """
+    sizes: dict[int, int] = defaultdict(int)
+    for text, _, region in page.lines:
+        sizes[region] += len(text)
+    sure = {r for r in page.articles if r in sizes}
+    most = sum(n for r, n in sizes.items() if (r in sure if sure else r not in page.doubtful))
+    sure |= {r for r in page.doubtful if sizes.get(r, 0) > most}
+    return [text for text, _, region in page.lines if region in sure]
+
+
+def container(lines: list[tuple[str, int, int]], parents: list[int]) -> set[int]:
+    """The regions that hold a dense line."""
+    regions = np.array([region for *_, region in lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    order = np.argsort(regions, kind="stable")
+    parts = np.split(ratios[order], np.flatnonzero(np.diff(regions[order])) + 1)
+    density = np.empty(len(lines))
+    density[order] = np.concatenate([smoothed(part) for part in parts])
+    return set(regions[density >= min(density.std(), density.max())].tolist())
+
+
 def main_text(html: str | None) -> str:
     """Main text of one page, one line per block; empty if there is none."""
     page = PageLines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[2] in page.articles] or page.lines
+    if found := article_lines(page):
+        return "\n".join(found)
+    lines = [x for x in page.lines if x[2] not in page.doubtful]
     if not lines:
         return ""
-    regions = np.array([region for *_, region in lines])
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    order = np.argsort(regions, kind="stable")
-    parts = np.split(ratios[order], np.flatnonzero(np.diff(regions[order])) + 1)
-    density = np.empty(len(lines))
-    density[order] = np.concatenate([smoothed(part) for part in parts])
-    seeds = {region for (_, _, region), d in zip(lines, density) if d >= min(density.std(), density.max())}
-    return "\n".join(text for text, _, region in lines if region in seeds)
+    inside = container(lines, page.parents)
+    return "\n".join(text for text, _, region in lines if region in inside)
 
 
 def with_main_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
