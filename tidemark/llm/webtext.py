@@ -35,11 +35,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 DROPPED = frozenset("head script style noscript template nav aside footer form button select textarea iframe object svg canvas audio video dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 #: Words in a class or id that say the same.
-LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|overlay|pagination|pager|popup|promo|promoted|related|share|sharing|sidebar|social|sponsor|sponsored|"
-    r"subscribe|toolbar|widget)s?(?=$|[\s_-])",
-    re.IGNORECASE,
+LABELS = frozenset(
+    "ad advert advertisement advertising banner breadcrumb comment consent cookie disqus footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice overlay pagination pager popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+)
+#: Words that may stand before and after them.  With any other word ("has-sidebar", "related-work") a name means something else.
+BEFORE = frozenset("article bottom entry global main page post primary secondary site top".split())
+AFTER = frozenset(
+    "area article bar block body bottom box btn button center column container form group holder icon inner item left link list main message outer panel "
+    "post primary right row secondary section signup slot story text title toggle top unit wrap wrapper".split()
 )
 REGIONS = frozenset("article main section div td body".split())
 WIDTH = 1.0
@@ -69,7 +73,12 @@ SHOWN, NAMED, KIND = range(3)
 
 def labelled(names: str) -> bool:
     """Whether a class or id says that an element holds no main text."""
-    return bool(LABELS.search(names))
+    for name in names.lower().split():
+        words = [w if w in LABELS else w.removesuffix("s") for w in re.split("[_-]+", name) if w and not w.isdigit()]
+        first = next((i for i, w in enumerate(words) if w in LABELS), None)
+        if first is not None and BEFORE.issuperset(words[:first]) and (LABELS | AFTER).issuperset(words[first:]):
+            return True
+    return False
 
 
 class Element(NamedTuple):
@@ -138,8 +147,8 @@ class PageLines(HTMLParser):
             if tag in DROPPED or tag == "header" and not within or (named.get("role") or "").lower() in ROLES:
                 left_out = KIND
             elif tag in ("article", "main"):
-                comment = tag == "article" and bool(re.search(r"\bcomment", names, re.IGNORECASE))
-                left_out = KIND if comment else around
+                comment = tag == "article" and any(n.startswith("comment") and labelled(n) for n in names.lower().split())
+                left_out = KIND if comment else SHOWN
             elif tag not in ("html", "body") and labelled(names):
                 left_out = NAMED
         if tag in BLOCKS:
