@@ -201,6 +201,11 @@ def test_names_of_wrappers_do_not_hide_the_text():
         assert webtext.main_text(f"<article><p>{SHARED}</p><div id='{name}'>No</div></article><div class='{name}'><article>No</article></div>") == SHARED
 
 
+def test_text_around_left_out_elements_stays_one_line():
+    for inside in ("<noscript><p>No</p></noscript>", "<select><option>No<option>No</select>", "<span class='share'><ul><li>No</li></ul></span>"):
+        assert webtext.main_text(f"<article><p>Text before {inside} and after</p><p>End.</p></article>") == "Text before and after\nEnd."
+
+
 def test_packing_places_every_token_once(docs):
     folder = os.environ["TOKENIZER_DIR"]
     encode = packing.load_encoder(f"{folder}/byte_bpe_50k.json")

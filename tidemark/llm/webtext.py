@@ -131,8 +131,7 @@ class PageLines(HTMLParser):
                 self._close(place)
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text and not self._state().left_out:
+        if text := " ".join("".join(self.parts).split()):
             self.lines.append((text, self.tags, self.region))
         self.parts, self.tags = [], 0
 
@@ -151,7 +150,7 @@ class PageLines(HTMLParser):
                 left_out = KIND if comment else SHOWN
             elif tag not in ("html", "body") and labelled(names):
                 left_out = NAMED
-        if tag in BLOCKS:
+        if tag in BLOCKS and not (around and left_out):
             self.end_line()
         if not around:
             self.tags += 1
