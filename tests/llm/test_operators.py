@@ -206,6 +206,13 @@ def test_text_around_left_out_elements_stays_one_line():
         assert webtext.main_text(f"<article><p>Text before {inside} and after</p><p>End.</p></article>") == "Text before and after\nEnd."
 
 
+def test_short_paragraphs_in_divisions_of_their_own_stay():
+    for sizes in ((800, 700, 650, 90, 60), (800, 90), (60, 800, 20, 700)):
+        lines = ["x" * n for n in sizes]
+        page = "".join(f"<div>{line}</div>" for line in lines)
+        assert webtext.main_text(f"<body><div><a>a</a><a>b</a></div><div>{page}</div></body>") == "\n".join(lines)
+
+
 def test_packing_places_every_token_once(docs):
     folder = os.environ["TOKENIZER_DIR"]
     encode = packing.load_encoder(f"{folder}/byte_bpe_50k.json")

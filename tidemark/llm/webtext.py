@@ -5,7 +5,8 @@ into lines at block elements and counts the tags of each.  An article or main
 element is taken whole.  On pages without one, running text is told by its many
 characters per tag, where menus and link lists have few: the ratios are smoothed
 with a Gaussian over neighbouring lines of a region (a section, division or
-table cell), and every region with a line above the threshold is taken whole.
+table cell), and the smallest region around all lines above the threshold is
+taken whole, so short lines stay with the long ones.
 Menus, page headers, footers, side bars, notices, adverts, forms, scripts and
 comments are left out by what their elements say they are.
 """
@@ -213,14 +214,28 @@ def article_lines(page: PageLines) -> list[str]:
 
 
 def container(lines: list[tuple[str, int, int]], parents: list[int]) -> set[int]:
-    """The regions that hold a dense line."""
+    """The smallest region around all dense lines, with the regions inside it."""
     regions = np.array([region for *_, region in lines])
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     order = np.argsort(regions, kind="stable")
     parts = np.split(ratios[order], np.flatnonzero(np.diff(regions[order])) + 1)
     density = np.empty(len(lines))
     density[order] = np.concatenate([smoothed(part) for part in parts])
-    return set(regions[density >= min(density.std(), density.max())].tolist())
+    dense = regions[density >= min(density.std(), density.max())]
+    # Regions are numbered as they open, so the first and the last one span all.
+    top, other = int(dense.min()), int(dense.max())
+    while top != other:
+        top, other = min(top, other), parents[max(top, other)]
+    held = np.bincount(regions, minlength=len(parents))
+    for region in range(len(parents) - 1, 0, -1):
+        held[parents[region]] += held[region]
+    while top and held[top] == 1:  # a paragraph's own division
+        top = parents[top]
+    inside = {top}
+    for region in range(top + 1, len(parents)):
+        if parents[region] in inside:
+            inside.add(region)
+    return inside
 
 
 def main_text(html: str | None) -> str:
