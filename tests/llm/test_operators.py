@@ -153,6 +153,16 @@ def test_languages_and_noise(spark):
     assert not any(got[k]["accepted"] for k in ("none", "blank", "noise"))
 
 
+def test_rare_and_undeclared_languages_are_kept(spark):
+    text = lambda letters: "".join(R.choice(letters) for _ in range(300))
+    rows = [(i, text("bdgou "), "aa") for i in range(40)] + [(100 + i, text("αειοςτν "), "el") for i in range(3)]
+    df = spark.createDataFrame([*rows, (200, "12 !", None), (201, None, None)], "id long, text string, lang string")
+    got = {r["id"]: r["identified"] for r in language.with_language(df, declared=F.col("lang")).collect()}
+    assert [got[100 + i]["language"] for i in range(3)] == ["el"] * 3
+    got = {r["id"]: r["identified"]["accepted"] for r in language.with_language(df).collect()}
+    assert [k for k, accepted in got.items() if not accepted] == [200, 201]
+
+
 def test_leaked_items(spark):
     item = prose(40)
     changed = item[:50] + "xy" + item[54:]

@@ -46,14 +46,14 @@ def _tag(declared: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?![A-Za-z])", 1)), F.lit(""))
 
 
-def trigram_model(docs: DataFrame, sample: int = 1000, least: int = 5) -> tuple[list[str], np.ndarray]:
+def trigram_model(docs: DataFrame, sample: int = 1000) -> tuple[list[str], np.ndarray]:
     """Languages and their log trigram probabilities, noise last.
 
     ``docs(text, declared)``.  About ``sample`` rows of each declared language
-    are counted; languages declared by fewer than ``least`` rows are unknown.
+    are counted, all rows of a rarer one.
     """
     sizes = docs.where("declared is not null and text is not null").groupBy("declared").count()
-    shares = sizes.where(F.col("count") >= least).select("declared", (F.lit(sample) / F.col("count")).alias("share"))
+    shares = sizes.select("declared", (F.lit(sample) / F.col("count")).alias("share"))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(BUCKETS, np.int64)
@@ -81,8 +81,9 @@ def with_language(
 
     ``strength`` is the number of texts that a smoothing prior counts for.
     Missing declarations, suffixes and hosts count as a value of their own.
-    A null text or one without letters has no language and is not accepted,
-    and neither is any text if no row declares a language.
+    A null text or one without letters has no language and is not accepted.
+    If no row declares a language there is nothing to compare with: all other
+    texts are accepted, without a language.
     """
     none = F.lit(None).cast("string")
     rows = docs.withColumns(
@@ -95,7 +96,8 @@ def with_language(
     )
     languages, table = trigram_model(rows.select(F.col("_text").alias("text"), F.col("_declared").alias("declared")))
     if not languages:
-        nothing = F.struct(none.alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+        letters = F.coalesce(F.col(text).cast("string").rlike(r"[A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False))
+        nothing = F.struct(none.alias("language"), F.lit(0.0).alias("confidence"), letters.alias("accepted"))
         return docs.withColumn(out, nothing)
     model = docs.sparkSession.sparkContext.broadcast(table)
     classes = range(len(languages) + 1)
