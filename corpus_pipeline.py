@@ -46,9 +46,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence."""
+    """Place every token of every document in a training sequence; the tokens are in ``ids``."""
     _short_batches(spark)
-    return packing.packed(docs, length=2048)
+    return packing.packed(docs, length=2048, keep_ids=True)
 
 
 STAGES = [

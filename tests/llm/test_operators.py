@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
 
 R = random.Random(5)
@@ -237,6 +238,12 @@ def test_packing_places_every_token_once(docs):
         assert [o for o, _ in inside] == list(np.cumsum([0] + [n for _, n in inside])[:-1]) and sum(n for _, n in inside) <= 2048
 
 
+def test_pipeline_returns_the_tokens(spark, docs):
+    encode = packing.load_encoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    rows = corpus_pipeline.packed_sequences(spark, docs.where("doc_id = 5"), "").collect()
+    assert [i for r in sorted(rows, key=lambda r: r["start"]) for i in r["ids"]] == [*encode(SHARED), 1]
+
+
 def test_both_tokenizer_files_agree_on_special_text():
     folder = os.environ["TOKENIZER_DIR"]
     a, b = (packing.load_encoder(f"{folder}/byte_bpe_50k.{kind}") for kind in ("json", "tiktoken"))
