@@ -173,6 +173,17 @@ def test_leaked_items(spark):
     assert {(r["doc_id"], r["item_id"]): r["edits"] > 0 for r in found.collect()} == {(1, 7): False, (2, 7): True}
 
 
+def test_short_items_and_items_without_an_id_are_found(spark):
+    long = prose(40)
+    items = spark.createDataFrame([(1, "Two  plus two"), (None, long), (None, "cat"), (4, "東京"), (5, " ")], "item_id long, text string")
+    texts = ["is two plus\ntwo four?", "two plus twofold", f"a {long} b", "The cat.", "concatenate cats", "私は東京にいる", "two plus two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.leaked_items(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"] or 0, r["edits"]) for r in found) == [(0, 1, 0), (2, 0, 0), (3, 0, 0), (5, 4, 0), (6, 1, 0)]
+    held = docs.where(contamination.holds_items(F.col("text"), items)).collect()
+    assert sorted(r["doc_id"] for r in held) == [0, 2, 3, 5, 6]
+
+
 def test_edits_equal_the_plain_distance():
     for _ in range(200):
         a, b = ("".join(R.choice("abc") for _ in range(R.randint(1, 12))) for _ in range(2))

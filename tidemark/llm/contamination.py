@@ -5,7 +5,8 @@ edits (inserted, deleted or changed characters).  If an item is cut into one
 piece more than it may have edits, one piece at least is unchanged; so an
 Aho-Corasick automaton finds all pieces in one pass over the text, and only
 around its hits is the exact distance computed, with Myers' bit vectors.
-Letter case and the kind and number of blanks do not matter.
+Letter case and the kind and number of blanks do not matter.  Short items
+are found as whole words only, without edits.
 """
 
 from __future__ import annotations
@@ -47,11 +48,21 @@ def edits(item: str, text: str) -> int:
     return best
 
 
+def one_word(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word; most scripts from Thai on put no blanks between words."""
+    return a.isalnum() and b.isalnum() and max(a, b) < "\u0e00"
+
+
+#: An item's id and, for one without an id, its text.
+Key = tuple[object, str | None]
+
+
 class Finder:
     """Finds a block of items; built once per task."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items = [(key, text, int(rate * len(text))) for key, text in items]
+    def __init__(self, items: list[tuple[Key, str]], rate: float, least: int):
+        self.least = least
+        self.items = [(key, text, int(rate * len(text)) if len(text) >= least else 0) for key, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget) in enumerate(self.items):
             cuts = [j * len(text) // (budget + 1) for j in range(budget + 2)]
@@ -62,9 +73,9 @@ class Finder:
             self.pieces.add_word(piece, (len(piece), places))
         self.pieces.make_automaton()
 
-    def find(self, text: str | None) -> dict[int, int]:
+    def find(self, text: str | None) -> dict[Key, int]:
         """Edits of every item that ``text`` holds, by the item's key."""
-        found: dict[int, int] = {}
+        found: dict[Key, int] = {}
         tried = set()
         text = plain(text)
         for end, (length, places) in self.pieces.iter(text) if self.items else ():
@@ -73,6 +84,10 @@ class Finder:
                 start = end + 1 - length - offset
                 if found.get(key) == 0 or (i, start) in tried:
                     continue
+                if len(item) < self.least:
+                    if not one_word(text[start - 1 : start] or " ", item[0]) and not one_word(item[-1], text[end + 1 : end + 2] or " "):
+                        found[key] = 0
+                    continue
                 tried.add((i, start))
                 n = edits(item, text[max(0, start - budget) : max(0, start + len(item) + budget)])
                 if n <= budget:
@@ -80,13 +95,14 @@ class Finder:
         return found
 
 
-def _blocks(items: DataFrame, key: str, text: str, least: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, key: str, text: str, block_chars: int) -> Iterator[list[tuple[Key, str]]]:
     """The items in blocks of about ``block_chars`` characters."""
     chars = items.agg(F.sum(F.length(text))).first()[0] or 0
     blocks = 1 + chars // block_chars
     for b in range(blocks):
         rows = items.where(F.pmod(F.xxhash64(key, text), F.lit(blocks)) == b).select(key, text).collect()
-        yield sorted({(k, plain(t)) for k, t in rows if k is not None and len(plain(t)) >= least})
+        texts = {(k, plain(t)) for k, t in rows if plain(t)}
+        yield sorted((((k, t if k is None else None), t) for k, t in texts), key=lambda x: (x[1], str(x[0])))
 
 
 def leaked_items(
@@ -102,20 +118,20 @@ def leaked_items(
 ) -> DataFrame:
     """``key, item_key, edits``: each document with each item it holds.
 
-    An item may have ``rate`` edits per character.  Items below ``least``
-    characters are phrases that any text may hold and are never reported;
-    null texts count as empty.  Benchmarks above ``block_chars`` are searched
+    An item may have ``rate`` edits per character; one below ``least``
+    characters must stand there unchanged, as whole words.  Items without an id
+    are reported with a null one, empty items never.  Benchmarks above ``block_chars`` are searched
     in blocks, one pass over the documents each.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {docs.schema[key].dataType.simpleString()}, item {items.schema[item_key].dataType.simpleString()}, edits int"
     out = None
-    for block in _blocks(items, item_key, item_text, least, block_chars):
+    for block in _blocks(items, item_key, item_text, block_chars):
 
         def search(batches: Iterator[pd.DataFrame], block=block) -> Iterator[pd.DataFrame]:
-            finder = Finder(block, rate)
+            finder = Finder(block, rate, least)
             for batch in batches:
-                found = [(k, item, n) for k, t in zip(batch["key"].astype(object), batch["text"]) for item, n in finder.find(t).items()]
+                found = [(k, item, n) for k, t in zip(batch["key"].astype(object), batch["text"]) for (item, _), n in finder.find(t).items()]
                 frame = pd.DataFrame(found, columns=["key", "item", "edits"], dtype=object)
                 yield frame.where(frame.notna(), None)
 
@@ -130,13 +146,13 @@ def holds_items(text: Column, items: DataFrame, item_key: str = "item_id", item_
     def search(block: list[tuple[int, str]]) -> Column:
         @F.pandas_udf("boolean")
         def found(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            finder = Finder(block, rate)
+            finder = Finder(block, rate, least)
             for batch in texts:
                 yield pd.Series([bool(finder.find(t)) for t in batch], dtype=bool)
 
         return found(text)
 
     out = F.lit(False)
-    for block in _blocks(items, item_key, item_text, least, block_chars):
+    for block in _blocks(items, item_key, item_text, block_chars):
         out = out | search(block)
     return out
