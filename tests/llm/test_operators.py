@@ -140,6 +140,13 @@ def test_quality_keeps_good_texts_and_finds_junk(spark):
     assert quality._chance(0, 100, 0.03) == pytest.approx(0.97**100)
 
 
+def test_quality_filters_languages_with_few_labels(spark):
+    rows = [(i, "### ".join(R.choice(WORDS) for _ in range(60)) if i % 10 == 0 else prose(60), lang) for i, lang in enumerate(["en", "de", "fr", "es"] * 350)]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i, *_ in rows], "doc_id long, quality int")
+    got = by_id(quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels))
+    assert {k for k, r in got.items() if not r["kept"]} == set(range(0, 1400, 10))
+
+
 def test_languages_and_noise(spark):
     tongues = {"aa": "bdgou ", "bb": "klmei ", "cc": "prsta "}
     text = lambda letters, n=300: "".join(R.choice(letters) for _ in range(n))

@@ -3,9 +3,11 @@
 Simple measures of a text (symbols, repeated lines, repeated passages, odd
 word lengths) tell junk from prose, but a cutoff that suits one kind of text
 rejects good texts of another.  Here labelled texts choose the cutoffs: within
-each stratum, a cutoff is used only if an exact binomial test shows that it
-rejects at most a given share of good texts, and the tests of all strata,
-measures and cutoffs together are wrong with probability ``error`` at most.
+each stratum, cutoffs are added and tightened in a fixed order for as long as an
+exact binomial test shows that all of them together reject at most a given share
+of good texts.  As the order is fixed and the first failure ends it, each test
+may use the stratum's whole part of ``error``, the probability that any stratum
+loses more.
 A stratum with too few labels to prove anything gets no cutoff and loses no
 text to it.
 """
@@ -28,19 +30,24 @@ SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
-#: Measures that grow with junk, and the cutoffs tried for each.
+#: Measures that grow with junk.
 RULES = {
     "symbol_share": "n_symbols / word_chars",
     "repeated_line_share": "n_dup_lines / n_lines",
     "repeated_word_share": "n_repeat_words / n_words",
     "word_length": "word_chars / n_words",
 }
-CUTOFFS = {
-    "symbol_share": [0.02, 0.05, 0.1, 0.2, 0.3],
-    "repeated_line_share": [0.1, 0.2, 0.3, 0.5],
-    "repeated_word_share": [0.05, 0.1, 0.15, 0.2, 0.25],
-    "word_length": [8.0, 10.0, 12.0, 16.0],
-}
+#: Cutoffs in the order they are tried, each replacing the one before of its rule: first what
+#: prose of any language hardly ever reaches, last what songs, lists and long compounds may reach.
+STEPS = [
+    *[("symbol_share", c) for c in (0.3, 0.2, 0.1, 0.05, 0.02)],
+    *[("word_length", c) for c in (16.0, 12.0, 10.0)],
+    ("repeated_line_share", 0.5), ("repeated_word_share", 0.25),
+    ("repeated_line_share", 0.3), ("repeated_word_share", 0.2),
+    ("repeated_line_share", 0.2), ("repeated_word_share", 0.15),
+    ("repeated_line_share", 0.1), ("repeated_word_share", 0.1),
+    ("word_length", 8.0), ("repeated_word_share", 0.05),
+]
 
 
 def counts(data: bytes) -> tuple[int, ...]:
@@ -79,30 +86,27 @@ def _chance(most: int, n: int, share: float) -> float:
 
 
 def certified_cutoffs(good: DataFrame, stratum: str, risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``stratum, rule, cutoff``: the strictest cutoff proven for each.
+    """``stratum, rule, cutoff``: the strictest set of cutoffs proven for each.
 
-    ``good`` holds labelled good texts with the columns of ``RULES``.  A cutoff
-    is proven if so few of a stratum's good texts exceed it that a true share
-    above ``risk / number of rules`` is ruled out; ``error`` is divided among
-    all tests (Bonferroni), so all cutoffs hold together.
+    ``good`` holds labelled good texts with the columns of ``RULES``.  A set is
+    proven if so few of a stratum's good texts exceed any of its cutoffs that a
+    true share above ``risk`` is ruled out; ``error`` is divided among strata.
     """
-    tests = [(rule, c) for rule in RULES for c in CUTOFFS[rule]]
-    over = [F.count_if(F.col(rule) > c).alias(f"over{i}") for i, (rule, c) in enumerate(tests)]
-    strata = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *over)
-    level = error / (len(tests) * max(1, strata.count()))
-    share = risk / len(RULES)
+    sets = [dict(STEPS[: i + 1]) for i in range(len(STEPS))]
+    exceeds = lambda limits: F.greatest(*[F.coalesce(F.col(rule) > limits.get(rule, math.inf), F.lit(False)) for rule in RULES])
+    strata = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(exceeds(x)).alias(f"over{i}") for i, x in enumerate(sets)])
+    level = error / max(1, strata.count())
 
     def prove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row in batch.to_dict("records"):
-                for rule in RULES:
-                    proven = [
-                        c for i, (r, c) in enumerate(tests)
-                        if r == rule and row[f"over{i}"] <= share * row["n"] and _chance(row[f"over{i}"], row["n"], share) <= level
-                    ]
-                    if proven:
-                        rows.append((row[stratum], rule, min(proven)))
+                proven: dict[str, float] = {}
+                for i, limits in enumerate(sets):
+                    if row[f"over{i}"] > risk * row["n"] or _chance(row[f"over{i}"], row["n"], risk) > level:
+                        break
+                    proven = limits
+                rows += [(row[stratum], rule, cutoff) for rule, cutoff in proven.items()]
             yield pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
 
     return strata.mapInPandas(prove, "stratum string, rule string, cutoff double")
