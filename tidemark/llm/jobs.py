@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import checkpoint_dir
-from tidemark.llm import archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
+from tidemark.llm import alignment, archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
 from tidemark.sources.tables import table_path
 
 
@@ -102,3 +102,12 @@ def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> Da
     """Every document after removal of all 400-byte strings that occur twice."""
     kept = suffixes.without_repeats(table(spark, base_dir, "documents"), size=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens under two vocabularies, aligned, with how usual their links are."""
+    rows = alignment.aligned(table(spark, base_dir, "documents"))
+    rows = rows.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    return alignment.with_link_counts(rows).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
