@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reuse import checkpoint_dir
-from tidemark.llm import alignment, archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
+from tidemark.llm import alignment, archives, boosting, collocations, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
 from tidemark.sources.tables import table_path
 
 
@@ -111,3 +111,14 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return alignment.with_link_counts(rows).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 2000 phrases of two or three words of every language."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out by checksum."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return boosting.scored(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"), held_out)
