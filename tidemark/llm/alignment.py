@@ -32,7 +32,7 @@ from tidemark.llm.storage import stored
 from tidemark.llm.tokens import byte_tokens, load_encoder, load_pieces
 
 #: Words that are aligned at once.
-HELD = 1_000_000
+HELD = 250_000
 #: Spaces that both tokenizers cut before, but for one at the end.
 SPACES = re.compile(r"(?<=\S) (?!\Z)")
 #: More than there are pairs of ids; inside a task a pair is ``a * size of b's vocabulary + b``.

@@ -31,9 +31,9 @@ from tidemark.llm.storage import stored
 #: Lower case for A-Z, and a full stop for all that ends a piece of text.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 #: Words that a task counts at once; codes of their distinct words take 21 bits.
-HELD = 1_000_000
+HELD = 500_000
 #: Suffixes of one group of subtrees.
-BUDGET = 4_000_000
+BUDGET = 1_000_000
 #: Bits of each set of words.
 BITS = 1 << 26
 #: First rounds of the ranking, which keep it from sorting a language in one task.
@@ -97,7 +97,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def suffixes(texts: DataFrame, frequent: bytes, divided: bytes) -> DataFrame:
-    """``lang, first, second, third, apart, n``: suffixes of frequent words, combined within batches.
+    """``lang, pair, third, apart, n``: suffixes of frequent words, combined within batches.
 
     ``third`` is null where a suffix ends after two words.  Of words in the set
     ``divided`` the suffixes are ``apart``: those of three words stand for
@@ -118,11 +118,12 @@ def suffixes(texts: DataFrame, frequent: bytes, divided: bytes) -> DataFrame:
             for found, alone in parts:
                 found, n = np.unique(found, return_counts=True)
                 nth = [found >> 42, found >> 21 & 0x1FFFFF, found & 0x1FFFFF]
-                names = [words.dictionary.take(pa.array(c - 1, mask=c == 0)) for c in nth]
-                columns = [pa.repeat(lang, len(n)), *names, pa.repeat(alone, len(n)), pa.array(n.astype(np.int64))]
-                yield from pa.table(columns, ["lang", "first", "second", "third", "apart", "n"]).to_batches(max_chunksize=100_000)
+                first, second, third = (words.dictionary.take(pa.array(c - 1, mask=c == 0)) for c in nth)
+                pair = pc.binary_join_element_wise(first, second, " ")
+                columns = [pa.repeat(lang, len(n)), pair, third, pa.repeat(alone, len(n)), pa.array(n.astype(np.int64))]
+                yield from pa.table(columns, ["lang", "pair", "third", "apart", "n"]).to_batches(max_chunksize=10_000)
 
-    return texts.mapInArrow(cut, "lang string, first string, second string, third string, apart boolean, n long")
+    return texts.mapInArrow(cut, "lang string, pair string, third string, apart boolean, n long")
 
 
 def phrase_counts(leaves: DataFrame, groups: int, least: int) -> DataFrame:
@@ -132,18 +133,18 @@ def phrase_counts(leaves: DataFrame, groups: int, least: int) -> DataFrame:
         batches = list(rows)
         if not batches:
             return
-        tree, below = pa.Table.from_batches(batches), ["lang", "first", "second", "third"]
-        triples = tree.filter(pc.field("third").is_valid()).group_by(below, use_threads=False).aggregate([("n", "sum")])
-        pairs = tree.filter(~pc.field("apart") | pc.field("third").is_null())
-        pairs = pairs.group_by(below[:3], use_threads=False).aggregate([("n", "sum")])
-        pairs = pairs.append_column("third", pa.nulls(len(pairs), pa.string()))
-        for level in (pairs, triples):
-            found = level.filter(pc.field("n_sum") >= least).select([*below, "n_sum"]).rename_columns([*below, "n"])
-            yield from found.to_batches()
-
-    subtree = F.when(F.col("apart"), F.xxhash64("lang", "first", "second", "third")).otherwise(F.xxhash64("lang", "first"))
-    dealt = leaves.repartition(groups, subtree)
-    return dealt.mapInArrow(subtrees, "lang string, first string, second string, third string, n long")
+        tree = pa.Table.from_batches(batches)
+        triples = tree.filter(pc.field("third").is_valid()).group_by(["lang", "pair", "third"], use_threads=False).aggregate([("n", "sum")])
+        yield from triples.filter(pc.field("n_sum") >= least).rename_columns(["lang", "pair", "third", "n"]).to_batches()
+        pairs = tree.filter(~pc.field("apart") | pc.field("third").is_null()).group_by(["lang", "pair"], use_threads=False).aggregate([("n", "sum")])
+        pairs = pairs.filter(pc.field("n_sum") >= least)
+        columns = [pairs["lang"], pairs["pair"], pa.nulls(len(pairs), pa.string()), pairs["n_sum"]]
+        yield from pa.table(columns, ["lang", "pair", "third", "n"]).to_batches()
+
+    word = F.substring_index("pair", " ", 1)
+    subtree = F.when(F.col("apart"), F.xxhash64("lang", "pair", "third")).otherwise(F.xxhash64("lang", word))
+    found = leaves.repartition(groups, subtree).mapInArrow(subtrees, "lang string, pair string, third string, n long")
+    return found.select("lang", word.alias("first"), F.substring_index("pair", " ", -1).alias("second"), "third", "n")
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
