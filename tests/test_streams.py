@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import alerts, lateness
+from tidemark.operators import alerts
 from tidemark.sources.bus import drop_retries
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming import ingest, jobs, sinks, stateful
@@ -129,18 +129,6 @@ def test_rising_alerts_stream_equals_table_form(spark, run_dir):
     assert got == want and want
 
 
-def test_late_row_split_stream_only_moves_late_to_main(spark, run_dir):
-    rows = _sensor_feed(spark, f"{run_dir}/in")
-    src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
-    sinks.run_to_end(sinks.start_append(stateful.late_row_split(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
-    got = {r.seq: r.route for r in spark.read.parquet(f"{run_dir}/out").where("sensor_id != 'zz'").collect()}
-    table = spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).withColumn("ts_ms", F.unix_millis("ts"))
-    want = {r.seq: r.route for r in lateness.late_row_split(table, "ts_ms").collect()}
-    assert set(got) == set(want)
-    assert all(want[s] == "late" for s, r in got.items() if r == "late")
-    assert any(r == "late" for r in got.values())
-
-
 def test_lateness_updates_stream_counts_every_accepted_row_once(spark, run_dir):
     rows = _sensor_feed(spark, f"{run_dir}/in")
     src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
@@ -167,7 +155,7 @@ def test_login_bursts_stream_equals_table_form(spark, run_dir):
     _write_batches(spark, batches, schema, f"{run_dir}/in")
     src = jobs.replay_source(spark, f"{run_dir}/in", schema)
     sinks.run_to_end(sinks.start_append(stateful.login_bursts(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
-    got = {(r.user_name, r.first_seq) for r in spark.read.parquet(f"{run_dir}/out").where("user_name != 'zz'").collect()}
+    got = {(r.user_name, r.first_seq) for r in spark.read.parquet(f"{run_dir}/out").where("user_name != 'zz' and route = 'burst'").collect()}
     from tidemark.operators.sequences import strict_sequence
 
     table = spark.createDataFrame(rows, schema).withColumn("ts_ms", F.unix_millis("ts"))
@@ -229,17 +217,6 @@ def test_arrival_followups_stream_merges_equal_ones(spark, run_dir):
     assert got == [("s", 10_500), ("s", 10_900), ("t", 10_500)]
 
 
-def test_watermark_marks_report_the_stream_watermark(spark, run_dir):
-    rows = _sensor_feed(spark, f"{run_dir}/in")
-    src = jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["sensor_readings"])
-    sinks.run_to_end(sinks.start_append(stateful.watermark_marks(src), f"{run_dir}/out", f"{run_dir}/ckpt"))
-    out = spark.read.parquet(f"{run_dir}/out").where("sensor_id != 'zz'").orderBy("seq").collect()
-    assert len(out) == len(rows)
-    marks = [r.watermark_ms for r in out if r.watermark_ms is not None]
-    assert marks == sorted(marks) and marks
-    assert all((r.route == "late") == (r.watermark_ms is not None and r.ts_ms < r.watermark_ms) for r in out)
-
-
 def test_window_apply_stream_sees_whole_windows(spark, run_dir):
     import pandas as pd
 
@@ -307,3 +284,38 @@ def test_late_window_split_routes_readings_of_any_age(spark, run_dir):
     got = spark.read.parquet(f"{run_dir}/out").where("sensor_id = 's'").collect()
     assert sorted((r.route, r.n, r.seq) for r in got if r.route == "late") == [("late", None, 2), ("late", None, 7)]
     assert [r.n for r in got if r.route == "count"] == [1]
+
+
+def test_attempts_that_come_too_late_are_used_or_reported(spark, run_dir):
+    hour = 3_600_000
+    at = lambda user, ms, seq: (user, "fail", "10.0.0.1", _ts(BASE_MS + ms), _ts(BASE_MS + hour), seq)
+    late = hour - 1_200_000
+    batches = [
+        [at("a", hour - 10_000, 1), at("b", late - 4_000, 2), at("b", late - 3_000, 3), at("zz", hour, 4)],
+        [at("zz", hour + 60_000, 5)], [at("zz", hour + 61_000, 10)],
+        # Twenty minutes late: user a has gone on since, user b has not.
+        [at("a", late, 6), at("b", late, 7), at("a", late, 6)],
+        [at("zz", 2 * hour, 8)], [at("zz", 3 * hour, 9)],
+    ]
+    _write_batches(spark, batches, SCHEMAS["login_attempts"], f"{run_dir}/in")
+    out = stateful.login_bursts(jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["login_attempts"]))
+    sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = sorted((r.user_name, r.route, r.first_seq) for r in spark.read.parquet(f"{run_dir}/out").where("user_name != 'zz'").collect())
+    assert got == [("a", "late", 6), ("b", "burst", 2)]
+
+
+def test_order_events_that_come_too_late_are_used_or_reported(spark, run_dir):
+    hour = 3_600_000
+    at = lambda order, kind, ms, seq: (order, kind, _ts(BASE_MS + ms), _ts(BASE_MS + hour), seq)
+    late = hour - 1_200_000
+    batches = [
+        [at("a", "create", late, 1), at("zz", "pay", hour, 2)], [at("zz", "pay", hour + 60_000, 3)],
+        # The create of a has timed out by now; that of b comes late itself, with its payment.
+        [at("a", "pay", late + 1_000, 4), at("b", "create", late, 5), at("b", "pay", late + 1_000, 6)],
+        [at("zz", "pay", 2 * hour, 7)], [at("zz", "pay", 3 * hour, 8)],
+    ]
+    _write_batches(spark, batches, SCHEMAS["order_events"], f"{run_dir}/in")
+    out = stateful.pay_timeout(jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["order_events"]))
+    sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
+    got = sorted((r.order_id, r.create_seq, r.route) for r in spark.read.parquet(f"{run_dir}/out").where("order_id != 'zz'").collect())
+    assert got == [("a", 1, "timeout"), ("a", 4, "late"), ("b", 5, "matched")]

@@ -55,18 +55,38 @@ def early_firing_counts(
         distinct_on=distinct_on,
         profile=profile,
     )
+    rows = with_firing_points(scanned.select(key, ts_ms, seq, "_mp"), ts_ms, size_ms, step_ms)
+    fired, still_open, _ = firings(rows, key, seq, profile)
+    flush = still_open.withColumns({"kind": F.lit("final"), "at_seq": F.lit(None).cast("long")})
+    return fired.unionByName(flush)
+
+
+def with_firing_points(rows: DataFrame, ts_ms: str, size_ms: int, step_ms: int) -> DataFrame:
+    """Add each row's window, its watermarks and whether it is a firing point.
+
+    ``_mp`` is the largest event time before the row.
+    """
     w_prev = F.col("_mp") - F.lit(1)
     w_now = F.greatest(F.col("_mp"), F.col(ts_ms)) - F.lit(1)
-    rows = scanned.select(
-        key,
-        ts_ms,
-        seq,
+    return rows.select(
+        "*",
         w_prev.alias("_wp"),
         w_now.alias("_w"),
         F.floor(w_now / F.lit(step_ms)).cast("long").alias("_wsec"),
         (F.col("_mp").isNull() | (F.floor(w_now / F.lit(step_ms)) > F.floor(w_prev / F.lit(step_ms)))).alias("_fp"),
         (F.floor(F.col(ts_ms) / F.lit(size_ms)) * F.lit(size_ms)).cast("long").alias("window_start_ms"),
     ).withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+
+
+def firings(
+    rows: DataFrame, key: str, seq: str = "seq", profile=None, waiting: DataFrame | None = None, last_step: int | None = None
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """What the windows emit at the firing points, the windows left open with
+    their counts, and the last step that the watermark reached.
+
+    A feed that comes in parts passes on the last two as ``waiting`` and
+    ``last_step``.
+    """
     rows = reuse(rows)
 
     # Firing points, ranked in seq order (one per distinct watermark step).
@@ -75,15 +95,21 @@ def early_firing_counts(
         "_fseq", "_fw", "_wsec", (F.col("_rank1") - F.lit(1)).alias("_rank")
     )
     fps = reuse(fps)
-    n_fps = fps.count()
+    n_fps, reached = fps.agg(F.count("_rank"), F.max("_wsec")).first()
+    steps = fps.select("_wsec", "_rank")
+    if last_step is not None:  # rows that leave the watermark in the step where the last part ended
+        steps = steps.unionAll(fps.sparkSession.createDataFrame([(last_step, -1)], "_wsec long, _rank long"))
 
     kept = rows.where(F.col("_wp").isNull() | (F.col("_wp") < F.col("window_end_ms") - F.lit(1)))
-    kept = kept.join(fps.select("_wsec", "_rank"), "_wsec", "inner").withColumn(
+    kept = kept.join(steps, "_wsec", "inner").withColumn(
         "_rlo", F.col("_rank") + F.when(F.col("_fp"), F.lit(0)).otherwise(F.lit(1))
     )
     wk = [key, "window_start_ms", "window_end_ms"]
     # One row per window and first rank, read by four later steps.
-    contrib = reuse(kept.groupBy(*wk, "_rlo").agg(F.count(F.lit(1)).alias("_c")))
+    contrib = kept.groupBy(*wk, "_rlo").agg(F.count(F.lit(1)).alias("_c"))
+    if waiting is not None:
+        contrib = contrib.unionByName(waiting.select(*wk, F.lit(0).cast("long").alias("_rlo"), F.col("n").alias("_c")))
+    contrib = reuse(contrib)
     wins = contrib.groupBy(*wk).agg(F.min("_rlo").alias("_first"), F.sum("_c").alias("_total"))
 
     # r_hi per distinct window end: number of firing points with W < end - 1.
@@ -115,10 +141,5 @@ def early_firing_counts(
         F.when(F.col("_rlo") == F.col("_rhi"), "final").otherwise("early").alias("kind"),
         F.col("_fseq").alias("at_seq"),
     )
-    flush = wins.where(F.col("_rhi").isNull()).select(
-        *wk,
-        F.col("_total").cast("long").alias("n"),
-        F.lit("final").alias("kind"),
-        F.lit(None).cast("long").alias("at_seq"),
-    )
-    return fired.unionByName(flush)
+    still_open = wins.where(F.col("_rhi").isNull()).select(*wk, F.col("_total").cast("long").alias("n"))
+    return fired, still_open, reached

@@ -9,7 +9,7 @@ evicts rows that can no longer match, de-duplication forgets old keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import tidemark._shipping as _shipping
@@ -149,15 +149,26 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
     return pairs.withColumn("window_start_ms", epoch_ms("_lw.start")).drop("_lw", "_rw", rk)
 
 
-def arrival_followups(readings: DataFrame, key: str = "sensor_id", after_ms: int = 10_000) -> DataFrame:
-    """A follow-up per key ``after_ms`` after each arrival; equal follow-ups
-    merge.  Each waits in state and is emitted once, after the latest arrival
-    has passed its due time."""
-    due = F.timestamp_millis(epoch_ms("arrival_ts") + F.lit(after_ms)).alias("due")
-    waiting = readings.where(valid_reading()).select(key, due).withWatermark("due", f"{after_ms} milliseconds")
+def _followups(rows: DataFrame, key: str, at_ms: Column, after_ms: int) -> DataFrame:
+    """A follow-up per key ``after_ms`` past each ``at_ms``; equal ones merge.
+    Each waits in state and is emitted once, after the largest ``at_ms`` has
+    passed its due time."""
+    waiting = rows.select(key, F.timestamp_millis(at_ms + F.lit(after_ms)).alias("due"))
+    waiting = waiting.withWatermark("due", f"{after_ms} milliseconds")
     return waiting.groupBy(key, "due").agg(F.count(F.lit(1)).alias("n")).select(key, epoch_ms("due").alias("due_ms"))
 
 
+def arrival_followups(readings: DataFrame, key: str = "sensor_id", after_ms: int = 10_000) -> DataFrame:
+    """A follow-up per key ``after_ms`` after each arrival."""
+    return _followups(readings.where(valid_reading()), key, epoch_ms("arrival_ts"), after_ms)
+
+
+def event_followups(marked: DataFrame, key: str = "sensor_id", after_ms: int = 10_000) -> DataFrame:
+    """A follow-up per key ``after_ms`` past the watermark each row met, once the
+    watermark has passed it; ``marked`` rows carry their ``watermark_ms``."""
+    return _followups(marked.where("watermark_ms is not null"), key, F.col("watermark_ms"), after_ms)
+
+
 def window_apply(rows: DataFrame, key: str, time: str, size: str, fn, schema, delay: str = "1 second",
                  fields: tuple[str, ...] = ()) -> DataFrame:
     """Caller logic over all rows of each key's tumbling window, on a stream.

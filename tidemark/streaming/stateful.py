@@ -85,63 +85,6 @@ def _new_rows(pdfs: Iterator[pd.DataFrame], seen: str | None, latest: int | None
     return rows, json.dumps({k: t for k, t in known.items() if now - t <= REPLAY_MS})
 
 
-# --- watermark audit and late rows -------------------------------------------------------
-
-def watermark_marks(readings: DataFrame, delay_ms: int = 0, buckets: int = 32,
-                    replay_horizon_ms: int = 600_000) -> DataFrame:
-    """Per reading: the stream watermark it met (``W = spark watermark -
-    1``, null before the first one), its lag behind it and its route
-    ('late' when strictly behind ``W``, else 'main').
-
-    Grouping is by a hash bucket of ``seq`` (there is no key); the function
-    only reads the watermark and remembers recent seqs to drop replays.
-    Without a timeout Spark hands it late rows too, so nothing is dropped.
-    """
-    rows = readings.where(valid_reading()).select(
-        "seq", "sensor_id", "ts", epoch_ms("ts").alias("ts_ms"), F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("_b")
-    )
-    cols = ["seq", "sensor_id", "ts_ms", "watermark_ms", "lateness_ms", "route"]
-
-    def mark(key, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        w = wm - 1 if wm > 0 else None
-        seen = json.loads(state.get[0]) if state.exists else {}
-        pdf = _rows(pdfs)
-        out = []
-        if len(pdf):
-            pdf = pdf.sort_values("seq").drop_duplicates("seq")
-            for seq, sid, ts_ms in zip(pdf["seq"], pdf["sensor_id"], pdf["ts_ms"]):
-                s = str(int(seq))
-                if s in seen:
-                    continue
-                seen[s] = wm
-                late = w is not None and ts_ms < w
-                lag = None if w is None else w - int(ts_ms)
-                out.append((int(seq), sid, int(ts_ms), w, lag, "late" if late else "main"))
-        seen = {k: v for k, v in seen.items() if wm - v <= replay_horizon_ms}
-        state.update((json.dumps(seen),))
-        yield pd.DataFrame(out, columns=cols)
-
-    return (
-        rows.withWatermark("ts", f"{delay_ms} milliseconds")
-        .groupBy("_b")
-        .applyInPandasWithState(
-            mark,
-            "seq long, sensor_id string, ts_ms long, watermark_ms long, lateness_ms long, route string",
-            "seen string",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def late_row_split(readings: DataFrame, buckets: int = 32, replay_horizon_ms: int = 600_000) -> DataFrame:
-    """Route readings strictly behind the stream watermark (minus 1 ms, as
-    the table form) to 'late', all others to 'main'."""
-    marks = watermark_marks(readings, 0, buckets, replay_horizon_ms)
-    return marks.select("seq", "sensor_id", "ts_ms", "route")
-
-
 # --- rising alerts -------------------------------------------------------------------------
 
 def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool = True) -> DataFrame:
@@ -253,26 +196,30 @@ def control_gate(readings: DataFrame, commands: DataFrame, replay_ms: int = 60_0
 
 def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000) -> DataFrame:
     """Every payment at once; a create still unpaid when the watermark passes
-    its deadline reports 'overdue' from an event-time timeout."""
+    its deadline reports 'overdue'.
+
+    ``orders`` carry the ``watermark_ms`` they met (see
+    :mod:`tidemark.streaming.rowtime`), so the result doesn't depend on how the
+    feed is cut into micro-batches.  An order that gets no further event is
+    woken by an event-time timeout.
+    """
     rows = orders.where(
         F.col("order_id").isNotNull() & F.col("order_type").isNotNull() & F.col("ts").isNotNull()
-    ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq")
+    ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq", F.coalesce("watermark_ms", F.lit(0)).alias("w"))
 
     def step(key, pdfs, state: GroupState):
         kind, cseq, due, seen = state.get if state.exists else (None, None, None, None)
-        latest = _latest_ms(state)
-        w = latest - 1 if latest else None
         out = []
         if state.hasTimedOut:
             if kind == "create":
                 out.append((key[0], "overdue", due, cseq))
             kind = cseq = due = None
         else:
-            pdf, seen = _new_rows(pdfs, seen, latest)
+            pdf, seen = _new_rows(pdfs, seen, _latest_ms(state))
             if len(pdf):
-                for typ, ts_ms, seq in zip(pdf["type"], pdf["ts_ms"], pdf["seq"]):
+                for typ, ts_ms, seq, w in zip(pdf["type"], pdf["ts_ms"], pdf["seq"], pdf["w"]):
                     seq, ts_ms = int(seq), int(ts_ms)
-                    if kind is not None and w is not None and w >= due:
+                    if kind is not None and w >= due:
                         if kind == "create":
                             out.append((key[0], "overdue", due, cseq))
                         kind = cseq = due = None
@@ -372,98 +319,56 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
 def login_bursts(logins: DataFrame, within_ms: int = 10_000, delay_ms: int = 60_000) -> DataFrame:
     """Three adjacent failed logins of a user within ``within_ms``.
 
-    A user's attempts wait in state until the watermark passes them, so
+    A user's attempts wait in state for ``delay_ms`` of event time, so
     adjacency is judged in ``(ts, seq)`` order; the last two settled
-    attempts are kept as context for matches that span micro-batches.
+    attempts are kept as context for matches that span micro-batches.  An
+    attempt that comes after later ones of its user have settled can't change
+    what was reported: it goes out on route 'late', all matches on 'burst'.
     """
     rows = logins.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull()).select(
         "user_name", "ip", "ts", "seq", epoch_ms("ts").alias("ts_ms"),
         F.coalesce(F.lower("status") == "fail", F.lit(False)).alias("fail"),
     )
-    cols = ["user_name", "first_seq", "first_ip", "second_ip", "third_ip", "first_ms", "third_ms"]
+    cols = ["user_name", "first_seq", "first_ip", "second_ip", "third_ip", "first_ms", "third_ms", "route"]
 
     def step(key, pdfs, state: GroupState):
-        pending, ctx = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
-        wm = state.getCurrentWatermarkMs()
-        known = {p[1] for p in pending} | {c[1] for c in ctx}
+        pending, ctx, seen = (json.loads(state.get[0]), json.loads(state.get[1]), state.get[2]) if state.exists else ([], [], None)
+        latest = _latest_ms(state)
+        wm = latest - delay_ms if latest else 0
         last = (ctx[-1][0], ctx[-1][1]) if ctx else None
+        out = []
         if not state.hasTimedOut:
-            pdf = _rows(pdfs)
+            pdf, seen = _new_rows(pdfs, seen, latest)
             if len(pdf):
                 for ts_ms, seq, fail, ip in zip(pdf["ts_ms"], pdf["seq"], pdf["fail"], pdf["ip"]):
                     item = [int(ts_ms), int(seq), bool(fail), _none(ip)]
-                    if item[1] in known or (last is not None and (item[0], item[1]) <= last):
-                        continue
-                    known.add(item[1])
-                    pending.append(item)
+                    if last is not None and (item[0], item[1]) < last:
+                        out.append((key[0], item[1], item[3], None, None, item[0], None, "late"))
+                    else:
+                        pending.append(item)
         pending.sort(key=lambda p: (p[0], p[1]))
         settled = [p for p in pending if p[0] <= wm]
         pending = [p for p in pending if p[0] > wm]
         seqn = ctx + settled
-        out = []
         for i in range(len(ctx), len(seqn)):
             if i >= 2:
                 a, b, c = seqn[i - 2], seqn[i - 1], seqn[i]
                 if a[2] and b[2] and c[2] and c[0] - a[0] < within_ms:
-                    out.append((key[0], a[1], a[3], b[3], c[3], a[0], c[0]))
+                    out.append((key[0], a[1], a[3], b[3], c[3], a[0], c[0], "burst"))
         ctx = seqn[-2:]
-        state.update((json.dumps(pending), json.dumps(ctx)))
+        state.update((json.dumps(pending), json.dumps(ctx), seen))
         if pending:
-            state.setTimeoutTimestamp(max(pending[0][0], wm + 1))
-        yield pd.DataFrame(out, columns=cols)
+            _wake_at(state, pending[0][0] + delay_ms - 1)
+        yield _exact(out, cols, ["third_ms"])
 
     return (
-        rows.withWatermark("ts", f"{delay_ms} milliseconds")
+        _on_open_clock(rows, "ts")
         .groupBy("user_name")
         .applyInPandasWithState(
             step,
             "user_name string, first_seq long, first_ip string, second_ip string, third_ip string, "
-            "first_ms long, third_ms long",
-            "pending string, ctx string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-# --- early firing ------------------------------------------------------------------------------------
-
-def early_firing(readings: DataFrame, size_ms: int = 10_000, step_ms: int = 1_000) -> DataFrame:
-    """Running count of each open window each time the watermark passes a
-    whole ``step_ms``, then one final count when it passes the window end."""
-    rows = readings.where(valid_reading()).select(
-        "sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms")
-    ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
-    cols = ["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "at_watermark_ms"]
-
-    def step(key, pdfs, state: GroupState):
-        n, seen = state.get if state.exists else (0, None)
-        sid, start = key[0], int(key[1])
-        end = start + size_ms
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        if state.hasTimedOut:
-            if wm >= end:
-                out.append((sid, start, end, n, "final", wm))
-                state.remove()
-                yield pd.DataFrame(out, columns=cols)
-                return
-            out.append((sid, start, end, n, "early", wm))
-        else:
-            pdf, seen = _new_rows(pdfs, seen, wm)
-            n += len(pdf)
-        state.update((n, seen))
-        next_tick = (wm // step_ms + 1) * step_ms
-        state.setTimeoutTimestamp(max(min(next_tick, end) - 1, wm + 1))
-        yield pd.DataFrame(out, columns=cols)
-
-    return (
-        rows.withWatermark("ts", "0 seconds")
-        .groupBy("sensor_id", "window_start_ms")
-        .applyInPandasWithState(
-            step,
-            "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, at_watermark_ms long",
-            "n long, seen string",
+            "first_ms long, third_ms long, route string",
+            "pending string, ctx string, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -476,9 +381,12 @@ def pay_timeout(orders: DataFrame, within_ms: int = 5_000, delay_ms: int = 60_00
     """For each create: 'matched' when the order's next event is a pay
     within ``within_ms``, 'timeout' when nothing follows in time.
 
-    An order's events wait in state until the watermark passes them, so
+    An order's events wait in state for ``delay_ms`` of event time, so
     "next" is judged in ``(ts, seq)`` order; a create whose successor has not
     settled yet is decided by an event-time timeout at ``create + within``.
+    An event that comes after later ones of its order have settled, or after
+    its order's create has timed out over it, goes out on route 'late' under
+    its own ``seq`` and time.
     """
     rows = orders.where(
         F.col("order_id").isNotNull() & F.col("order_type").isNotNull() & F.col("ts").isNotNull()
@@ -487,22 +395,23 @@ def pay_timeout(orders: DataFrame, within_ms: int = 5_000, delay_ms: int = 60_00
 
     def step(key, pdfs, state: GroupState):
         # last: the latest settled event as [ts, seq, type, decided].
-        pending, last = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], None)
-        wm = state.getCurrentWatermarkMs()
-        known = {p[1] for p in pending}
+        pending, last, seen = (json.loads(state.get[0]), json.loads(state.get[1]), state.get[2]) if state.exists else ([], None, None)
+        latest = _latest_ms(state)
+        wm = latest - delay_ms if latest else 0
+        out = []
         if not state.hasTimedOut:
-            pdf = _rows(pdfs)
+            pdf, seen = _new_rows(pdfs, seen, latest)
             if len(pdf):
                 for typ, ts_ms, seq in zip(pdf["type"], pdf["ts_ms"], pdf["seq"]):
                     item = [int(ts_ms), int(seq), typ]
-                    if item[1] in known or (last is not None and (item[0], item[1]) <= (last[0], last[1])):
-                        continue
-                    known.add(item[1])
-                    pending.append(item)
+                    timed_out = last is not None and last[2] == "create" and last[3] and item[0] < last[0] + within_ms
+                    if last is not None and (timed_out or (item[0], item[1]) < (last[0], last[1])):
+                        out.append((key[0], item[1], item[0], "late", None))
+                    else:
+                        pending.append(item)
         pending.sort(key=lambda p: (p[0], p[1]))
         settled = [p + [False] for p in pending if p[0] <= wm]
         pending = [p for p in pending if p[0] > wm]
-        out = []
 
         def decide(create, nxt):
             if nxt is None or nxt[0] - create[0] >= within_ms:
@@ -519,94 +428,27 @@ def pay_timeout(orders: DataFrame, within_ms: int = 5_000, delay_ms: int = 60_00
         # whose window the watermark has passed times out now.
         if last is not None and last[2] == "create" and not last[3] and wm >= last[0] + within_ms:
             decide(last, None)
-        state.update((json.dumps(pending), json.dumps(last)))
+        state.update((json.dumps(pending), json.dumps(last), seen))
         due = [pending[0][0]] if pending else []
         if last is not None and last[2] == "create" and not last[3]:
             due.append(last[0] + within_ms)
         if due:
-            state.setTimeoutTimestamp(max(min(due), wm + 1))
-        yield pd.DataFrame(out, columns=cols)
+            _wake_at(state, min(due) + delay_ms - 1)
+        yield _exact(out, cols, ["decided_ms"])
 
     return (
-        rows.withWatermark("ts", f"{delay_ms} milliseconds")
+        _on_open_clock(rows, "ts")
         .groupBy("order_id")
         .applyInPandasWithState(
             step,
             "order_id string, create_seq long, start_ms long, route string, decided_ms long",
-            "pending string, last string",
+            "pending string, last string, seen string",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
 
 
-# --- event-time follow-ups -----------------------------------------------------------------------
-
-def event_time_followups(readings: DataFrame, after_ms: int = 10_000, buckets: int = 32) -> DataFrame:
-    """A follow-up per sensor ``after_ms`` past the stream watermark each
-    reading met; equal follow-ups merge (state keeps the due times not yet
-    passed by the watermark)."""
-    marks = readings.where(valid_reading()).select(
-        "sensor_id", "seq", "ts", F.pmod(F.xxhash64("sensor_id"), F.lit(buckets)).alias("_b")
-    )
-
-    def step(key, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        pending = set(tuple(x) for x in json.loads(state.get[0])) if state.exists else set()
-        out = []
-        pdf = _rows(pdfs)
-        if len(pdf) and wm > 0:
-            for sid in pdf["sensor_id"]:
-                item = (sid, wm - 1 + after_ms)
-                if item not in pending:
-                    pending.add(item)
-                    out.append(item)
-        pending = {p for p in pending if p[1] > wm}
-        state.update((json.dumps(sorted(pending)),))
-        yield pd.DataFrame(out, columns=["sensor_id", "due_ms"])
-
-    return (
-        marks.withWatermark("ts", "0 seconds")
-        .groupBy("_b")
-        .applyInPandasWithState(
-            step, "sensor_id string, due_ms long", "pending string", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-# --- merged watermark of two feeds --------------------------------------------------------------
-
-def union_watermark(actions: DataFrame, feeds: tuple[str, str] = ("click", "browse"), buckets: int = 16) -> DataFrame:
-    """Merge two feeds, each with its own watermark, and report per row the
-    merged watermark Spark applies: the slower feed's (the default ``min``
-    policy), minus 1 ms as in the table form; null until both feeds have
-    advanced it."""
-    base = actions.where(F.col("ts").isNotNull()).select(
-        "seq", "action", "user_id", "ts", epoch_ms("ts").alias("ts_ms"),
-        F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("_b"),
-    )
-    first = base.where(F.col("action") == feeds[0]).withWatermark("ts", "0 seconds")
-    second = base.where(F.col("action") == feeds[1]).withWatermark("ts", "0 seconds")
-    cols = ["seq", "action", "user_id", "ts_ms", "watermark_ms"]
-
-    def mark(key, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        pdf = _rows(pdfs)
-        out = []
-        if len(pdf):
-            for seq, action, user, ts_ms in zip(pdf["seq"], pdf["action"], pdf["user_id"], pdf["ts_ms"]):
-                out.append((int(seq), action, _none(user), int(ts_ms), wm - 1 if wm > 0 else None))
-        yield pd.DataFrame(out, columns=cols)
-
-    return first.unionByName(second).groupBy("_b").applyInPandasWithState(
-        mark,
-        "seq long, action string, user_id string, ts_ms long, watermark_ms long",
-        "unused int",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 # --- late window split -------------------------------------------------------------------------
 
 def late_window_split(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
