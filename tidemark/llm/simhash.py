@@ -101,7 +101,7 @@ def _stars(visitors: np.ndarray, members: np.ndarray, max_bits: int) -> tuple[np
     """Links that connect each visitor and all members within ``max_bits`` of it."""
     group = np.arange(len(members))
     joined, anchor = [], []
-    step = max(1, 4_000_000 // max(1, len(members)))
+    step = max(1, 500_000 // max(1, len(members)))
     for at in range(0, len(visitors), step):
         block = visitors[at : at + step]
         row, column = np.nonzero(np.bitwise_count(block[:, None] ^ members[None, :]) <= max_bits)
