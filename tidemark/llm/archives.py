@@ -131,7 +131,7 @@ def write_packages(pages: DataFrame, folder: str, key: str = "page_id", url: str
                 while batch is not None:
                     for k, u, payload, sha1, first in zip(batch["key"], batch["url"], batch["payload"], batch["sha1"], batch["first"]):
                         digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                        refers = None if pd.isna(first) or int(first) == k else int(first)
+                        refers = None if first is None or int(first) == k else int(first)
                         packer = zlib.compressobj(3, wbits=31)
                         record = packer.compress(warc_record(k, u, payload, digest, refers, date)) + packer.flush()
                         archive.write(record)
@@ -141,8 +141,9 @@ def write_packages(pages: DataFrame, folder: str, key: str = "page_id", url: str
             package.writestr(INDEX, "".join(lines))
         yield pd.DataFrame({"path": [path], "records": [len(lines)]})
 
+    # Keys travel as text where they may be null: pandas would round them.
     small = rows.where("key is not null").join(same.withColumnRenamed("sha1", "same"), F.col("sha1") == F.col("same"), "left")
-    return stored(small.select("key", "url", "payload", "sha1", "first").mapInPandas(write, "path string, records long"))
+    return stored(small.select("key", "url", "payload", "sha1", F.col("first").cast("string").alias("first")).mapInPandas(write, "path string, records long"))
 
 
 def read_packages(packages: DataFrame, span: int = 32_000_000) -> DataFrame:
@@ -178,9 +179,9 @@ def read_packages(packages: DataFrame, span: int = 32_000_000) -> DataFrame:
                         rows.append(parse_record(zlib.decompress(_read(file, start, int(length)), wbits=31)))
                         start += int(length)
                         if len(rows) == 500:
-                            yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=names, dtype=object).astype({"refers_to": "Int64"})
                             rows = []
-                yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names, dtype=object).astype({"refers_to": "Int64"})
 
     spans = packages.select("path").mapInPandas(locate, "path string, start long, lengths array<long>")
     spans = spans.repartition(max(1, packages.count()), "path", "start")
