@@ -293,6 +293,20 @@ def test_personal_data(docs, spark):
     assert clean[2] == "é😀 call [phone] or [email] now" and clean[6] is None and clean[5] == texts[5]
 
 
+def test_archived_pages_keep_large_ids(spark, tmp_path):
+    ids = [2**60 + 1, 2**60 + 3, 2**60 + 2, -5]
+    pages = spark.createDataFrame([(i, "u", "same" if i > 0 else "other") for i in ids], "page_id long, url string, html string")
+    got = archives.read_packages(archives.write_packages(pages.repartition(3), str(tmp_path / "packages"))).collect()
+    assert {r["key"]: (r["record_type"], r["refers_to"]) for r in got} == {
+        2**60 + 1: ("response", None), 2**60 + 2: ("revisit", 2**60 + 1), 2**60 + 3: ("revisit", 2**60 + 1), -5: ("response", None)
+    }
+
+
+def test_packing_takes_long_runs_of_blanks(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b")], "doc_id long, text string")
+    assert packing.packed(docs).groupBy("doc_id").agg(F.sum("length")).collect() == [(1, 2_000_002)]
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 100_000, "last"]
     pages = spark.createDataFrame([(i, f"http://h.example/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
