@@ -237,12 +237,13 @@ def test_threshold_split_routes_in_one_pass(spark):
 
 
 def test_co_map_keeps_both_sides_unjoined(spark):
-    a = spark.createDataFrame([(n, w) for n, w in zip("abcde", [180, 110, 140, 90, 70])], "name string, weight int")
-    b = spark.createDataFrame([(n, "l" + n) for n in "abcde"], "name string, label string")
-    out = co_map(a, b, {"name": F.col("name"), "v": F.col("weight").cast("string")},
-                 {"name": F.col("name"), "v": F.col("label")}, sides=("weight", "label"))
-    assert out.groupBy("side").count().orderBy("side").collect()[0]["count"] == 5
-    assert out.count() == 10
+    a = spark.createDataFrame([("kiosk", 7), ("depot", 2_000)], "name string, stock int")
+    b = spark.createDataFrame([("depot", "north"), ("depot", "north"), ("pier", None)], "name string, area string")
+    out = co_map(a, b, {"name": F.col("name"), "v": F.col("stock").cast("string")},
+                 {"name": F.col("name"), "v": F.col("area")}, sides=("stock", "area"))
+    assert sorted(out.select("side", "name", "v").collect(), key=str) == [
+        ("area", "depot", "north"), ("area", "depot", "north"), ("area", "pier", None), ("stock", "depot", "2000"), ("stock", "kiosk", "7")
+    ]
 
 
 def test_partition_transform_runs_setup_and_teardown(spark):
@@ -256,14 +257,15 @@ def test_partition_transform_runs_setup_and_teardown(spark):
 
 
 def test_flat_map_rows_yields_zero_or_more(spark):
-    df = spark.createDataFrame([(1, "x y"), (2, ""), (3, "z")], "id long, text string")
+    df = spark.createDataFrame([(1, "x y"), (2, None), (2**60 + 1, "z")], "id long, text string")
 
-    def words(row):
-        for w in row["text"].split():
-            yield (row["id"], w)
+    def words(number, text):
+        for w in (text or "").split():
+            yield number, w
 
     out = flat_map_rows(df, words, "id long, word string")
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "x"), (1, "y"), (3, "z")]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "x"), (1, "y"), (2**60 + 1, "z")]
+    assert flat_map_rows(df.limit(0), words, "id long, word string").collect() == []
 
 
 def test_window_apply_sees_whole_windows_in_both_forms(spark):

@@ -13,8 +13,10 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 import tidemark._shipping as _shipping
 from tidemark.operators.windows import with_window
@@ -26,25 +28,23 @@ def _schema(schema: T.StructType | str, spark) -> T.StructType:
     return spark.createDataFrame([], schema).schema
 
 
-def flat_map_rows(
-    df: DataFrame,
-    fn: Callable[[dict[str, Any]], Iterable[tuple]],
-    schema: T.StructType | str,
-) -> DataFrame:
-    """Apply ``fn`` to every row (as a dict); it yields zero or more output
-    tuples matching ``schema``.  Rows travel to Python in Arrow batches."""
+def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: T.StructType | str) -> DataFrame:
+    """Call ``fn(*values)`` with the column values of every row; it yields
+    zero or more output tuples matching ``schema``.
+
+    Rows travel in Arrow batches that are read and built column by column.
+    Nulls arrive as None and stay apart from NaN.
+    """
     out_schema = _schema(schema, df.sparkSession)
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out: list[tuple] = []
-            for rec in pdf.to_dict("records"):
-                rec = {k: (None if v is pd.NaT else v) for k, v in rec.items()}
-                out.extend(fn(rec))
-            yield pd.DataFrame.from_records(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [out for row in zip(*(column.to_pylist() for column in batch.columns)) for out in fn(*row)]
+            columns = zip(*found) if found else [()] * len(arrow)
+            yield pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(columns, arrow)], schema=arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def partition_transform(

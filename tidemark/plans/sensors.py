@@ -485,11 +485,10 @@ def early_firing_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- caller logic ------------------------------------------------------------------------
 
-def _warm_hot_sensor(row: dict):
+def _warm_hot_sensor(sensor_id, ts, temperature):
     """Example flat-map logic: yield the reading of the hot sensor when warm."""
-    t = row["temperature"]
-    if row["sensor_id"] == HOT_SENSOR and t is not None and t == t and t > 0:
-        yield (row["sensor_id"], row["ts"], t)
+    if sensor_id == HOT_SENSOR and temperature is not None and temperature > 0:
+        yield sensor_id, ts, temperature
 
 
 def flat_map_readings(spark: SparkSession, base_dir: str) -> DataFrame:
