@@ -226,7 +226,7 @@ def test_names_of_wrappers_do_not_hide_the_text():
         assert webtext.main_text(f"<body><div class='{name}'><p>{SHARED}</p><p>End.</p></div>") == f"{SHARED}\nEnd."
     assert webtext.main_text(f"<div class='sidebar'><ul><li>Menu</ul><article><p>{SHARED}</p></article></div>") == SHARED
     assert webtext.main_text(f"<article class='has-comments'><p>{SHARED}</p></article><article class='comment'>Nice</article>") == SHARED
-    for name in ("cookie-notice", "site-footer", "ads", "related-posts", "comment-list", "share_buttons"):
+    for name in ("cookie-notice", "site-footer", "ads", "related-posts", "comment-list", "share_buttons", "reader-comments", "user_comments"):
         assert webtext.main_text(f"<article><p>{SHARED}</p><div id='{name}'>No</div></article><div class='{name}'><article>No</article></div>") == SHARED
 
 

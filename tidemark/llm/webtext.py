@@ -41,7 +41,7 @@ LABELS = frozenset(
     "newsletter notice overlay pagination pager popup promo promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Words that may stand before and after them.  With any other word ("has-sidebar", "related-work") a name means something else.
-BEFORE = frozenset("article bottom entry global main page post primary secondary site top".split())
+BEFORE = frozenset("article bottom entry global guest main page post primary reader secondary site top user visitor".split())
 AFTER = frozenset(
     "area article bar block body bottom box btn button center column container form group holder icon inner item left link list main message outer panel "
     "post primary right row secondary section signup slot story text title toggle top unit wrap wrapper".split()
