@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.components import connected_components
 from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import running_scan
 from tidemark.functions.timecols import epoch_ms
@@ -151,3 +152,43 @@ SELECT o.user_name, o.seq AS success_seq, o.ts_ms AS success_ms, o.ip AS success
        last_failure_ms, distinct_ips, coalesce(list_contains(ips, o.ip), false) AS ip_seen
   FROM o JOIN g USING (user_name, run) WHERE o.s = 'success'
 """
+
+
+def login_attack_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users hit by failed-login bursts, linked into campaigns by the
+    addresses they share, directly or through other users."""
+    bursts = reuse(failed_login_burst(spark, base_dir))
+    users = bursts.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("matches"), F.min("first_ms").alias("first_ms"), F.max("third_ms").alias("last_ms")
+    )
+    ips = F.explode(F.array_distinct(F.array_compact(F.array("first_ip", "second_ip", "third_ip"))))
+    ties = reuse(bursts.select("user_name", ips.alias("ip")).distinct())
+    # A user sorts before every address, so a campaign's smallest node is a user.
+    user, address = F.concat(F.lit("0"), "user_name"), F.concat(F.lit("1"), "ip")
+    roots = reuse(connected_components(ties.select(user.alias("u"), address.alias("v"))))
+    of_node = roots.select(F.substr("node", F.lit(2)).alias("name"), F.substr("root", F.lit(2)).alias("campaign"), F.col("node").startswith("0").alias("is_user"))
+    of_user = of_node.where("is_user").select(F.col("name").alias("user_name"), "campaign")
+    placed = users.join(of_user, "user_name", "left").withColumn("campaign", F.coalesce("campaign", "user_name"))
+    addresses = of_node.where("not is_user").groupBy("campaign").agg(F.count(F.lit(1)).alias("addresses"))
+    whole = placed.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("campaign_users"), F.min("first_ms").alias("campaign_first_ms"), F.max("last_ms").alias("campaign_last_ms")
+    ).join(addresses, "campaign", "left")
+    return placed.join(whole, "campaign").select(
+        "user_name", "matches", "campaign", "campaign_users", F.coalesce("addresses", F.lit(0)).alias("campaign_addresses"),
+        "campaign_first_ms", "campaign_last_ms",
+    )
+
+
+LOGIN_ATTACK_CAMPAIGNS_SQL = f"""
+WITH RECURSIVE m AS ({FAILED_LOGIN_BURST_SQL}),
+     t AS (SELECT user_name, first_ip AS ip FROM m UNION SELECT user_name, second_ip FROM m UNION SELECT user_name, third_ip FROM m),
+     l AS (SELECT DISTINCT a.user_name AS a, b.user_name AS b FROM t a JOIN t b USING (ip)),
+     reached AS (SELECT DISTINCT user_name AS a, user_name AS b FROM m UNION SELECT r.a, l.b FROM reached r JOIN l ON r.b = l.a),
+     c AS (SELECT a AS user_name, min(b) AS campaign FROM reached GROUP BY a),
+     w AS (SELECT campaign, count(DISTINCT user_name) AS campaign_users, min(first_ms) AS campaign_first_ms, max(third_ms) AS campaign_last_ms
+             FROM m JOIN c USING (user_name) GROUP BY campaign),
+     i AS (SELECT campaign, count(DISTINCT ip) AS campaign_addresses FROM t JOIN c USING (user_name) GROUP BY campaign)
+SELECT user_name, (SELECT count(*) FROM m WHERE m.user_name = c.user_name) AS matches, campaign, campaign_users, campaign_addresses,
+       campaign_first_ms, campaign_last_ms
+  FROM c JOIN w USING (campaign) JOIN i USING (campaign)
+"""

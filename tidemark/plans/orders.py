@@ -7,10 +7,10 @@ milliseconds rounded down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scan import with_watermark_ms
+from tidemark.functions.scan import running_scan, with_watermark_ms
 from tidemark.functions.timecols import epoch_ms, window_start
 from tidemark.operators.sequences import deadline_monitor, sequence_timeout
 from tidemark.sources.tables import read_feed
@@ -125,3 +125,52 @@ SELECT order_id,
        arg_max(type, i) AS last_type
   FROM o GROUP BY order_id
 """
+
+
+def open_order_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per minute: orders opened by their first create, orders closed by the
+    payment or cancellation after it, those still waiting at its end and how
+    many of these are past the payment deadline."""
+    minute = 60_000
+    seen = running_scan(
+        _orders(spark, base_dir), order="ts_ms", ties=["seq"], keys=["order_id"], distinct_on=["seq"],
+        aggs=[("opened_ms", "min", F.when(F.col("type") == "create", F.col("ts_ms")))],
+    )
+    ends = F.col("type").isin("pay", "cancel")
+    spans = seen.where(F.col("opened_ms").isNotNull()).groupBy("order_id").agg(
+        F.min("opened_ms").alias("opened_ms"), F.min(F.when(ends, F.col("ts_ms"))).alias("closed_ms")
+    )
+    ends_at = window_start("opened_ms", minute) + minute
+    # Opened so late in its minute that it is not overdue when the minute ends.
+    fresh = (ends_at - F.col("opened_ms") < PAY_WITHIN_MS) & (F.col("closed_ms").isNull() | (F.col("closed_ms") >= ends_at))
+    step = lambda at, opened, closed, fresh: F.struct(
+        window_start(at, minute).alias("minute_start_ms"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"),
+        fresh.cast("int").alias("fresh"),
+    )
+    steps = F.array(step("opened_ms", 1, 0, fresh), step("closed_ms", 0, 1, F.lit(0)))
+    per_minute = spans.select(F.inline(steps)).where(F.col("minute_start_ms").isNotNull()).groupBy("minute_start_ms").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed"), F.sum("fresh").alias("fresh")
+    )
+    # One row per minute is left, so one task can add them up.
+    so_far = Window.orderBy("minute_start_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    waiting = F.sum(F.col("opened") - F.col("closed")).over(so_far)
+    return per_minute.select(
+        "minute_start_ms", "opened", "closed", waiting.alias("waiting"), (waiting - F.col("fresh")).alias("overdue")
+    )
+
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) order_id, lower(order_type) AS type, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms, seq
+             FROM order_events WHERE order_id IS NOT NULL AND order_type IS NOT NULL AND ts IS NOT NULL),
+     c AS (SELECT order_id, min((ts_ms, seq)) AS created FROM r WHERE type = 'create' GROUP BY order_id),
+     s AS (SELECT order_id, any_value(created[1]) AS opened_ms,
+                  min(ts_ms) FILTER (WHERE type IN ('pay', 'cancel') AND (ts_ms, seq) > created) AS closed_ms
+             FROM c JOIN r USING (order_id) GROUP BY order_id),
+     m AS (SELECT opened_ms // 60000 * 60000 AS m FROM s UNION SELECT closed_ms // 60000 * 60000 FROM s WHERE closed_ms IS NOT NULL)
+SELECT m AS minute_start_ms,
+       count(*) FILTER (WHERE opened_ms >= m AND opened_ms < m + 60000) AS opened,
+       count(*) FILTER (WHERE closed_ms >= m AND closed_ms < m + 60000) AS closed,
+       count(*) FILTER (WHERE opened_ms < m + 60000 AND coalesce(closed_ms >= m + 60000, true)) AS waiting,
+       count(*) FILTER (WHERE opened_ms <= m + 55000 AND coalesce(closed_ms >= m + 60000, true)) AS overdue
+  FROM m, s GROUP BY m
+"""

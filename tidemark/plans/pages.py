@@ -7,7 +7,7 @@ milliseconds rounded down, and nothing is dropped as late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timecols import epoch_ms, window_start
@@ -132,3 +132,45 @@ SELECT seq, action, user_id, ts_ms,
        CASE WHEN c IS NOT NULL AND b IS NOT NULL THEN least(c, b) - 1 END AS watermark_ms
   FROM m
 """
+
+
+def visit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's actions in visits, split by more than 10 minutes without one.
+
+    Actions in the same 10 minutes of the clock can't be split, so they are
+    added up first; only these sums are put in order per user.
+    """
+    df = read_feed(spark, base_dir, "page_actions").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    df = df.select("user_id", "action", epoch_ms("ts").alias("ts_ms"))
+    is_click = F.col("action") == "click"
+    slots = df.groupBy("user_id", window_start("ts_ms", TEN_MINUTES_MS).alias("slot")).agg(
+        F.min("ts_ms").alias("first_ms"),
+        F.max("ts_ms").alias("last_ms"),
+        F.count(F.lit(1)).alias("actions"),
+        F.count(F.when(F.col("action") == "browse", 1)).alias("browses"),
+        F.count(F.when(is_click, 1)).alias("clicks"),
+        F.min(F.when(is_click, F.col("ts_ms"))).alias("click_ms"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    before = F.lag("last_ms").over(in_order)
+    starts = F.when(before.isNull() | (F.col("first_ms") - before > TEN_MINUTES_MS), F.col("first_ms"))
+    visits = slots.withColumn("starts", starts).withColumn("visit_start_ms", F.max("starts").over(in_order))
+    return visits.groupBy("user_id", "visit_start_ms").agg(
+        F.max("last_ms").alias("visit_end_ms"),
+        F.sum("actions").alias("actions"),
+        F.sum("browses").alias("browses"),
+        F.sum("clicks").alias("clicks"),
+        F.min("click_ms").alias("first_click_ms"),
+    )
+
+
+VISIT_REPORT_SQL = """
+WITH r AS (SELECT user_id, action, seq, floor(epoch_us(ts) / 1000)::BIGINT AS ts_ms
+             FROM page_actions WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+     p AS (SELECT *, coalesce(ts_ms - lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms, seq) > 600000, true) AS starts FROM r),
+     v AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS visit FROM p)
+SELECT user_id, min(ts_ms) AS visit_start_ms, max(ts_ms) AS visit_end_ms, count(*) AS actions,
+       count(*) FILTER (WHERE action = 'browse') AS browses, count(*) FILTER (WHERE action = 'click') AS clicks,
+       min(ts_ms) FILTER (WHERE action = 'click') AS first_click_ms
+  FROM v GROUP BY user_id, visit
+"""

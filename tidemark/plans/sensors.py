@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.scan import running_scan
+from tidemark.functions.scan import order_profile, running_scan
 from tidemark.functions.timecols import epoch_ms, window_start
 import tidemark._shipping as _shipping
 from tidemark.operators import alerts, gate, lateness, refresh, windows
@@ -740,3 +740,46 @@ SELECT sensor_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS window_start_ms,
        max(arrival_ms // 3600000) * 3600000 AS last_load_ms
   FROM {_VALID} GROUP BY ALL
 """
+
+
+#: Readings before 1970-01-02 come from a clock that was reset.
+FIRST_REAL_MS = 86_400_000
+
+
+def freezing_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period a sensor spent below zero, in event time, from its first
+    freezing reading to the reading that ended it.
+
+    A period is named by the last reading before it that did not freeze.  A
+    running scan tells that name to its readings and to the one that ends it,
+    so a period of any length is only ever aggregated.
+    """
+    df = _valid_with_copies(spark, base_dir).where(F.col("ts_ms") >= FIRST_REAL_MS)
+    distinct = df.groupBy("sensor_id", "ts_ms", "temperature").agg(F.min("seq").alias("seq"))
+    freezing = F.col("temperature") < 0
+    at = F.struct("ts_ms", "seq")
+    named = running_scan(
+        distinct, order="ts_ms", ties=["seq"], keys=["sensor_id"], aggs=[("warm", "max", F.when(~freezing, at))],
+        inclusive=False, profile=order_profile(df, "ts_ms"),
+    )
+    periods = named.groupBy("sensor_id", "warm").agg(
+        F.min(F.when(freezing, at)).alias("first"),
+        F.max(F.when(freezing, F.col("ts_ms"))).alias("last_ms"),
+        F.min(F.when(~freezing, F.col("ts_ms"))).alias("thawed_ms"),
+        F.count(F.when(freezing, 1)).alias("readings"),
+        F.min("temperature").alias("min_temperature"),
+    )
+    return periods.where("readings > 0").select(
+        "sensor_id", F.col("first.seq").alias("first_seq"), F.col("first.ts_ms").alias("from_ms"),
+        "last_ms", "thawed_ms", "readings", "min_temperature",
+    )
+
+
+FREEZING_PERIOD_REPORT_SQL = f"""
+WITH r AS (SELECT sensor_id, ts_ms, temperature, min(seq) AS seq FROM {_VALID} WHERE ts_ms >= {FIRST_REAL_MS} GROUP BY ALL),
+     o AS (SELECT *, lead(ts_ms) OVER w AS next_ms, count(*) FILTER (WHERE temperature >= 0) OVER (w ROWS UNBOUNDED PRECEDING) AS period
+             FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, seq))
+SELECT sensor_id, arg_min(seq, (ts_ms, seq)) AS first_seq, min(ts_ms) AS from_ms, max(ts_ms) AS last_ms,
+       arg_max(struct_pack(n := next_ms), (ts_ms, seq)).n AS thawed_ms, count(*) AS readings, min(temperature) AS min_temperature
+  FROM o WHERE temperature < 0 GROUP BY sensor_id, period
+"""
