@@ -68,6 +68,20 @@ def anchored_runs(data: bytes, size: int) -> list[tuple[int, int, int, int]]:
     return runs
 
 
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them; the first one does."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return new
+
+
+def _several(rows: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of groups with more than one row, and their groups."""
+    group = np.cumsum(new)
+    several = np.bincount(group)[group] > 1
+    return rows[several], group[several]
+
+
 def repeated_strings(texts: list[bytes], firsts: np.ndarray, size: int) -> list[np.ndarray]:
     """For each text, which of its strings of ``size`` bytes occur in another.
 
@@ -83,19 +97,23 @@ def repeated_strings(texts: list[bytes], firsts: np.ndarray, size: int) -> list[
     lengths = np.array([len(t) for t in texts])
     start = (np.cumsum(lengths) - lengths)[text] + within
     keys = (firsts[text, 1] - within, firsts[text, 0])
-    left = np.arange(len(text))
-    for depth in range(-8, size, 8):
-        if depth >= 0:
-            # The last digit overlaps the one before it if size is no multiple of 8.
-            keys = (digits[start[left] + min(depth, size - 8)].astype(np.uint64), group)
-        order = np.lexsort(keys)
-        new = np.ones(len(left), bool)
-        new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
-        group = np.cumsum(new)
-        several = np.bincount(group)[group] > 1
-        left, group = left[order][several], group[several]
+    left = np.lexsort(keys)
+    left, group = _several(left, _changes(*(k[left] for k in keys)))
+    for depth in range(0, size, 8):
         if not len(left):
             break
+        # The last digit overlaps the one before it if size is no multiple of 8.
+        digit = digits[start[left] + min(depth, size - 8)].astype(np.uint64)
+        # Most groups agree in a digit; only the others are sorted by it.
+        new = _changes(group)
+        heads = np.flatnonzero(new)
+        differ = np.logical_or.reduceat(_changes(digit) & ~new, heads)
+        mixed = np.repeat(differ, np.diff(heads, append=len(left)))
+        if not mixed.any():
+            continue
+        order = np.lexsort((digit[mixed], group[mixed]))
+        left[mixed], digit[mixed] = left[mixed][order], digit[mixed][order]
+        left, group = _several(left, _changes(group, digit))
     again = np.zeros(len(text), bool)
     again[left] = True
     return np.split(again, np.cumsum(counts)[:-1])
