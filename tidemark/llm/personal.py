@@ -56,30 +56,47 @@ def _sizes(items: Column) -> Column:
     return F.transform(items, lambda x: F.char_length(x))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _running(values: Column, fold: Callable[[Column, Column], Column], block: int = 256) -> Column:
     """For every element the fold of all before it, from 0; two-level, so long arrays stay cheap."""
     over = lambda part: F.aggregate(part, F.lit(0), fold)
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda b: over(F.slice(values, b * block + 1, F.lit(block)))
-    )
-    whole = F.transform(blocks, lambda _, b: over(F.slice(blocks, F.lit(1), b)))
-    return F.transform(
-        values,
-        lambda _, i: fold(F.get(whole, F.floor(i / block).cast("int")), over(F.slice(values, F.floor(i / block).cast("int") * block + 1, i % block))),
-    )
-
-
-def _found(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
-    """Add ``out``: start, stop and text of every match, leftmost first, none overlapping."""
-    df = df.withColumn("_hits", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    df = df.withColumn("_gaps", F.when(F.size("_hits") > 0, _sizes(F.slice(F.split(text, pattern, -1), F.lit(1), F.size("_hits")))))
-    df = df.withColumn("_steps", F.zip_with("_gaps", _sizes(F.col("_hits")), lambda a, b: a + b))
-    df = df.withColumn("_before", F.when(F.size("_hits") > 0, _running(F.col("_steps"), lambda a, b: a + b)))
-    place = lambda hit, i: F.struct(
-        (F.get("_before", i) + F.get("_gaps", i)).alias("start"), (F.get("_before", i) + F.get("_steps", i)).alias("stop"), hit.alias("hit")
-    )
-    none = F.array().cast("array<struct<start:int,stop:int,hit:string>>")
-    return df.withColumn(out, F.when(F.size("_hits") > 0, F.transform("_hits", place)).otherwise(none)).drop("_hits", "_gaps", "_steps", "_before")
+    number = lambda i: F.floor(i / block).cast("int")
+
+    def folded(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), number(F.size(values) - 1)), lambda b: over(F.slice(values, b * block + 1, F.lit(block))))
+        before = lambda blocks: F.transform(blocks, lambda _, b: over(F.slice(blocks, F.lit(1), b)))
+        within = lambda i: over(F.slice(values, number(i) * block + 1, i % block))
+        return _once(_once(blocks, before), lambda whole: F.transform(values, lambda _, i: fold(F.get(whole, number(i)), within(i))))
+
+    return _once(values, folded)
+
+
+def _found(text: str, pattern: str) -> Column:
+    """Every match, leftmost first, none overlapping: start, stop, text and the words before it."""
+
+    def places(hits: Column, gaps: Column, steps: Column, done: Column) -> Column:
+        # Cut from the gaps, as a search through the whole text for each match would be slow.
+        before = lambda i: F.right(F.concat_ws("", F.get(gaps, i - 1), F.get(hits, i - 1), F.get(gaps, i)), F.lit(CONTEXT))
+        return F.transform(
+            hits,
+            lambda hit, i: F.struct(
+                (F.get(done, i) + F.char_length(F.get(gaps, i))).alias("start"), (F.get(done, i) + F.get(steps, i)).alias("stop"),
+                hit.alias("hit"), before(i).alias("before"),
+            ),
+        )
+
+    def located(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        steps = lambda gaps: F.zip_with(gaps, hits, lambda a, b: F.char_length(a) + F.char_length(b))
+        done = lambda steps: _running(steps, lambda a, b: a + b)
+        found = _once(gaps, lambda g: _once(steps(g), lambda s: _once(done(s), lambda d: places(hits, g, s, d))))
+        return F.when(F.size(hits) > 0, found).otherwise(F.array().cast("array<struct<start:int,stop:int,hit:string,before:string>>"))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), located)
 
 
 def _digits(hit: Column) -> Column:
@@ -164,23 +181,23 @@ def with_spans(docs: DataFrame, text: str = "text", out: str = "personal") -> Da
     names = [f"_{k}" for k in KINDS]
     df = docs.withColumn("_text", F.coalesce(text, F.lit("")))
     for kind, name in zip(KINDS, names):
-        df = _found(df, "_text", PATTERNS[kind], name)
-    df = _found(_found(df, "_text", LOOSE["email"], "_loose_email"), "_text", LOOSE["number"], "_loose_number")
+        df = df.withColumn(name, _found("_text", PATTERNS[kind]))
 
     span = lambda x, kind, strict: F.struct(x["start"].alias("start"), kind.cast("int").alias("kind"), x["stop"].alias("stop"), F.lit(strict).alias("strict"))
     checked = lambda i, kind: F.transform(F.filter(names[i], lambda x: CHECKS[kind](x["hit"])), lambda x: span(x, F.lit(i), True))
     strict = [checked(i, kind) for i, kind in enumerate(KINDS)]
-    before = lambda x: F.substring(F.col("_text"), F.greatest(x["start"] - CONTEXT, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT)))
     cutoff = lambda kind: F.get(F.array(*[F.lit(c) for c in cutoffs]), kind)
-    sized = lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), _kind(x["hit"]).alias("kind"), _card(x["hit"]).alias("card"), _features(x["hit"], before(x)).alias("features"))
+    sized = lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), _kind(x["hit"]).alias("kind"), _card(x["hit"]).alias("card"), _features(x["hit"], x["before"]).alias("features"))
     chosen = lambda x: (_score(model, x["features"]) >= cutoff(x["kind"])) & ((x["kind"] != 2) | x["card"])
-    loose = F.transform(F.filter(F.transform(F.concat("_loose_email", "_loose_number"), sized), chosen), lambda x: span(x, x["kind"], False))
-    df = df.withColumn("_spans", F.array_sort(F.concat(*strict, loose)))
-    # A loose span beside a strict one that it overlaps adds nothing.
-    around = lambda i: F.slice(F.col("_spans"), F.greatest(i - 2, F.lit(1)), F.lit(7))
-    beaten = lambda x, i: F.exists(around(i), lambda y: y["strict"] & (y["start"] < x["stop"]) & (y["stop"] > x["start"]))
-    kept = F.when(F.forall("_spans", lambda x: x["strict"]), F.col("_spans")).otherwise(F.filter("_spans", lambda x, i: x["strict"] | ~beaten(x, i)))
-    return df.withColumn(out, kept).drop("_text", "_spans", "_loose_email", "_loose_number", *names)
+    loose = F.transform(F.filter(F.transform(F.concat(*[_found("_text", pattern) for pattern in LOOSE.values()]), sized), chosen), lambda x: span(x, x["kind"], False))
+
+    def kept(spans: Column) -> Column:
+        # A loose span beside a strict one that it overlaps adds nothing.
+        around = lambda i: F.slice(spans, F.greatest(i - 2, F.lit(1)), F.lit(7))
+        beaten = lambda x, i: F.exists(around(i), lambda y: y["strict"] & (y["start"] < x["stop"]) & (y["stop"] > x["start"]))
+        return F.filter(spans, lambda x, i: x["strict"] | ~beaten(x, i))
+
+    return df.withColumn(out, _once(F.array_sort(F.concat(*strict, loose)), kept)).drop("_text", *names)
 
 
 def listed(spans: Column) -> Column:
@@ -192,10 +209,14 @@ def listed(spans: Column) -> Column:
 def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span of ``text`` replaced by its kind, as in ``[email]``."""
     df = with_spans(docs, text, "_personal")
-    df = df.withColumn("_done", F.when(F.size("_personal") > 0, _running(F.transform("_personal", lambda x: x["stop"]), lambda a, b: F.greatest(a, b))))
     name = lambda x: F.concat(F.lit("["), F.get(F.array(*[F.lit(k) for k in KINDS]), x["kind"]), F.lit("]"))
-    gap = lambda x, i: F.substring(F.col(text), F.get("_done", i) + 1, F.greatest(x["start"] - F.get("_done", i), F.lit(0)))
-    parts = F.transform("_personal", lambda x, i: F.concat(gap(x, i), F.when(x["stop"] > F.get("_done", i), name(x)).otherwise("")))
-    last = F.array_max(F.transform("_personal", lambda x: x["stop"]))
-    rest = F.substring(F.col(text), last + 1, F.char_length(text))
-    return df.withColumn(text, F.when(F.size("_personal") > 0, F.concat(F.array_join(parts, ""), rest)).otherwise(F.col(text))).drop("_personal", "_done")
+
+    def replaced(spans: Column, done: Column) -> Column:
+        gap = lambda x, i: F.substring(F.col(text), F.get(done, i) + 1, F.greatest(x["start"] - F.get(done, i), F.lit(0)))
+        parts = F.transform(spans, lambda x, i: F.concat(gap(x, i), F.when(x["stop"] > F.get(done, i), name(x)).otherwise("")))
+        last = F.array_max(F.transform(spans, lambda x: x["stop"]))
+        return F.concat(F.array_join(parts, ""), F.substring(F.col(text), last + 1, F.char_length(text)))
+
+    done = lambda spans: _running(F.transform(spans, lambda x: x["stop"]), lambda a, b: F.greatest(a, b))
+    new = _once(F.col("_personal"), lambda spans: _once(done(spans), lambda d: replaced(spans, d)))
+    return df.withColumn(text, F.when(F.size("_personal") > 0, new).otherwise(F.col(text))).drop("_personal")
