@@ -293,6 +293,15 @@ def test_personal_data(docs, spark):
     assert clean[2] == "é😀 call [phone] or [email] now" and clean[6] is None and clean[5] == texts[5]
 
 
+def test_secrets_and_texts_full_of_numbers(spark):
+    # Both values are made up for the test.
+    digest, key = "04dbebab91ab85687d33eeaaf9ac699e1188f962", "Xy7kkQ92mmLp0a9Zr1"
+    numbers = " and ".join(str(5550000000 + i) for i in range(20000))
+    texts = [f'token = "{digest}" x', f"commit {digest}", f"my password is {key}.", numbers]
+    clean = {r["id"]: r["text"] for r in personal.redacted(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()}
+    assert clean == {0: 'token = "[secret]" x', 1: texts[1], 2: "my password is [secret].", 3: numbers}
+
+
 def test_archived_pages_keep_large_ids(spark, tmp_path):
     ids = [2**60 + 1, 2**60 + 3, 2**60 + 2, -5]
     pages = spark.createDataFrame([(i, "u", "same" if i > 0 else "other") for i in ids], "page_id long, url string, html string")

@@ -93,7 +93,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = docs.withColumn("strict", F.filter("personal", lambda x: x["strict"]))
     of = lambda kind: F.size(F.filter("strict", lambda x: x["kind"] == personal.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
     return docs.select(
-        "doc_id", *[of(kind) for kind in personal.KINDS],
+        "doc_id", *[of(kind) for kind in personal.PATTERNS],
         F.sha2(personal.listed(F.col("strict")), 256).alias("base_sha256"), personal.listed(F.col("personal")).alias("spans"),
     )
 

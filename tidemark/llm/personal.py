@@ -3,7 +3,7 @@
 Strict patterns with checks (digit counts, ranges, checksums) find well-formed
 addresses and numbers; those always count.  Looser patterns then propose what
 people write instead, such as ``name (at) host (dot) org`` or a number without
-a country code, and with it much that is harmless.  Gradient-boosted trees
+a country code, and long words that may be passwords or keys, and with them much that is harmless.  Gradient-boosted trees
 score these candidates by their format and the words before them, and each
 kind has a threshold calibrated on examples held out from training.
 
@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
 #: Repeats are possessive where nothing after them could need a shorter one,
 #: so that long runs of digits or letters cost linear time and no stack.
 PATTERNS = {
@@ -34,12 +34,17 @@ PATTERNS = {
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[{] ?at ?[)\]}] ?[A-Za-z0-9-]{1,64}+(?: ?(?:[(\[{] ?dot ?[)\]}]|\.) ?[A-Za-z0-9-]{2,64}+){1,4}",
     "number": r"(?<![0-9A-Za-z.+/-])\(?[0-9][0-9() ./-]{5,30}[0-9](?![0-9A-Za-z])",
+    # Long words of both letters and digits.
+    "secret": r"(?<![0-9A-Za-z_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[0-9A-Za-z_/+-]{16,}+(?![@.][0-9A-Za-z])",
 }
 CONTACT = r"(?i)\b(?:call|phone|tel|mobile|cell|fax|dial|ring|text|contact|reach|mail|e-mail|write|card|visa|charge|pay)\b"
 REFERENCE = r"(?i)\b(?:version|release|build|order|invoice|ticket|isbn|issn|id|no|number|page|section|date|on|since|until|total|sum|token|hash|part|serial)\b"
+CREDENTIAL = r"(?i)(?:token|secret|password|passwd|pwd|key|credentials?|bearer|auth)[^0-9A-Za-z]{0,6}(?:is|was)?[^0-9A-Za-z]{0,3}$"
 CONTEXT = 30
 
-#: Examples by rule, ``#`` being any digit: label, words before, candidate.
+#: What stands for any digit, hexadecimal digit, and letter or digit in the examples.
+ANY = {"#": "0123456789", "~": "0123456789abcdef", "^": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+#: Examples by rule, all made up: label, words before, candidate.
 EXAMPLES = [
     (1, "please call me at ", "(###) ###-####"), (1, "my phone is ", "###-###-####"), (1, "tel. ", "### ### ####"),
     (1, "mobile ", "0### ######"), (1, "fax: ", "###.###.####"), (1, "you can reach us: ", "(0##) #### ####"),
@@ -49,6 +54,10 @@ EXAMPLES = [
     (0, "isbn ", "978-#-##-######-#"), (0, "a total of ", "### ### ###"), (0, "invoice ", "####-#####"), (0, "it grew to ", "## ### ###"),
     (0, "section ", "##.##.##.##.#"), (0, "and then the ", "########"), (0, "see page ", "###-### ###"), (0, "serial number ", "####.####.####.####"),
     (0, "the build ", "############"), (0, "part ", "###/###/###"), (0, "between them ", "#### - ####"), (0, "we meet ", "there (at) noon. then"),
+    (1, 'token = "', "~" * 40), (1, "TOKEN: ", "~" * 32), (1, "api_key=", "^" * 32), (1, "the secret is ", "^" * 40), (1, "password: ", "^" * 16),
+    (1, "Authorization: Bearer ", "^" * 36), (1, "access key ", "KEY#" + "^" * 16), (0, "commit ", "~" * 40), (0, "sha1 ", "~" * 40), (0, "md5 checksum ", "~" * 32),
+    (0, "the file ", "img_20######_######"), (0, "request id ", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"), (0, "digest: ", "~" * 64), (0, "see ", "part-##-of-the-report"),
+    (0, "the model ", "^^^^-####-^^^^-####"), (0, "revision ", "~" * 40),
 ]
 
 
@@ -130,21 +139,23 @@ def _features(hit: Column, before: Column) -> Column:
         F.char_length(_digits(hit)), F.size(groups), F.coalesce(F.array_max(_sizes(groups)), F.lit(0)), F.char_length(F.coalesce(F.get(groups, F.lit(0)), F.lit(""))),
         count("("), count("."), count("/"), count("-"), count(" "), hit.rlike(r"[(\[{] ?at"), hit.rlike(r"[(\[{] ?dot|\w\.\w"),
         before.rlike(CONTACT), before.rlike(REFERENCE), hit.rlike(r"^(?:19|20)[0-9]{2}\b"),
+        before.rlike(CREDENTIAL), F.char_length(hit), count("_"),
     ]
     return F.array(*[v.cast("double") for v in values])
 
 
 def _kind(hit: Column) -> Column:
     """Position in KINDS of what a candidate would be."""
-    return F.when(hit.rlike(r"[(\[{] ?at"), 0).when(F.char_length(_digits(hit)) >= 14, 2).otherwise(3)
+    return F.when(hit.rlike(r"[(\[{] ?at"), 0).when(hit.rlike("[A-Za-z]"), 4).when(F.char_length(_digits(hit)) >= 14, 2).otherwise(3)
 
 
 def fitted_trees(spark: SparkSession, examples: int = 4000, precision: float = 0.98) -> tuple[GBTClassificationModel, list[float]]:
     """The model and, per kind, the lowest score with that precision on held-out examples."""
     rules = F.array(*[F.struct(F.lit(float(y)).alias("label"), F.lit(b).alias("before"), F.lit(c).alias("form")) for y, b, c in EXAMPLES])
     rows = spark.range(0, examples, 1, 1).select("id", F.get(rules, (F.col("id") % len(EXAMPLES)).cast("int")).alias("rule")).select("id", "rule.*")
-    digit = lambda c, i: F.when(c == "#", F.pmod(F.xxhash64("id", i), F.lit(10)).cast("string")).otherwise(c)
-    rows = rows.withColumn("hit", F.array_join(F.transform(F.split("form", ""), digit), ""))
+    one_of = lambda chars, i: F.substr(F.lit(chars), (F.pmod(F.xxhash64("id", i), F.lit(len(chars))) + 1).cast("int"), F.lit(1))
+    filled = lambda c, i: F.coalesce(*[F.when(c == sign, one_of(chars, i)) for sign, chars in ANY.items()], c)
+    rows = rows.withColumn("hit", F.array_join(F.transform(F.split("form", ""), filled), ""))
     plain = F.pmod(F.xxhash64("id"), F.lit(4)) == 0  # some without telling words before them
     rows = rows.withColumn("before", F.when(plain & (F.col("label") == 0), "and the ").otherwise(F.col("before")))
     rows = rows.select("label", _kind(F.col("hit")).alias("kind"), array_to_vector(_features(F.col("hit"), F.col("before"))).alias("features"), (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0).alias("held"))
@@ -178,14 +189,14 @@ def with_spans(docs: DataFrame, text: str = "text", out: str = "personal") -> Da
     what the trees chose.  A null text counts as empty and has no spans.
     """
     model, cutoffs = fitted_trees(docs.sparkSession)
-    names = [f"_{k}" for k in KINDS]
+    names = [f"_{k}" for k in PATTERNS]
     df = docs.withColumn("_text", F.coalesce(text, F.lit("")))
-    for kind, name in zip(KINDS, names):
+    for kind, name in zip(PATTERNS, names):
         df = df.withColumn(name, _found("_text", PATTERNS[kind]))
 
     span = lambda x, kind, strict: F.struct(x["start"].alias("start"), kind.cast("int").alias("kind"), x["stop"].alias("stop"), F.lit(strict).alias("strict"))
     checked = lambda i, kind: F.transform(F.filter(names[i], lambda x: CHECKS[kind](x["hit"])), lambda x: span(x, F.lit(i), True))
-    strict = [checked(i, kind) for i, kind in enumerate(KINDS)]
+    strict = [checked(i, kind) for i, kind in enumerate(PATTERNS)]
     cutoff = lambda kind: F.get(F.array(*[F.lit(c) for c in cutoffs]), kind)
     sized = lambda x: F.struct(x["start"].alias("start"), x["stop"].alias("stop"), _kind(x["hit"]).alias("kind"), _card(x["hit"]).alias("card"), _features(x["hit"], x["before"]).alias("features"))
     chosen = lambda x: (_score(model, x["features"]) >= cutoff(x["kind"])) & ((x["kind"] != 2) | x["card"])
