@@ -319,3 +319,21 @@ def test_order_events_that_come_too_late_are_used_or_reported(spark, run_dir):
     sinks.run_to_end(sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt"))
     got = sorted((r.order_id, r.create_seq, r.route) for r in spark.read.parquet(f"{run_dir}/out").where("order_id != 'zz'").collect())
     assert got == [("a", 1, "timeout"), ("a", 4, "late"), ("b", 5, "matched")]
+
+
+def test_many_keys_share_the_calls_of_a_state_machine(spark, run_dir):
+    orders = 3 * stateful.GROUPS
+    ids = spark.range(orders).select(F.format_string("order-%d", "id").alias("order_id"), "id")
+    at = lambda kind, ms, seq: ids.select(
+        "order_id", F.lit(kind).alias("order_type"), F.timestamp_millis(F.lit(BASE_MS + ms)).alias("ts"),
+        F.timestamp_millis(F.lit(BASE_MS + ms)).alias("arrival_ts"), seq.alias("seq"),
+    )
+    events = at("create", 0, F.col("id")).unionByName(at("pay", 1_000, F.col("id") + orders).where(F.col("id") % 2 == 0))
+    events.coalesce(1).write.parquet(f"{run_dir}/in")
+    _write_batches(spark, [[("zz", "pay", _ts(FAR_MS), _ts(FAR_MS), 3 * orders)]], SCHEMAS["order_events"], f"{run_dir}/in")
+    out = stateful.pay_timeout(jobs.replay_source(spark, f"{run_dir}/in", SCHEMAS["order_events"]))
+    query = sinks.start_append(out, f"{run_dir}/out", f"{run_dir}/ckpt")
+    sinks.run_to_end(query)
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= stateful.GROUPS
+    got = spark.read.parquet(f"{run_dir}/out").groupBy("route").count().collect()
+    assert {r["route"]: r["count"] for r in got} == {"matched": orders // 2, "timeout": orders // 2}

@@ -1,23 +1,27 @@
 """Stream forms of the keyed state machines (``applyInPandasWithState``).
 
-Spark groups each micro-batch by key and calls a Python function with the
-key's new rows and its state; timers are event-time timeouts on the
-stream's watermark.  Every function sorts a key's rows by ``seq`` (order
-within a micro-batch is arbitrary), skips replays of the last minute, and
-keeps state small: a few scalars per key, or the rows still waiting for the
-watermark.
+A call of a Python function costs Spark some milliseconds, whatever it does, so
+keys don't get calls of their own: :func:`_run_keys` hands a function all new
+rows of one of ``GROUPS`` groups of keys and runs the state machine of each key
+over them.  Timers go by the stream's watermark.  Every machine sees a key's
+rows by ``seq`` (order within a micro-batch is arbitrary) without replays of
+the last minute, and keeps a few scalars per key, or the rows still waiting for
+the watermark.
 
 Spark drops rows behind the watermark before a function with event-time
-timeouts sees them.  Jobs that must account for every row therefore run on a
+timeouts sees them.  These jobs must account for every row, so they run on a
 clock that no row can fall behind (:func:`_on_open_clock`) and tell late rows
 themselves.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from itertools import islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,29 +37,29 @@ def _rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
 
 
-def _exact(rows: list[tuple], columns: list[str], optional: list[str]) -> pd.DataFrame:
+def _exact(rows: list[tuple], columns: list[str], optional: Sequence[str]) -> pd.DataFrame:
     """Rows whose ``optional`` integer columns hold nulls; pandas would round
     them by way of floats."""
     return pd.DataFrame(rows, columns=columns, dtype=object).astype(dict.fromkeys(optional, "Int64"))
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
 #: Offset of the open clock: 2017-07-14, before any event time that moves it.
 OPEN_MS = 1_500_000_000_000
 REPLAY_MS = 60_000
+#: Groups that share out the keys of a stream; a checkpoint is bound to their number.
+GROUPS = 1024
+#: Rows that are turned into Python objects, or results into a table, at a time.
+SLICE = 10_000
 
 
-def _on_open_clock(rows: DataFrame, time: str) -> DataFrame:
-    """Watermark ``rows`` on ``time`` so that Spark drops none of them.
+def _on_open_clock(rows: DataFrame, ms: str) -> DataFrame:
+    """Watermark ``rows`` on the epoch milliseconds ``ms`` so that Spark drops none of them.
 
     The delay is as long as ``OPEN_MS``, and earlier times (reset clocks)
     count as ``OPEN_MS``, so the watermark stays behind every row until 2065.
-    The largest ``time`` so far is the watermark plus ``OPEN_MS``.
+    The largest time so far is the watermark plus ``OPEN_MS``.
     """
-    clock = F.greatest(F.col(time), F.timestamp_millis(F.lit(OPEN_MS)))
+    clock = F.timestamp_millis(F.greatest(F.col(ms), F.lit(OPEN_MS)))
     return rows.withColumn("_clock", clock).withWatermark("_clock", f"{OPEN_MS} milliseconds")
 
 
@@ -65,24 +69,96 @@ def _latest_ms(state: GroupState) -> int | None:
     return wm + OPEN_MS if wm > 0 else None
 
 
-def _wake_at(state: GroupState, ms: int) -> None:
-    """Call the key again once the largest time on the open clock exceeds ``ms``."""
-    state.setTimeoutTimestamp(max(ms - OPEN_MS, state.getCurrentWatermarkMs() + 1))
-
-
-def _new_rows(pdfs: Iterator[pd.DataFrame], seen: str | None, latest: int | None) -> tuple[pd.DataFrame, str]:
-    """A key's rows by ``seq`` without replays, and the memory of recent ones.
+def _without_replays(rows: pd.DataFrame, seen: np.ndarray, ms: str, latest: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The rows that are new, and the memory of recent ones: sender, ``seq`` and time.
 
     A row is a replay if its ``seq`` was seen while time moved on by at most
     ``REPLAY_MS``; one that comes after a higher ``seq`` still counts.
     """
-    known = json.loads(seen) if seen else {}
-    rows, now = _rows(pdfs), latest or 0
     if len(rows):
-        rows = rows.drop_duplicates("seq").sort_values("seq")
-        rows = rows[~rows["seq"].astype(str).isin(list(known))]
-        known |= dict.fromkeys(rows["seq"].astype(str), now)
-    return rows, json.dumps({k: t for k, t in known.items() if now - t <= REPLAY_MS})
+        ids = rows[["_sender", "seq"]].to_numpy()
+        new = ~pd.DataFrame(np.vstack([seen[:, :2], ids])).duplicated().to_numpy()[len(seen) :]
+        now = np.full((new.sum(), 1), max(latest, rows[ms].max()))
+        rows, seen = rows[new], np.vstack([seen, np.hstack([ids[new], now])])
+    return rows, seen[seen[:, 2] >= latest - REPLAY_MS]
+
+
+def _by_key(rows: pd.DataFrame, keys: list[str], order: Sequence[str], fields: list[str]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    """Each key with its rows in ``order``, as tuples of ``fields``."""
+    if not len(rows):
+        return
+    number = rows.groupby(keys, sort=False).ngroup().to_numpy()
+    places = np.lexsort([*(rows[c].to_numpy() for c in reversed(order)), number])
+    starts = np.flatnonzero(np.diff(number[places], prepend=-1))
+    columns = [rows[c].to_numpy()[places] for c in fields]
+
+    def between(start: int, end: int) -> Iterator[tuple]:
+        for i in range(start, end, SLICE):
+            yield from zip(*[c[i : min(i + SLICE, end)].tolist() for c in columns])
+
+    names = zip(*[rows[c].to_numpy()[places[starts]].tolist() for c in keys])
+    for key, start, end in zip(names, starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+        yield key, between(start, end)
+
+
+#: Gets a key, its new rows (None if its time has come), its state (None at
+#: first) and the largest time of earlier micro-batches.  Yields results and
+#: returns the new state (None to forget the key) and the time after which to
+#: wake it, if any.  States are stored as JSON.
+Step = Callable[[tuple, Iterable[tuple] | None, object, int | None], Generator[tuple, None, tuple[object, int | None]]]
+
+
+def _run_keys(
+    rows: DataFrame, keys: list[str], ms: str, fields: list[str], step: Step, output: str,
+    optional: Sequence[str] = (), order: Sequence[str] = ("seq",), feed: Sequence[str] = (),
+) -> DataFrame:
+    """Run the state machine ``step`` of every key over its new ``fields``.
+
+    ``ms`` moves the clock on.  ``seq`` tells replays among the rows of a key,
+    and of a ``feed`` if several are merged.  ``optional`` names the integer
+    columns of ``output`` that may be null.
+    """
+    columns = [column.split()[0] for column in output.split(", ")]
+
+    def run(_, pdfs, state: GroupState):
+        latest = _latest_ms(state)
+        stored, seen = state.get if state.exists else ("[]", b"")
+        kept = {tuple(key): (value, wake) for key, value, wake in json.loads(stored)}
+        new = pd.DataFrame() if state.hasTimedOut else _rows(pdfs)
+        new, seen = _without_replays(new, np.frombuffer(bytes(seen), np.int64).reshape(-1, 3), ms, latest or 0)
+
+        def results() -> Iterator[tuple]:
+            due = {key for key, (_, wake) in kept.items() if latest and wake is not None and wake < latest}
+            for key, found in _by_key(new, keys, order, fields):
+                due.discard(key)
+                yield from advance(key, found)
+            for key in sorted(due):
+                yield from advance(key, None)
+
+        def advance(key: tuple, found: Iterator[tuple] | None) -> Iterator[tuple]:
+            value, wake = yield from step(key, found, kept.pop(key, (None, None))[0], latest)
+            if value is not None:
+                # Woken by a later micro-batch, never by this one again.
+                kept[key] = value, None if wake is None else max(wake, (latest or 0) + 1)
+
+        found = results()
+        while part := list(islice(found, SLICE)):
+            yield _exact(part, columns, optional)
+        if not kept and not len(seen):
+            state.remove()
+            return
+        state.update((json.dumps([(key, *value) for key, value in kept.items()]), seen.tobytes()))
+        wake = min((wake for _, wake in kept.values() if wake is not None), default=None)
+        if wake is not None:
+            state.setTimeoutTimestamp(max(wake - OPEN_MS, state.getCurrentWatermarkMs() + 1))
+
+    needed = dict.fromkeys([*keys, ms, "seq", *fields, *order])
+    rows = rows.select(*needed, F.xxhash64(*keys, *feed).alias("_sender"), F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).alias("_group"))
+    return (
+        _on_open_clock(rows, ms)
+        .groupBy("_group")
+        .applyInPandasWithState(run, output, "stored string, seen binary", "append", GroupStateTimeout.EventTimeTimeout)
+    )
 
 
 # --- rising alerts -------------------------------------------------------------------------
@@ -91,104 +167,62 @@ def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool
     """Per sensor: arm a timer on a rise, cancel it on a non-rise, alert when
     it is still armed ``hold_ms`` of arrival time later.  The timer is an
     event-time timeout on the arrival-time watermark."""
-    rows = readings.where(valid_reading()).select(
-        "seq", "sensor_id", "temperature", "arrival_ts", epoch_ms("arrival_ts").alias("t")
-    )
+    rows = readings.where(valid_reading()).select("seq", "sensor_id", "temperature", epoch_ms("arrival_ts").alias("t"))
 
-    def step(key, pdfs, state: GroupState):
-        prev, armed_seq, armed_t, seen = state.get if state.exists else (None, None, None, None)
-        out = []
-        if state.hasTimedOut:
+    def step(key, found, state, latest):
+        prev, armed_seq, armed_t = state or (None, None, None)
+        if found is None:
             if armed_t is not None:
-                out.append((key[0], armed_seq, armed_t, armed_t + hold_ms))
+                yield key[0], armed_seq, armed_t, armed_t + hold_ms
             armed_seq = armed_t = None
-        else:
-            pdf, seen = _new_rows(pdfs, seen, _latest_ms(state))
-            if len(pdf):
-                for seq, temp, t in zip(pdf["seq"], pdf["temperature"], pdf["t"]):
-                    seq, t, temp = int(seq), int(t), float(temp)
-                    if armed_t is not None and armed_t + hold_ms <= t:
-                        out.append((key[0], armed_seq, armed_t, armed_t + hold_ms))
-                        armed_seq = armed_t = None
-                    absent = prev is None or (zero_is_unset and prev == 0.0)
-                    if absent or prev >= temp:
-                        armed_seq = armed_t = None
-                    elif armed_t is None:
-                        armed_seq, armed_t = seq, t
-                    prev = temp
-        state.update((prev, armed_seq, armed_t, seen))
-        if armed_t is not None:
-            _wake_at(state, armed_t + hold_ms - 1)
-        yield pd.DataFrame(out, columns=["sensor_id", "armed_seq", "armed_ms", "alert_ms"])
-
-    return (
-        _on_open_clock(rows, "arrival_ts")
-        .groupBy("sensor_id")
-        .applyInPandasWithState(
-            step,
-            "sensor_id string, armed_seq long, armed_ms long, alert_ms long",
-            "prev double, armed_seq long, armed_t long, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        for seq, temp, t in found or ():
+            if armed_t is not None and armed_t + hold_ms <= t:
+                yield key[0], armed_seq, armed_t, armed_t + hold_ms
+                armed_seq = armed_t = None
+            absent = prev is None or (zero_is_unset and prev == 0.0)
+            if absent or prev >= temp:
+                armed_seq = armed_t = None
+            elif armed_t is None:
+                armed_seq, armed_t = seq, t
+            prev = temp
+        return (prev, armed_seq, armed_t), None if armed_t is None else armed_t + hold_ms - 1
+
+    return _run_keys(
+        rows, ["sensor_id"], "t", ["seq", "temperature", "t"], step, "sensor_id string, armed_seq long, armed_ms long, alert_ms long"
     )
 
 
 # --- control gate ------------------------------------------------------------------------------
 
-def control_gate(readings: DataFrame, commands: DataFrame, replay_ms: int = 60_000) -> DataFrame:
+def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
     """Readings pass while their sensor's gate is open; commands open it and
     schedule a close ``duration_ms`` after their arrival.  Both feeds are one
-    tagged union grouped by sensor; pending closes live in state, and so do the
-    messages of the last ``replay_ms``, to tell replays."""
+    tagged union grouped by sensor; pending closes live in state."""
     r = readings.where(valid_reading()).select(
-        "sensor_id", "seq", "arrival_ts", epoch_ms("arrival_ts").alias("t"), epoch_ms("ts").alias("ts_ms"),
-        "temperature", F.lit(2).alias("kind"), F.lit(None).cast("long").alias("d"),
+        "sensor_id", "seq", epoch_ms("arrival_ts").alias("t"), epoch_ms("ts").alias("ts_ms"),
+        "temperature", F.lit(2).alias("kind"), F.lit(0).cast("long").alias("d"),
     )
     c = commands.where(F.col("duration_ms") > 0).select(
-        "sensor_id", "seq", "arrival_ts", epoch_ms("arrival_ts").alias("t"), F.lit(None).cast("long").alias("ts_ms"),
-        F.lit(None).cast("double").alias("temperature"), F.lit(1).alias("kind"), F.col("duration_ms").alias("d"),
+        "sensor_id", "seq", epoch_ms("arrival_ts").alias("t"), F.lit(0).cast("long").alias("ts_ms"),
+        F.lit(0.0).alias("temperature"), F.lit(1).alias("kind"), F.col("duration_ms").alias("d"),
     )
 
-    def step(key, pdfs, state: GroupState):
-        is_open, closes, seen = state.get if state.exists else (False, "[]", "{}")
-        closes, seen = json.loads(closes), json.loads(seen)
-        pdf = _rows(pdfs)
-        out = []
-        if len(pdf):
-            # A message is a replay only if its own feed and seq were seen;
-            # one that comes after a higher seq still counts.
-            pdf = pdf.drop_duplicates(["kind", "seq"])
-            ids = pdf["kind"].astype(str) + ":" + pdf["seq"].astype(str)
-            pdf, ids = pdf[~ids.isin(seen.keys())], ids[~ids.isin(seen.keys())]
-            seen |= dict(zip(ids, (int(t) for t in pdf["t"])))
-            for row in pdf.sort_values(["t", "kind", "seq"]).itertuples(index=False):
-                t = int(row.t)
-                due = [x for x in closes if x <= t]
-                if due:
-                    is_open = False
-                    closes = [x for x in closes if x > t]
-                if row.kind == 1:
-                    is_open = True
-                    closes.append(t + int(row.d))
-                elif is_open:
-                    out.append((int(row.seq), key[0], int(row.ts_ms), float(row.temperature), t))
-        horizon = state.getCurrentWatermarkMs() - replay_ms
-        seen = {k: t for k, t in seen.items() if t >= horizon}
-        state.update((bool(is_open), json.dumps(sorted(closes)), json.dumps(seen)))
-        yield pd.DataFrame(out, columns=["seq", "sensor_id", "ts_ms", "temperature", "arrival_ms"])
-
-    union = r.unionByName(c)
-    return (
-        union.withWatermark("arrival_ts", "1 minute")
-        .groupBy("sensor_id")
-        .applyInPandasWithState(
-            step,
-            "seq long, sensor_id string, ts_ms long, temperature double, arrival_ms long",
-            "is_open boolean, closes string, seen string",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    def step(key, found, state, latest):
+        is_open, closes = state or (False, [])
+        for seq, t, ts_ms, temperature, kind, d in found or ():
+            while closes and closes[0] <= t:
+                heapq.heappop(closes)
+                is_open = False
+            if kind == 1:
+                is_open = True
+                heapq.heappush(closes, t + d)
+            elif is_open:
+                yield seq, key[0], ts_ms, temperature, t
+        return (is_open, closes) if is_open or closes else None, None
+
+    return _run_keys(
+        r.unionByName(c), ["sensor_id"], "t", ["seq", "t", "ts_ms", "temperature", "kind", "d"], step,
+        "seq long, sensor_id string, ts_ms long, temperature double, arrival_ms long", order=("t", "kind", "seq"), feed=("kind",),
     )
 
 
@@ -205,46 +239,30 @@ def deadline_monitor(orders: DataFrame, timeout_ms: int = 5_000) -> DataFrame:
     """
     rows = orders.where(
         F.col("order_id").isNotNull() & F.col("order_type").isNotNull() & F.col("ts").isNotNull()
-    ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq", F.coalesce("watermark_ms", F.lit(0)).alias("w"))
+    ).select("order_id", F.lower("order_type").alias("type"), epoch_ms("ts").alias("ts_ms"), "seq", F.coalesce("watermark_ms", F.lit(0)).alias("w"))
 
-    def step(key, pdfs, state: GroupState):
-        kind, cseq, due, seen = state.get if state.exists else (None, None, None, None)
-        out = []
-        if state.hasTimedOut:
+    def step(key, found, state, latest):
+        kind, cseq, due = state or (None, None, None)
+        if found is None:
             if kind == "create":
-                out.append((key[0], "overdue", due, cseq))
-            kind = cseq = due = None
-        else:
-            pdf, seen = _new_rows(pdfs, seen, _latest_ms(state))
-            if len(pdf):
-                for typ, ts_ms, seq, w in zip(pdf["type"], pdf["ts_ms"], pdf["seq"], pdf["w"]):
-                    seq, ts_ms = int(seq), int(ts_ms)
-                    if kind is not None and w >= due:
-                        if kind == "create":
-                            out.append((key[0], "overdue", due, cseq))
-                        kind = cseq = due = None
-                    if typ == "create":
-                        if kind is None:
-                            kind, cseq, due = "create", seq, ts_ms + timeout_ms
-                    else:
-                        out.append((key[0], "paid", ts_ms, seq))
-                        if kind == "create":
-                            kind = "paid"
-        state.update((kind, cseq, due, seen))
-        if kind is not None:
-            _wake_at(state, due)
-        yield pd.DataFrame(out, columns=["order_id", "status", "at_ms", "seq"])
+                yield key[0], "overdue", due, cseq
+            kind = None
+        for typ, ts_ms, seq, w in found or ():
+            if kind is not None and w >= due:
+                if kind == "create":
+                    yield key[0], "overdue", due, cseq
+                kind = None
+            if typ == "create":
+                if kind is None:
+                    kind, cseq, due = "create", seq, ts_ms + timeout_ms
+            else:
+                yield key[0], "paid", ts_ms, seq
+                if kind == "create":
+                    kind = "paid"
+        return (None, None) if kind is None else ((kind, cseq, due), due)
 
-    return (
-        _on_open_clock(rows, "ts")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            step,
-            "order_id string, status string, at_ms long, seq long",
-            "kind string, cseq long, due long, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    return _run_keys(
+        rows, ["order_id"], "ts_ms", ["type", "ts_ms", "seq", "w"], step, "order_id string, status string, at_ms long, seq long"
     )
 
 
@@ -254,63 +272,47 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
     """A first count when a window closes, then a corrected count for each
     late reading within the allowed lateness; windows are purged afterwards.
 
-    State is one entry per sensor holding its open windows (one call per
-    sensor and micro-batch, one timer at the earliest window deadline).
+    A sensor keeps its open windows and one timer at the earliest deadline.
     """
-    rows = readings.where(valid_reading()).select("sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms"))
-    cols = ["sensor_id", "window_start_ms", "window_end_ms", "n", "kind", "trigger_seq"]
+    rows = readings.where(valid_reading()).select("sensor_id", "seq", epoch_ms("ts").alias("ts_ms"))
 
-    def step(key, pdfs, state: GroupState):
+    def step(key, found, state, latest):
         # windows: {start: [on_time, late, fired]}
-        windows, seen = (json.loads(state.get[0]), state.get[1]) if state.exists else ({}, None)
-        sid = key[0]
-        latest = _latest_ms(state)
+        windows = {start: counts for start, *counts in state or ()}
         w = latest - delay_ms - 1 if latest else None
-        out = []
 
         def fire(start, st):
             if not st[2]:
                 if st[0] > 0:
-                    out.append((sid, int(start), int(start) + size_ms, st[0], "first", None))
+                    yield key[0], start, start + size_ms, st[0], "first", None
                 st[2] = True
 
         for start, st in windows.items():
-            if w is not None and w >= int(start) + size_ms - 1:
-                fire(start, st)
-        if not state.hasTimedOut:
-            pdf, seen = _new_rows(pdfs, seen, latest)
-            if len(pdf):
-                for seq, ts_ms in zip(pdf["seq"], pdf["ts_ms"]):
-                    seq = int(seq)
-                    start = str(int(ts_ms) // size_ms * size_ms)
-                    end = int(start) + size_ms
-                    st = windows.setdefault(start, [0, 0, False])
-                    if not st[2] and (w is None or w < end - 1):
-                        st[0] += 1
-                    elif w is not None and w >= end - 1 + lateness_ms:
-                        continue
-                    else:
-                        fire(start, st)
-                        st[1] += 1
-                        kind = "first" if st[0] == 0 and st[1] == 1 else "update"
-                        out.append((sid, int(start), end, st[0] + st[1], kind, seq))
+            if w is not None and w >= start + size_ms - 1:
+                yield from fire(start, st)
+        for seq, ts_ms in found or ():
+            start = ts_ms // size_ms * size_ms
+            end = start + size_ms
+            st = windows.setdefault(start, [0, 0, False])
+            if not st[2] and (w is None or w < end - 1):
+                st[0] += 1
+            elif w is not None and w >= end - 1 + lateness_ms:
+                continue
+            else:
+                yield from fire(start, st)
+                st[1] += 1
+                kind = "first" if st[0] == 0 and st[1] == 1 else "update"
+                yield key[0], start, end, st[0] + st[1], kind, seq
         if w is not None:
-            windows = {k: v for k, v in windows.items() if w < int(k) + size_ms - 1 + lateness_ms}
-        state.update((json.dumps(windows), seen))
-        if windows:
-            _wake_at(state, min(int(k) + size_ms + (lateness_ms if v[2] else 0) + delay_ms - 1 for k, v in windows.items()))
-        yield _exact(out, cols, ["trigger_seq"])
-
-    return (
-        _on_open_clock(rows, "ts")
-        .groupBy("sensor_id")
-        .applyInPandasWithState(
-            step,
-            "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long",
-            "windows string, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+            windows = {k: v for k, v in windows.items() if w < k + size_ms - 1 + lateness_ms}
+        if not windows:
+            return None, None
+        wake = min(k + size_ms + (lateness_ms if v[2] else 0) + delay_ms - 1 for k, v in windows.items())
+        return [(k, *v) for k, v in windows.items()], wake
+
+    return _run_keys(
+        rows, ["sensor_id"], "ts_ms", ["seq", "ts_ms"], step,
+        "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long", optional=["trigger_seq"],
     )
 
 
@@ -326,52 +328,33 @@ def login_bursts(logins: DataFrame, within_ms: int = 10_000, delay_ms: int = 60_
     what was reported: it goes out on route 'late', all matches on 'burst'.
     """
     rows = logins.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull()).select(
-        "user_name", "ip", "ts", "seq", epoch_ms("ts").alias("ts_ms"),
+        "user_name", "ip", "seq", epoch_ms("ts").alias("ts_ms"),
         F.coalesce(F.lower("status") == "fail", F.lit(False)).alias("fail"),
     )
-    cols = ["user_name", "first_seq", "first_ip", "second_ip", "third_ip", "first_ms", "third_ms", "route"]
 
-    def step(key, pdfs, state: GroupState):
-        pending, ctx, seen = (json.loads(state.get[0]), json.loads(state.get[1]), state.get[2]) if state.exists else ([], [], None)
-        latest = _latest_ms(state)
+    def step(key, found, state, latest):
+        pending, ctx = state or ([], [])
         wm = latest - delay_ms if latest else 0
         last = (ctx[-1][0], ctx[-1][1]) if ctx else None
-        out = []
-        if not state.hasTimedOut:
-            pdf, seen = _new_rows(pdfs, seen, latest)
-            if len(pdf):
-                for ts_ms, seq, fail, ip in zip(pdf["ts_ms"], pdf["seq"], pdf["fail"], pdf["ip"]):
-                    item = [int(ts_ms), int(seq), bool(fail), _none(ip)]
-                    if last is not None and (item[0], item[1]) < last:
-                        out.append((key[0], item[1], item[3], None, None, item[0], None, "late"))
-                    else:
-                        pending.append(item)
+        for ts_ms, seq, fail, ip in found or ():
+            if last is not None and (ts_ms, seq) < last:
+                yield key[0], seq, ip, None, None, ts_ms, None, "late"
+            else:
+                pending.append([ts_ms, seq, fail, ip])
         pending.sort(key=lambda p: (p[0], p[1]))
         settled = [p for p in pending if p[0] <= wm]
         pending = [p for p in pending if p[0] > wm]
         seqn = ctx + settled
-        for i in range(len(ctx), len(seqn)):
-            if i >= 2:
-                a, b, c = seqn[i - 2], seqn[i - 1], seqn[i]
-                if a[2] and b[2] and c[2] and c[0] - a[0] < within_ms:
-                    out.append((key[0], a[1], a[3], b[3], c[3], a[0], c[0], "burst"))
-        ctx = seqn[-2:]
-        state.update((json.dumps(pending), json.dumps(ctx), seen))
-        if pending:
-            _wake_at(state, pending[0][0] + delay_ms - 1)
-        yield _exact(out, cols, ["third_ms"])
-
-    return (
-        _on_open_clock(rows, "ts")
-        .groupBy("user_name")
-        .applyInPandasWithState(
-            step,
-            "user_name string, first_seq long, first_ip string, second_ip string, third_ip string, "
-            "first_ms long, third_ms long, route string",
-            "pending string, ctx string, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        for i in range(max(2, len(ctx)), len(seqn)):
+            a, b, c = seqn[i - 2], seqn[i - 1], seqn[i]
+            if a[2] and b[2] and c[2] and c[0] - a[0] < within_ms:
+                yield key[0], a[1], a[3], b[3], c[3], a[0], c[0], "burst"
+        return (pending, seqn[-2:]), pending[0][0] + delay_ms - 1 if pending else None
+
+    return _run_keys(
+        rows, ["user_name"], "ts_ms", ["ts_ms", "seq", "fail", "ip"], step,
+        "user_name string, first_seq long, first_ip string, second_ip string, third_ip string, "
+        "first_ms long, third_ms long, route string", optional=["third_ms"],
     )
 
 
@@ -390,62 +373,45 @@ def pay_timeout(orders: DataFrame, within_ms: int = 5_000, delay_ms: int = 60_00
     """
     rows = orders.where(
         F.col("order_id").isNotNull() & F.col("order_type").isNotNull() & F.col("ts").isNotNull()
-    ).select("order_id", F.lower("order_type").alias("type"), "ts", epoch_ms("ts").alias("ts_ms"), "seq")
-    cols = ["order_id", "create_seq", "start_ms", "route", "decided_ms"]
+    ).select("order_id", F.lower("order_type").alias("type"), epoch_ms("ts").alias("ts_ms"), "seq")
 
-    def step(key, pdfs, state: GroupState):
+    def step(key, found, state, latest):
         # last: the latest settled event as [ts, seq, type, decided].
-        pending, last, seen = (json.loads(state.get[0]), json.loads(state.get[1]), state.get[2]) if state.exists else ([], None, None)
-        latest = _latest_ms(state)
+        pending, last = state or ([], None)
         wm = latest - delay_ms if latest else 0
-        out = []
-        if not state.hasTimedOut:
-            pdf, seen = _new_rows(pdfs, seen, latest)
-            if len(pdf):
-                for typ, ts_ms, seq in zip(pdf["type"], pdf["ts_ms"], pdf["seq"]):
-                    item = [int(ts_ms), int(seq), typ]
-                    timed_out = last is not None and last[2] == "create" and last[3] and item[0] < last[0] + within_ms
-                    if last is not None and (timed_out or (item[0], item[1]) < (last[0], last[1])):
-                        out.append((key[0], item[1], item[0], "late", None))
-                    else:
-                        pending.append(item)
+        for typ, ts_ms, seq in found or ():
+            timed_out = last is not None and last[2] == "create" and last[3] and ts_ms < last[0] + within_ms
+            if last is not None and (timed_out or (ts_ms, seq) < (last[0], last[1])):
+                yield key[0], seq, ts_ms, "late", None
+            else:
+                pending.append([ts_ms, seq, typ])
         pending.sort(key=lambda p: (p[0], p[1]))
         settled = [p + [False] for p in pending if p[0] <= wm]
         pending = [p for p in pending if p[0] > wm]
 
         def decide(create, nxt):
             if nxt is None or nxt[0] - create[0] >= within_ms:
-                out.append((key[0], create[1], create[0], "timeout", create[0] + within_ms))
+                yield key[0], create[1], create[0], "timeout", create[0] + within_ms
             elif nxt[2] == "pay":
-                out.append((key[0], create[1], create[0], "matched", nxt[0]))
+                yield key[0], create[1], create[0], "matched", nxt[0]
             create[3] = True
 
         for ev in settled:
             if last is not None and last[2] == "create" and not last[3]:
-                decide(last, ev)
+                yield from decide(last, ev)
             last = ev
         # Whatever comes next is at or after the watermark, so a create
         # whose window the watermark has passed times out now.
         if last is not None and last[2] == "create" and not last[3] and wm >= last[0] + within_ms:
-            decide(last, None)
-        state.update((json.dumps(pending), json.dumps(last), seen))
+            yield from decide(last, None)
         due = [pending[0][0]] if pending else []
         if last is not None and last[2] == "create" and not last[3]:
             due.append(last[0] + within_ms)
-        if due:
-            _wake_at(state, min(due) + delay_ms - 1)
-        yield _exact(out, cols, ["decided_ms"])
+        return (pending, last), min(due) + delay_ms - 1 if due else None
 
-    return (
-        _on_open_clock(rows, "ts")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            step,
-            "order_id string, create_seq long, start_ms long, route string, decided_ms long",
-            "pending string, last string, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    return _run_keys(
+        rows, ["order_id"], "ts_ms", ["type", "ts_ms", "seq"], step,
+        "order_id string, create_seq long, start_ms long, route string, decided_ms long", optional=["decided_ms"],
     )
 
 
@@ -456,42 +422,22 @@ def late_window_split(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
     the watermark closes the window; readings whose window has already
     closed go out at once on route 'late', however late they are."""
     rows = readings.where(valid_reading()).select(
-        "sensor_id", "seq", "ts", epoch_ms("ts").alias("ts_ms")
+        "sensor_id", "seq", epoch_ms("ts").alias("ts_ms")
     ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
-    cols = ["route", "sensor_id", "window_start_ms", "window_end_ms", "n", "seq", "ts_ms"]
 
-    def step(key, pdfs, state: GroupState):
-        n, seen = state.get if state.exists else (0, None)
-        sid, start = key[0], int(key[1])
+    def step(key, found, n, latest):
+        sid, start = key
         end = start + size_ms
-        latest = _latest_ms(state)
-        closed = latest is not None and latest >= end
-        out = []
-        if closed and n:
-            out.append(("count", sid, start, end, n, None, None))
-            n = 0
-        if not state.hasTimedOut:
-            pdf, seen = _new_rows(pdfs, seen, latest)
-            if closed:
-                out += [("late", sid, start, end, None, int(seq), int(t)) for seq, t in zip(pdf["seq"], pdf["ts_ms"])] if len(pdf) else []
-            else:
-                n += len(pdf)
-        if closed and state.hasTimedOut:
-            state.remove()
-        else:
-            # A closed window is kept a while longer to tell replays.
-            state.update((n, seen))
-            _wake_at(state, latest + REPLAY_MS if closed else end - 1)
-        yield _exact(out, cols, ["n", "seq", "ts_ms"])
-
-    return (
-        _on_open_clock(rows, "ts")
-        .groupBy("sensor_id", "window_start_ms")
-        .applyInPandasWithState(
-            step,
-            "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long",
-            "n long, seen string",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        if latest is None or latest < end:
+            return (n or 0) + sum(1 for _ in found or ()), end - 1
+        if n:
+            yield "count", sid, start, end, n, None, None
+        for seq, ts_ms in found or ():
+            yield "late", sid, start, end, None, seq, ts_ms
+        return None, None
+
+    return _run_keys(
+        rows, ["sensor_id", "window_start_ms"], "ts_ms", ["seq", "ts_ms"], step,
+        "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long",
+        optional=["n", "seq", "ts_ms"],
     )
