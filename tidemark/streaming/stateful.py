@@ -76,10 +76,12 @@ def _without_replays(rows: pd.DataFrame, seen: np.ndarray, ms: str, latest: int)
     ``REPLAY_MS``; one that comes after a higher ``seq`` still counts.
     """
     if len(rows):
+        rows = rows.sort_values("seq", kind="stable")
         ids = rows[["_sender", "seq"]].to_numpy()
         new = ~pd.DataFrame(np.vstack([seen[:, :2], ids])).duplicated().to_numpy()[len(seen) :]
-        now = np.full((new.sum(), 1), max(latest, rows[ms].max()))
-        rows, seen = rows[new], np.vstack([seen, np.hstack([ids[new], now])])
+        # The clock as each row met it, so that a long micro-batch isn't remembered whole.
+        clock = np.maximum.accumulate(np.maximum(rows[ms].to_numpy(), latest))
+        rows, seen, latest = rows[new], np.vstack([seen, np.column_stack([ids, clock])[new]]), int(clock[-1])
     return rows, seen[seen[:, 2] >= latest - REPLAY_MS]
 
 
