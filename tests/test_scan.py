@@ -116,3 +116,12 @@ def test_buckets_stay_balanced_when_order_values_cluster(spark):
     assert max(sizes) <= 3 * n / nb
     ordered = df.select("o", _bucket_of(F.col("o"), cuts, nb).alias("b")).orderBy("o").collect()
     assert all(a.b <= b.b for a, b in zip(ordered, ordered[1:]))
+
+
+def test_long_tables_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tidemark.functions.scan.ROWS_PER_TASK", 100)
+    rows = spark.range(20_000).selectExpr("id seq", "id % 500 k")
+    out = running_scan(rows, order="seq", keys=["k"], aggs=[("top", "max", F.col("seq"))], rows_per_bucket=1000)
+    tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum((F.col("top") == F.col("seq")).cast("int"))).collect()
+    assert sum(t[2] for t in tasks) == 20_000
+    assert max(t[1] for t in tasks) < 2_000

@@ -45,6 +45,8 @@ _COMBINE = {
 
 MIN_ROWS_PER_BUCKET = 20_000
 MAX_ROWS_PER_BUCKET = 2_000_000
+#: Rows that one task sorts and scans at a time, on average.
+ROWS_PER_TASK = 500_000
 
 
 def default_rows_per_bucket(spark, rows: int) -> int:
@@ -54,6 +56,20 @@ def default_rows_per_bucket(spark, rows: int) -> int:
     return int(min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, want)))
 
 
+def _dealt_out(rows: DataFrame, by: Sequence[str], n: int) -> DataFrame:
+    """``n`` rows hash-partitioned by ``by``.
+
+    Spark merges small partitions up to a size in compressed bytes, which may be
+    millions of rows, and a task holds them all while it sorts.  Long tables
+    therefore get a fixed number of partitions, which grows with them.
+    """
+    spark = rows.sparkSession
+    if n <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return rows.repartition(*by)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n / ROWS_PER_TASK))
+    return rows.repartition(tasks, *by)
+
+
 def running_scan(
     df: DataFrame,
     order: str,
@@ -95,7 +111,7 @@ def running_scan(
     nb = max(1, math.ceil(n / rpb))
     rows = rows.withColumn(_BUCKET, _bucket_of(F.col(_ORDER), cuts, nb))
     part = [*keys, _BUCKET]
-    parted = rows.repartition(*[F.col(c) for c in part])
+    parted = _dealt_out(rows, part, n)
     if distinct_on:
         parted = parted.dropDuplicates([*part, *distinct_on])
 
