@@ -335,3 +335,12 @@ def test_web_archives_round_trip(spark, tmp_path):
         members = archives.stored_members(file, os.path.getsize(path))
         assert {n: size for n, (_, size) in members.items()} == {i.filename: i.file_size for i in package.infolist()}
         assert re.match(rb"WARC/1.1\r\n", zlib.decompressobj(wbits=31).decompress(package.read(archives.ARCHIVE)))
+
+
+def test_packing_ranks_pieces_without_their_tokens(spark):
+    docs = spark.createDataFrame([(k, "word " * n) for k, n in [(1, 5000), (1, 30), (2, 30), (None, 700)]], "doc_id long, text string")
+    packed = packing.packed(docs, keep_ids=True)
+    rows = packed.collect()
+    assert len(rows) == 6 and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", packed._jdf.queryExecution().sparkPlan().toString())
+    assert sorted("ids#" in scan for scan in scans) == [False, False, True]
