@@ -12,31 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import contamination, language, packing, personal, simhash
-from tidemark.llm.jobs import table
+from tidemark.llm.jobs import short_batches, table
 from tidemark.llm.storage import stored
 
 
-def _short_batches(spark: SparkSession) -> None:
-    """Texts are long rows: hand them to Python 1000 at a time, not 10,000."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    _short_batches(spark)
+    short_batches(spark)
     found = language.with_language(docs, declared=F.col("lang"), host=F.col("source"), out="_identified")
     return found.where("_identified.accepted").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    _short_batches(spark)
+    short_batches(spark)
     return simhash.without_near_duplicates(docs, words=4, max_bits=4)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    _short_batches(spark)
+    short_batches(spark)
     return docs.where(~contamination.holds_items(F.col("text"), table(spark, base_dir, "benchmark")))
 
 
@@ -47,7 +42,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Place every token of every document in a training sequence; the tokens are in ``ids``."""
-    _short_batches(spark)
+    short_batches(spark)
     return packing.packed(docs, length=2048, keep_ids=True)
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import archives, contamination, language, packing, passages, personal, quality, simhash, suffixes, webtext
+from tidemark.llm import archives, contamination, jobs, language, packing, passages, personal, quality, simhash, suffixes, webtext
 
 R = random.Random(5)
 WORDS = ["".join(R.choice("abcdeéñ") for _ in range(R.randint(1, 7))) for _ in range(400)]
@@ -344,3 +344,11 @@ def test_packing_ranks_pieces_without_their_tokens(spark):
     assert len(rows) == 6 and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", packed._jdf.queryExecution().sparkPlan().toString())
     assert sorted("ids#" in scan for scan in scans) == [False, False, True]
+
+
+def test_web_pages_reach_python_in_short_batches(spark, tmp_path):
+    page = (1, "https://example.org/", "<html lang=en><p>some words of a page</p></html>")
+    spark.createDataFrame([page], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    assert jobs.page_languages(spark, str(tmp_path)).count() == 1
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "1000"
