@@ -1,5 +1,6 @@
 """The distributed running scan against a plain sequential fold."""
 
+import itertools
 import random
 
 import pytest
@@ -125,3 +126,16 @@ def test_long_tables_are_spread_over_tasks(spark, monkeypatch):
     tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum((F.col("top") == F.col("seq")).cast("int"))).collect()
     assert sum(t[2] for t in tasks) == 20_000
     assert max(t[1] for t in tasks) < 2_000
+
+
+def test_totals_of_structs_are_sorted_after_the_shuffle(spark):
+    """Not per input split, which would be held whole in memory."""
+    rows = spark.range(2_000).selectExpr("id seq", "id % 5 k")
+    out = running_scan(rows, order="seq", keys=["k"], aggs=[("last", "max", F.struct("seq", "k"))], rows_per_bucket=100)
+    lines = out._jdf.queryExecution().executedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sorts = [i for i, line in enumerate(lines) if "SortAggregate" in line]
+    for i in sorts:
+        below = itertools.takewhile(lambda line: depth(line) > depth(lines[i]), lines[i + 1 :])
+        assert any("Exchange" in line for line in below)
+    assert sorts

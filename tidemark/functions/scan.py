@@ -32,6 +32,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_scan_bkt"
 _ORDER = "_scan_ord"
@@ -133,12 +134,16 @@ def running_scan(
                 v = F.coalesce(v, F.lit(0))
             out = out.withColumn(name, v)
     else:
-        # Bucket totals.  max/min ignore copies, so they are aggregated
-        # straight from the input with a map-side partial aggregate (only
-        # one row per task and bucket is shuffled); sums over de-duplicated
-        # rows are taken after the de-duplication instead.
+        # Bucket totals.  max/min of numbers ignore copies, so they are
+        # aggregated straight from the input with a map-side partial
+        # aggregate (only one row per task and bucket is shuffled).  Spark
+        # can't hash-aggregate structs and would sort whole input splits, so
+        # their totals, like sums over de-duplicated rows, are taken from the
+        # dealt-out rows.
         idempotent = all(op in ("max", "min") for _, op, _ in aggs)
-        source = rows if (idempotent or not distinct_on) else parted
+        values = df.select(*[expr.alias(name) for name, _, expr in aggs]).schema
+        hashed = all(isinstance(field.dataType, T.NumericType) for field in values)
+        source = rows if hashed and (idempotent or not distinct_on) else parted
         totals = source.groupBy(*part).agg(
             *[_AGG[op](expr).alias(f"_scan_tot_{name}") for name, op, expr in aggs]
         )
