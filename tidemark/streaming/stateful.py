@@ -47,7 +47,7 @@ def _exact(rows: list[tuple], columns: list[str], optional: Sequence[str]) -> pd
 OPEN_MS = 1_500_000_000_000
 REPLAY_MS = 60_000
 #: Groups that share out the keys of a stream; a checkpoint is bound to their number.
-GROUPS = 1024
+GROUPS = 256
 #: Rows that are turned into Python objects, or results into a table, at a time.
 SLICE = 10_000
 
@@ -110,6 +110,13 @@ def _by_key(rows: pd.DataFrame, keys: list[str], order: Sequence[str], fields: l
 Step = Callable[[tuple, Iterable[tuple] | None, object, int | None], Generator[tuple, None, tuple[object, int | None]]]
 
 
+#: Gets the new rows of a group by ``seq``, what its keys keep as ``{key:
+#: (state, wake)}`` and the largest time of earlier micro-batches.  Yields tables
+#: of results and changes what is kept in place.  Runs on whole columns, for
+#: machines in which rows don't depend on each other one by one.
+Advance = Callable[[pd.DataFrame, dict[tuple, tuple], int | None], Iterator[pd.DataFrame]]
+
+
 def _run_keys(
     rows: DataFrame, keys: list[str], ms: str, fields: list[str], step: Step, output: str,
     optional: Sequence[str] = (), order: Sequence[str] = ("seq",), feed: Sequence[str] = (),
@@ -122,22 +129,16 @@ def _run_keys(
     """
     columns = [column.split()[0] for column in output.split(", ")]
 
-    def run(_, pdfs, state: GroupState):
-        latest = _latest_ms(state)
-        stored, seen = state.get if state.exists else ("[]", b"")
-        kept = {tuple(key): (value, wake) for key, value, wake in json.loads(stored)}
-        new = pd.DataFrame() if state.hasTimedOut else _rows(pdfs)
-        new, seen = _without_replays(new, np.frombuffer(bytes(seen), np.int64).reshape(-1, 3), ms, latest or 0)
-
+    def advance(new: pd.DataFrame, kept: dict[tuple, tuple], latest: int | None) -> Iterator[pd.DataFrame]:
         def results() -> Iterator[tuple]:
             due = {key for key, (_, wake) in kept.items() if latest and wake is not None and wake < latest}
             for key, found in _by_key(new, keys, order, fields):
                 due.discard(key)
-                yield from advance(key, found)
+                yield from advance_key(key, found)
             for key in sorted(due):
-                yield from advance(key, None)
+                yield from advance_key(key, None)
 
-        def advance(key: tuple, found: Iterator[tuple] | None) -> Iterator[tuple]:
+        def advance_key(key: tuple, found: Iterator[tuple] | None) -> Iterator[tuple]:
             value, wake = yield from step(key, found, kept.pop(key, (None, None))[0], latest)
             if value is not None:
                 # Woken by a later micro-batch, never by this one again.
@@ -146,6 +147,22 @@ def _run_keys(
         found = results()
         while part := list(islice(found, SLICE)):
             yield _exact(part, columns, optional)
+
+    return _run_groups(rows, keys, ms, [*fields, *order], advance, output, feed)
+
+
+def _run_groups(
+    rows: DataFrame, keys: list[str], ms: str, fields: list[str], advance: Advance, output: str, feed: Sequence[str] = ()
+) -> DataFrame:
+    """Run ``advance`` over the new rows of every group of keys; see :func:`_run_keys`."""
+
+    def run(_, pdfs, state: GroupState):
+        latest = _latest_ms(state)
+        stored, seen = state.get if state.exists else ("[]", b"")
+        kept = {tuple(key): (value, wake) for key, value, wake in json.loads(stored)}
+        new = pd.DataFrame(columns=needed) if state.hasTimedOut else _rows(pdfs)
+        new, seen = _without_replays(new, np.frombuffer(bytes(seen), np.int64).reshape(-1, 3), ms, latest or 0)
+        yield from advance(new, kept, latest)
         if not kept and not len(seen):
             state.remove()
             return
@@ -154,7 +171,7 @@ def _run_keys(
         if wake is not None:
             state.setTimeoutTimestamp(max(wake - OPEN_MS, state.getCurrentWatermarkMs() + 1))
 
-    needed = dict.fromkeys([*keys, ms, "seq", *fields, *order])
+    needed = list(dict.fromkeys([*keys, ms, "seq", *fields]))
     rows = rows.select(*needed, F.xxhash64(*keys, *feed).alias("_sender"), F.pmod(F.xxhash64(*keys), F.lit(GROUPS)).alias("_group"))
     return (
         _on_open_clock(rows, ms)
@@ -163,6 +180,15 @@ def _run_keys(
     )
 
 
+def _sizes(rows: pd.DataFrame, keys: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """The different keys of ``rows``, their numbers of rows, and the place of each row's key."""
+    if not len(rows):
+        return [], np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = rows.groupby(keys, sort=False).ngroup().to_numpy()
+    _, first, n = np.unique(place, return_index=True, return_counts=True)
+    return list(zip(*[rows[c].to_numpy()[first].tolist() for c in keys])), n, place
+
+
 # --- rising alerts -------------------------------------------------------------------------
 
 def rising_alerts(readings: DataFrame, hold_ms: int = 3_000, zero_is_unset: bool = True) -> DataFrame:
@@ -274,48 +300,48 @@ def lateness_updates(readings: DataFrame, size_ms: int = 5_000, delay_ms: int =
     """A first count when a window closes, then a corrected count for each
     late reading within the allowed lateness; windows are purged afterwards.
 
-    A sensor keeps its open windows and one timer at the earliest deadline.
+    A window keeps how many readings it had on time and late, and whether it was reported.
     """
     rows = readings.where(valid_reading()).select("sensor_id", "seq", epoch_ms("ts").alias("ts_ms"))
+    rows = rows.withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
+    keys = ["sensor_id", "window_start_ms"]
 
-    def step(key, found, state, latest):
-        # windows: {start: [on_time, late, fired]}
-        windows = {start: counts for start, *counts in state or ()}
+    def advance(new, kept, latest):
+        # The watermark stands still within a micro-batch, so it alone says which windows are closed.
         w = latest - delay_ms - 1 if latest else None
-
-        def fire(start, st):
-            if not st[2]:
-                if st[0] > 0:
-                    yield key[0], start, start + size_ms, st[0], "first", None
-                st[2] = True
-
-        for start, st in windows.items():
-            if w is not None and w >= start + size_ms - 1:
-                yield from fire(start, st)
-        for seq, ts_ms in found or ():
-            start = ts_ms // size_ms * size_ms
-            end = start + size_ms
-            st = windows.setdefault(start, [0, 0, False])
-            if not st[2] and (w is None or w < end - 1):
-                st[0] += 1
-            elif w is not None and w >= end - 1 + lateness_ms:
+        behind = np.full(len(new), -1) if w is None else w - (new["window_start_ms"].to_numpy() + size_ms - 1)
+        for key, n in zip(*_sizes(new[behind < 0], keys)[:2]):
+            on_time, late, fired = kept.get(key, ((0, 0, False), None))[0]
+            kept[key] = (on_time + int(n), late, fired), key[1] + size_ms + delay_ms - 1
+        first = []
+        for key, ((on_time, late, fired), _) in list(kept.items()):
+            end = key[1] + size_ms
+            if w is None or w < end - 1:
                 continue
+            if not fired and on_time:
+                first.append((*key, end, on_time, "first", None))
+            if w >= end - 1 + lateness_ms:
+                del kept[key]
             else:
-                yield from fire(start, st)
-                st[1] += 1
-                kind = "first" if st[0] == 0 and st[1] == 1 else "update"
-                yield key[0], start, end, st[0] + st[1], kind, seq
-        if w is not None:
-            windows = {k: v for k, v in windows.items() if w < k + size_ms - 1 + lateness_ms}
-        if not windows:
-            return None, None
-        wake = min(k + size_ms + (lateness_ms if v[2] else 0) + delay_ms - 1 for k, v in windows.items())
-        return [(k, *v) for k, v in windows.items()], wake
-
-    return _run_keys(
-        rows, ["sensor_id"], "ts_ms", ["seq", "ts_ms"], step,
-        "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long", optional=["trigger_seq"],
-    )
+                kept[key] = (on_time, late, True), end + lateness_ms + delay_ms - 1
+        if first:
+            yield _exact(first, columns, ["trigger_seq"])
+        accepted = new[(behind >= 0) & (behind < lateness_ms)]
+        if not len(accepted):
+            return
+        found, sizes, place = _sizes(accepted, keys)
+        before = [kept.get(key, ((0, 0, True), None))[0] for key in found]
+        n = np.array([on_time + late for on_time, late, _ in before])[place] + accepted.groupby(place).cumcount().to_numpy() + 1
+        start = accepted["window_start_ms"].to_numpy()
+        kinds = np.where(n == 1, "first", "update")
+        values = [accepted["sensor_id"].to_numpy(), start, start + size_ms, n, kinds, accepted["seq"].astype("Int64").array]
+        yield pd.DataFrame(dict(zip(columns, values)))
+        for key, (on_time, late, _), more in zip(found, before, sizes.tolist()):
+            kept[key] = (on_time, late + more, True), key[1] + size_ms + lateness_ms + delay_ms - 1
+
+    output = "sensor_id string, window_start_ms long, window_end_ms long, n long, kind string, trigger_seq long"
+    columns = [column.split()[0] for column in output.split(", ")]
+    return _run_groups(rows, keys[:1], "ts_ms", keys[1:], advance, output)
 
 
 # --- failed-login bursts ----------------------------------------------------------------------------
@@ -427,19 +453,23 @@ def late_window_split(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
         "sensor_id", "seq", epoch_ms("ts").alias("ts_ms")
     ).withColumn("window_start_ms", (F.floor(F.col("ts_ms") / size_ms) * size_ms).cast("long"))
 
-    def step(key, found, n, latest):
-        sid, start = key
-        end = start + size_ms
-        if latest is None or latest < end:
-            return (n or 0) + sum(1 for _ in found or ()), end - 1
-        if n:
-            yield "count", sid, start, end, n, None, None
-        for seq, ts_ms in found or ():
-            yield "late", sid, start, end, None, seq, ts_ms
-        return None, None
-
-    return _run_keys(
-        rows, ["sensor_id", "window_start_ms"], "ts_ms", ["seq", "ts_ms"], step,
-        "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long",
-        optional=["n", "seq", "ts_ms"],
-    )
+    keys = ["sensor_id", "window_start_ms"]
+
+    def advance(new, kept, latest):
+        closed = [key for key in kept if latest is not None and latest >= key[1] + size_ms]
+        if closed:
+            counts = [("count", *key, key[1] + size_ms, kept.pop(key)[0], None, None) for key in closed]
+            yield _exact(counts, columns, columns[4:])
+        start = new["window_start_ms"].to_numpy()
+        late = np.zeros(len(new), bool) if latest is None else start + size_ms <= latest
+        for key, n in zip(*_sizes(new[~late], keys)[:2]):
+            kept[key] = kept.get(key, (0, None))[0] + int(n), key[1] + size_ms - 1
+        if late.any():
+            out, start = new[late], start[late]
+            none = pd.array([None] * len(out), "Int64")
+            seq, ts_ms = (out[c].astype("Int64").array for c in ("seq", "ts_ms"))
+            yield pd.DataFrame(dict(zip(columns, ["late", out["sensor_id"].to_numpy(), start, start + size_ms, none, seq, ts_ms])))
+
+    output = "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long"
+    columns = [column.split()[0] for column in output.split(", ")]
+    return _run_groups(rows, keys, "ts_ms", [], advance, output)
