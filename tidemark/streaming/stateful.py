@@ -16,7 +16,6 @@ themselves.
 
 from __future__ import annotations
 
-import heapq
 import json
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from itertools import islice
@@ -235,23 +234,40 @@ def control_gate(readings: DataFrame, commands: DataFrame) -> DataFrame:
         F.lit(0.0).alias("temperature"), F.lit(1).alias("kind"), F.col("duration_ms").alias("d"),
     )
 
-    def step(key, found, state, latest):
-        is_open, closes = state or (False, [])
-        for seq, t, ts_ms, temperature, kind, d in found or ():
-            while closes and closes[0] <= t:
-                heapq.heappop(closes)
-                is_open = False
-            if kind == 1:
-                is_open = True
-                heapq.heappush(closes, t + d)
-            elif is_open:
-                yield seq, key[0], ts_ms, temperature, t
-        return (is_open, closes) if is_open or closes else None, None
-
-    return _run_keys(
-        r.unionByName(c), ["sensor_id"], "t", ["seq", "t", "ts_ms", "temperature", "kind", "d"], step,
-        "seq long, sensor_id string, ts_ms long, temperature double, arrival_ms long", order=("t", "kind", "seq"), feed=("kind",),
-    )
+    def advance(new, kept, latest):
+        if not len(new):
+            return
+        who, names = pd.factorize(new["sensor_id"])
+        t, kind = new["t"].to_numpy(), new["kind"].to_numpy()
+        states = [kept.pop((name,), ((False, []), None))[0] for name in names]
+        waiting = [(i, close) for i, (_, closes) in enumerate(states) for close in closes]
+        pending = np.array(waiting, np.int64).reshape(-1, 2)
+        opens = kind == 1
+        # All that moves a gate among the rows: how it was left, then closes (0) and opens (1).
+        left = np.array([is_open for is_open, _ in states], np.int64)
+        sensors = np.concatenate([who, np.arange(len(names)), who[opens], pending[:, 0]])
+        times = np.concatenate([t, np.full(len(names), np.iinfo(np.int64).min), (t + new["d"].to_numpy())[opens], pending[:, 1]])
+        moves = np.concatenate([kind, left, np.zeros(opens.sum() + len(pending), np.int64)])
+        places = np.lexsort([moves, times, sensors])
+        last = np.maximum.accumulate(np.where(moves[places] < 2, np.arange(len(places)), 0))
+        is_open = moves[places][last] == 1
+        is_row = places < len(new)
+        passed = new.iloc[np.sort(places[is_row & is_open & (moves[places] == 2)])]
+        yield passed[["seq", "sensor_id", "ts_ms", "temperature", "t"]].set_axis(columns, axis=1)
+        # A gate is left as its last row found it, with the closes after that.
+        end = np.zeros(len(names), np.int64)
+        np.maximum.at(end, sensors[places[is_row]], np.flatnonzero(is_row))
+        closes = [[] for _ in names]
+        later = places[np.arange(len(places)) > end[sensors[places]]]
+        for i, close in zip(sensors[later].tolist(), times[later].tolist()):
+            closes[i].append(close)
+        for name, opened, ahead in zip(names, is_open[end].tolist(), closes):
+            if opened or ahead:
+                kept[(name,)] = (opened, ahead), None
+
+    output = "seq long, sensor_id string, ts_ms long, temperature double, arrival_ms long"
+    columns = [column.split()[0] for column in output.split(", ")]
+    return _run_groups(r.unionByName(c), ["sensor_id"], "t", ["ts_ms", "temperature", "kind", "d"], advance, output, feed=("kind",))
 
 
 # --- order deadlines -----------------------------------------------------------------------------
