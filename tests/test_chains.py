@@ -67,3 +67,14 @@ def test_rising_alerts_chain_and_fold_agree_with_reference(spark):
         out = rising_value_alerts(df, "sensor_id", "temperature", "t", monotone_time=monotone, fold_limit=limit)
         got = {tuple(r) for r in out.select("sensor_id", "armed_seq", "armed_ms", "alert_ms").collect()}
         assert got == want and want
+
+
+def test_short_rising_runs_of_a_long_table_are_spread_over_tasks(spark, monkeypatch):
+    from tidemark.operators.alerts import rising_value_alerts
+
+    monkeypatch.setattr("tidemark.functions.scan.ROWS_PER_TASK", 100)
+    rows = spark.range(20_000).selectExpr("id seq", "id % 500 k", "1D + id div 500 % 2 v", "id * 10 t")
+    alerts = rising_value_alerts(rows, "k", "v", "t")
+    tasks = alerts.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
+    assert sum(t[1] for t in tasks) == 10_000
+    assert max(t[1] for t in tasks) < 500

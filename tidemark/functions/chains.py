@@ -34,15 +34,15 @@ BROADCAST_KEYS = 100_000
 def split_by_group_size(df, keys, size_of, limit: int | None = None, broadcast_keys: int = BROADCAST_KEYS):
     """Split ``df`` into (rows of small groups, rows of big groups).
 
-    ``size_of`` is a DataFrame of ``keys`` plus ``_n`` (nodes per group),
-    computed with a partial aggregate.  The big groups' keys are counted
+    ``size_of`` is a DataFrame of ``keys`` plus ``_n`` (nodes per group, or
+    the place of each node in its group).  The big groups' keys are counted
     first; when there are none everything is small, when their list is at
     most ``broadcast_keys`` long it is broadcast into a semi-join and an
     anti-join (no shuffle of ``df``), and otherwise everything is treated as
     big.  Returns ``(small, big)``; either may be ``None``.
     """
     limit = FOLD_LIMIT if limit is None else limit
-    big_keys = size_of.where(F.col("_n") > limit).select(*keys)
+    big_keys = size_of.where(F.col("_n") > limit).select(*keys).distinct()
     n_big = big_keys.count()
     if n_big == 0:
         return df, None

@@ -57,7 +57,7 @@ def default_rows_per_bucket(spark, rows: int) -> int:
     return int(min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, want)))
 
 
-def _dealt_out(rows: DataFrame, by: Sequence[str], n: int) -> DataFrame:
+def deal_out(rows: DataFrame, by: Sequence[str], n: int) -> DataFrame:
     """``n`` rows hash-partitioned by ``by``.
 
     Spark merges small partitions up to a size in compressed bytes, which may be
@@ -112,7 +112,7 @@ def running_scan(
     nb = max(1, math.ceil(n / rpb))
     rows = rows.withColumn(_BUCKET, _bucket_of(F.col(_ORDER), cuts, nb))
     part = [*keys, _BUCKET]
-    parted = _dealt_out(rows, part, n)
+    parted = deal_out(rows, part, n)
     if distinct_on:
         parted = parted.dropDuplicates([*part, *distinct_on])
 

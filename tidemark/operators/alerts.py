@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.chains import chain_members, split_by_group_size
 from tidemark.functions.reuse import reuse
-from tidemark.functions.scan import order_profile, running_scan
+from tidemark.functions.scan import deal_out, order_profile, running_scan
 
 
 def threshold_split(
@@ -60,7 +60,10 @@ def rising_value_alerts(
         df,
         order=seq,
         keys=[key],
-        aggs=[("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v")))],
+        aggs=[
+            ("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))),
+            ("_place", "sum", F.lit(1).cast("long")),
+        ],
         inclusive=False,
         profile=profile,
         distinct_on=distinct_on,
@@ -76,26 +79,34 @@ def rising_value_alerts(
         marked,
         order=seq,
         keys=[key],
-        aggs=[("_run", "sum", (~F.col("_rise")).cast("long"))],
+        aggs=[
+            ("_run", "sum", (~F.col("_rise")).cast("long")),
+            ("_opened", "max", F.when(~F.col("_rise"), F.col("_place"))),
+        ],
         profile=profile,
     )
     # Rises belong to the run opened by the last non-rise; the next non-rise
     # (run number + 1) terminates that run.
     runs = reuse(runs.withColumn("_grp", F.when(F.col("_rise"), F.col("_run")).otherwise(F.col("_run") - 1)))
+    n = profile[2]
     if not monotone_time:
-        return _fire_runs_by_fold(runs, key, t_ms, value, seq, hold_ms)
-    sizes = runs.where(F.col("_rise")).groupBy(key, "_grp").agg(F.count(F.lit(1)).alias("_n"))
+        return _fire_runs_by_fold(runs, key, t_ms, value, seq, hold_ms, n)
+    # A rise's place in its run is known, so no run has to be counted.
+    sizes = runs.where(F.col("_rise")).select(key, "_grp", (F.col("_place") - F.col("_opened")).alias("_n"))
     small, big = split_by_group_size(runs, [key, "_grp"], sizes, fold_limit)
     parts = []
     if small is not None:
-        parts.append(_fire_runs_by_fold(small, key, t_ms, value, seq, hold_ms))
+        parts.append(_fire_runs_by_fold(small, key, t_ms, value, seq, hold_ms, n))
     if big is not None:
         parts.append(_fire_runs_by_chain(big, key, t_ms, value, seq, hold_ms))
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _fire_runs_by_fold(runs: DataFrame, key: str, t_ms: str, value: str, seq: str, hold_ms: int) -> DataFrame:
-    """Timers of runs small enough to fold in one task (``F.aggregate``)."""
+def _fire_runs_by_fold(runs: DataFrame, key: str, t_ms: str, value: str, seq: str, hold_ms: int, n: int) -> DataFrame:
+    """Timers of runs small enough to fold in one task (``F.aggregate``).
+
+    The ``n`` rows are dealt out first, as a task holds the lists of all its runs.
+    """
     item = F.struct(F.col(seq).alias("seq"), F.col(t_ms).alias("t"), F.col(value).cast("double").alias("v"))
     tagged = runs.select(
         key,
@@ -104,7 +115,8 @@ def _fire_runs_by_fold(runs: DataFrame, key: str, t_ms: str, value: str, seq: st
         F.when(~F.col("_rise"), F.col(t_ms)).alias("_term_t"),
     )
     grouped = (
-        tagged.groupBy(key, "_grp")
+        deal_out(tagged, [key, "_grp"], n)
+        .groupBy(key, "_grp")
         .agg(F.array_sort(F.collect_list("_item")).alias("items"), F.max("_term_t").alias("term_t"))
         .where(F.size("items") > 0)
     )
