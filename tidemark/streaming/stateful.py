@@ -474,17 +474,20 @@ def late_window_split(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
     def advance(new, kept, latest):
         closed = [key for key in kept if latest is not None and latest >= key[1] + size_ms]
         if closed:
-            counts = [("count", *key, key[1] + size_ms, kept.pop(key)[0], None, None) for key in closed]
-            yield _exact(counts, columns, columns[4:])
+            n = [kept.pop(key)[0] for key in closed]
+            sensors, starts = zip(*closed)
+            yield table("count", sensors, np.array(starts), n=n)
         start = new["window_start_ms"].to_numpy()
         late = np.zeros(len(new), bool) if latest is None else start + size_ms <= latest
-        for key, n in zip(*_sizes(new[~late], keys)[:2]):
+        for key, n in zip(*_sizes(new.loc[~late, keys], keys)[:2]):
             kept[key] = kept.get(key, (0, None))[0] + int(n), key[1] + size_ms - 1
         if late.any():
-            out, start = new[late], start[late]
-            none = pd.array([None] * len(out), "Int64")
-            seq, ts_ms = (out[c].astype("Int64").array for c in ("seq", "ts_ms"))
-            yield pd.DataFrame(dict(zip(columns, ["late", out["sensor_id"].to_numpy(), start, start + size_ms, none, seq, ts_ms])))
+            seq, ts_ms = (new[c].to_numpy()[late] for c in ("seq", "ts_ms"))
+            yield table("late", new["sensor_id"].to_numpy()[late], start[late], seq=seq, ts_ms=ts_ms)
+
+    def table(route, sensors, start, **numbers):
+        optional = [pd.array(numbers.get(c, [None] * len(start)), "Int64") for c in columns[4:]]
+        return pd.DataFrame(dict(zip(columns, [route, sensors, start, start + size_ms, *optional])))
 
     output = "route string, sensor_id string, window_start_ms long, window_end_ms long, n long, seq long, ts_ms long"
     columns = [column.split()[0] for column in output.split(", ")]
