@@ -3,6 +3,7 @@ that holds most of the rows."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
@@ -78,3 +79,22 @@ def test_short_rising_runs_of_a_long_table_are_spread_over_tasks(spark, monkeypa
     tasks = alerts.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
     assert sum(t[1] for t in tasks) == 10_000
     assert max(t[1] for t in tasks) < 500
+
+
+@pytest.mark.parametrize("limit", [None, 5])
+def test_runs_that_go_on_over_several_scan_buckets(spark, monkeypatch, limit):
+    """Also on a sensor that rises throughout whole buckets."""
+    from tidemark.operators.alerts import rising_value_alerts
+
+    monkeypatch.setattr("tidemark.functions.scan.default_rows_per_bucket", lambda *_: 40)
+    rnd = random.Random(3)
+    rows = [
+        dict(sensor_id=k, seq=i, t=i * 400, temperature=float(i % 300 if k == "slow" else rnd.randrange(-3, 4)))
+        for i in range(900)
+        for k in [rnd.choice(["slow", "a", "b"])]
+    ]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "sensor_id string, seq long, t long, temperature double")
+    out = rising_value_alerts(df, "sensor_id", "temperature", "t", fold_limit=limit)
+    got = [(r.sensor_id, r.armed_seq, r.armed_ms, r.alert_ms) for r in out.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == brute.rising_alerts(rows, "sensor_id", "temperature", "t")

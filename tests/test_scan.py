@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scan import running_scan, with_watermark_ms
@@ -139,3 +140,25 @@ def test_totals_of_structs_are_sorted_after_the_shuffle(spark):
         below = itertools.takewhile(lambda line: depth(line) > depth(lines[i]), lines[i + 1 :])
         assert any("Exchange" in line for line in below)
     assert sorts
+
+
+@pytest.mark.parametrize("descending", [True, False])
+def test_prev_is_the_row_just_before_even_if_null(spark, descending):
+    rows = [(i, k, v) for i, k, _, v in _rows()]
+    df = spark.createDataFrame(rows, "id long, k string, v long")
+    out = running_scan(df, order="id", keys=["k"], aggs=[("r", "prev", F.col("v"))], inclusive=False,
+                       descending=descending, rows_per_bucket=97, bucket="part")
+    want, last = {}, {}
+    for i, k, v in reversed(rows) if descending else rows:
+        want[i] = last.get(k)
+        last[k] = v
+    assert {r.id: r.r for r in out.collect()} == want
+
+
+def test_window_over_scanned_buckets_moves_and_sorts_nothing(spark):
+    rows = spark.range(2_000).selectExpr("id seq", "id % 5 k")
+    out = running_scan(rows, order="seq", keys=["k"], aggs=[("n", "sum", F.lit(1))], rows_per_bucket=100, bucket="part")
+    more = out.withColumn("top", F.max("n").over(Window.partitionBy("k", "part").orderBy("seq")))
+    steps = lambda df, name: df._jdf.queryExecution().executedPlan().toString().count(f"{name} ")
+    assert steps(out, "Sort") and steps(out, "Exchange")
+    assert (steps(more, "Sort"), steps(more, "Exchange")) == (steps(out, "Sort"), steps(out, "Exchange"))

Rising alerts: move the readings between tasks once, not three times (sensor_alert_feed)

Symptom: the job shuffled some 11 times the size of the readings it reads.
Evidence: on 3.3 million readings (0.05 GB) it wrote 563 MB of shuffle data. Replays were dropped in four places, and finding each reading's predecessor and then its run dealt the same rows out twice, plus once more for the bucket totals.
Fix: replays are dropped once for the rising alerts. The scan for the predecessor leaves rows in their buckets and in order, so runs are found right there; only readings before the first opening of a bucket look it up among earlier buckets. Readings that end no run are not sent on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1387 -> 974 s, shuffle 5.96 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.86 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6656 -> 5338 s, shuffle 38.27 -> 24.18 GB, spill 1.81 -> 0.00 GB, read 9.69 -> 5.17 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1280 -> 916 s, shuffle 5.89 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.86 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 _BUCKET = "_scan_bkt"
 _ORDER = "_scan_ord"
+_FIRST = "_scan_first"
 
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 _COMBINE = {
@@ -82,10 +83,12 @@ def running_scan(
     distinct_on: Sequence[str] | None = None,
     rows_per_bucket: int | None = None,
     profile: tuple[int, int, int, list[int]] | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Add running aggregates in ``(order, *ties)`` order, per ``keys``.
 
-    ``aggs`` holds ``(output_name, op, column)`` with ``op`` in max, min, sum.
+    ``aggs`` holds ``(output_name, op, column)`` with ``op`` in max, min, sum, or
+    ``prev``: the number that the row just before has (not with ``ties``).
     ``inclusive=False`` aggregates only strictly earlier rows (null, or 0 for
     sums, for the first row).  ``descending=True`` scans from the last row
     backwards, which turns a prefix scan into a suffix scan ("rows after").
@@ -94,7 +97,9 @@ def running_scan(
     keeps one row per value of those columns (plus keys) before scanning;
     copies must agree on ``order`` and ``keys``.  ``profile``, from
     :func:`order_profile`, lets several scans over one order column share
-    the sizing aggregate.
+    the sizing aggregate.  ``bucket`` names a column that keeps each row's
+    bucket: the result is partitioned by ``(keys, bucket)`` and sorted by
+    ``order`` within, so a window over these moves and sorts nothing.
     """
     keys = list(keys)
     sign = -1 if descending else 1
@@ -117,14 +122,16 @@ def running_scan(
         parted = parted.dropDuplicates([*part, *distinct_on])
 
     frame_end = 0 if inclusive else -1
-    w = (
-        Window.partitionBy(*part)
-        .orderBy(_ORDER, *tie_names)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    within = parted.select(
-        "*", *[_AGG[op](expr).over(w).alias(f"_scan_in_{name}") for name, op, expr in aggs]
-    )
+    sorted_by = _ORDER if not bucket else F.desc(order) if descending else F.asc(order)
+    ordered = Window.partitionBy(*part).orderBy(sorted_by, *tie_names)
+    w = ordered.rowsBetween(Window.unboundedPreceding, frame_end)
+    scans = [
+        (F.lag(expr).over(ordered) if op == "prev" else _AGG[op](expr).over(w)).alias(f"_scan_in_{name}")
+        for name, op, expr in aggs
+    ]
+    if any(op == "prev" for _, op, _ in aggs):
+        scans.append((F.row_number().over(ordered) == 1).alias(_FIRST))
+    within = parted.select("*", *scans)
 
     if nb == 1:
         out = within
@@ -140,12 +147,15 @@ def running_scan(
         # can't hash-aggregate structs and would sort whole input splits, so
         # their totals, like sums over de-duplicated rows, are taken from the
         # dealt-out rows.
-        idempotent = all(op in ("max", "min") for _, op, _ in aggs)
+        idempotent = all(op != "sum" for _, op, _ in aggs)
         values = df.select(*[expr.alias(name) for name, _, expr in aggs]).schema
         hashed = all(isinstance(field.dataType, T.NumericType) for field in values)
         source = rows if hashed and (idempotent or not distinct_on) else parted
         totals = source.groupBy(*part).agg(
-            *[_AGG[op](expr).alias(f"_scan_tot_{name}") for name, op, expr in aggs]
+            *[
+                (F.max_by(expr, _ORDER) if op == "prev" else _AGG[op](expr)).alias(f"_scan_tot_{name}")
+                for name, op, expr in aggs
+            ]
         )
         cw = (
             Window.partitionBy(*keys)
@@ -156,24 +166,30 @@ def running_scan(
             *[F.col(k).alias(f"_scan_k{i}") for i, k in enumerate(keys)],
             F.col(_BUCKET).alias("_scan_cb"),
             *[
-                _AGG[op](F.col(f"_scan_tot_{name}")).over(cw).alias(f"_scan_car_{name}")
+                (F.last if op == "prev" else _AGG[op])(F.col(f"_scan_tot_{name}")).over(cw).alias(f"_scan_car_{name}")
                 for name, op, _ in aggs
             ],
         )
         # Plain equality on (keys, bucket): the scanned side is already
         # hash-partitioned on exactly these columns, so it is not shuffled
         # again (and the carry table is broadcast when it is small).
+        if bucket:
+            # This join leaves the rows in order.  It holds at most as many
+            # carries as a task has rows.
+            carry = carry.hint("shuffle_hash")
         cond = [within[k] == F.col(f"_scan_k{i}") for i, k in enumerate(keys)]
         cond.append(within[_BUCKET] == F.col("_scan_cb"))
         out = within.join(carry, cond, "left")
         for name, op, _ in aggs:
-            out = out.withColumn(
-                name, _COMBINE[op](F.col(f"_scan_car_{name}"), F.col(f"_scan_in_{name}"))
-            )
+            earlier, inside = F.col(f"_scan_car_{name}"), F.col(f"_scan_in_{name}")
+            value = F.when(F.col(_FIRST), earlier).otherwise(inside) if op == "prev" else _COMBINE[op](earlier, inside)
+            out = out.withColumn(name, value)
         out = out.drop("_scan_cb", *[f"_scan_k{i}" for i in range(len(keys))])
         out = out.drop(*[f"_scan_car_{name}" for name, _, _ in aggs])
 
-    return out.drop(_ORDER, _BUCKET, *tie_names, *[f"_scan_in_{name}" for name, _, _ in aggs])
+    if bucket:
+        out = out.withColumnRenamed(_BUCKET, bucket)
+    return out.drop(_ORDER, _BUCKET, _FIRST, *tie_names, *[f"_scan_in_{name}" for name, _, _ in aggs])
 
 
 # Coarse pieces cut at approximate quantiles of the order column; each piece

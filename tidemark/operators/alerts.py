@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.chains import chain_members, split_by_group_size
@@ -46,7 +46,8 @@ def rising_value_alerts(
     to 0.0 counts as "no predecessor" when ``zero_is_unset``.  Timers still
     pending at the end fire.
 
-    The predecessor and the run numbering are distributed running scans.
+    The predecessor is a distributed running scan, and a run is named by the
+    place of the reading that opened it, the last one that didn't rise.
     Re-arming depends on the previous firing.  Runs of consecutive rises with
     at most ``FOLD_LIMIT`` rows are folded on the JVM (``F.aggregate``), one
     run per task.  Longer runs, when ``t_ms`` never decreases in ``seq`` order
@@ -60,39 +61,23 @@ def rising_value_alerts(
         df,
         order=seq,
         keys=[key],
-        aggs=[
-            ("_prev", "max", F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))),
-            ("_place", "sum", F.lit(1).cast("long")),
-        ],
+        aggs=[("_prev", "prev", F.col(value)), ("_place", "sum", F.lit(1).cast("long"))],
         inclusive=False,
         profile=profile,
         distinct_on=distinct_on,
+        bucket="_part",
     )
-    p = F.col("_prev.v")
+    p = F.col("_prev")
     absent = p.isNull()
     if zero_is_unset:
         absent = absent | (p == F.lit(0.0))
     rise = ~absent & (p < F.col(value))
-    # The run numbering reads these rows twice (bucket totals and rows).
-    marked = reuse(prev.withColumn("_rise", rise).drop("_prev"))
-    runs = running_scan(
-        marked,
-        order=seq,
-        keys=[key],
-        aggs=[
-            ("_run", "sum", (~F.col("_rise")).cast("long")),
-            ("_opened", "max", F.when(~F.col("_rise"), F.col("_place"))),
-        ],
-        profile=profile,
-    )
-    # Rises belong to the run opened by the last non-rise; the next non-rise
-    # (run number + 1) terminates that run.
-    runs = reuse(runs.withColumn("_grp", F.when(F.col("_rise"), F.col("_run")).otherwise(F.col("_run") - 1)))
+    runs = _with_run_openings(prev.withColumn("_rise", rise).drop("_prev"), key, seq)
     n = profile[2]
     if not monotone_time:
         return _fire_runs_by_fold(runs, key, t_ms, value, seq, hold_ms, n)
     # A rise's place in its run is known, so no run has to be counted.
-    sizes = runs.where(F.col("_rise")).select(key, "_grp", (F.col("_place") - F.col("_opened")).alias("_n"))
+    sizes = runs.where(F.col("_rise")).select(key, "_grp", (F.col("_place") - F.col("_grp")).alias("_n"))
     small, big = split_by_group_size(runs, [key, "_grp"], sizes, fold_limit)
     parts = []
     if small is not None:
@@ -102,6 +87,27 @@ def rising_value_alerts(
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def _with_run_openings(marked: DataFrame, key: str, seq: str) -> DataFrame:
+    """Rises and the readings that end them, with ``_grp``, the place of the
+    last reading before that didn't rise.
+
+    It is nearly always in the same part of the scan, where ``marked`` already
+    lies together.  Only the readings before the first opening of a part look
+    it up among the earlier parts.
+    """
+    opening = F.when(~F.col("_rise"), F.col("_place"))
+    earlier = Window.partitionBy(key, "_part").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    # Read for the openings of the parts and then for the rows.
+    marked = reuse(marked.withColumn("_grp", F.max(opening).over(earlier)))
+    parts = marked.groupBy(key, "_part").agg(F.max(opening).alias("_last"))
+    earlier_parts = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(key, "_part", F.max("_last").over(earlier_parts).alias("_grp"))
+    found = marked.where(F.col("_grp").isNotNull())
+    looked_up = reuse(marked.where(F.col("_grp").isNull()).drop("_grp").join(carried, [key, "_part"]))
+    # A reading right after an opening that doesn't rise either ends no run.
+    return found.unionByName(looked_up).where(F.col("_rise") | (F.col("_place") > F.col("_grp") + 1)).drop("_part")
+
+
 def _fire_runs_by_fold(runs: DataFrame, key: str, t_ms: str, value: str, seq: str, hold_ms: int, n: int) -> DataFrame:
     """Timers of runs small enough to fold in one task (``F.aggregate``).
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import reuse
 from tidemark.functions.scan import order_profile, running_scan
 from tidemark.functions.timecols import epoch_ms, window_start
 import tidemark._shipping as _shipping
@@ -402,8 +403,10 @@ def sensor_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("ts_ms").alias("at_ms"),
         "temperature",
     )
+    # The alerts go over these rows more than once; replays are dropped only once.
+    arrivals = reuse(df.select("seq", "sensor_id", "temperature", "arrival_ms"))
     rising = alerts.rising_value_alerts(
-        df.select("seq", "sensor_id", "temperature", "arrival_ms"), "sensor_id", "temperature", "arrival_ms", hold_ms=3_000
+        arrivals, "sensor_id", "temperature", "arrival_ms", hold_ms=3_000
     ).select(
         F.lit("rising").alias("kind"),
         "sensor_id",
