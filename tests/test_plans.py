@@ -2,7 +2,9 @@
 sequential references, on the stored feeds (including the odd copy with
 nulls, replays and repeated keys)."""
 
+import datetime
 import math
+import random
 
 import pytest
 
@@ -11,7 +13,7 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 from tidemark.operators import refresh
 from tidemark.plans import bus, logins, logs, orders, pages, sensors
-from tidemark.sources.tables import clean_readings, read_feed
+from tidemark.sources.tables import SCHEMAS, clean_readings, read_feed
 
 MODULES = [sensors, logs, pages, logins, orders, bus]
 WITH_SQL = [
@@ -167,3 +169,25 @@ def test_bus_ingest_decodes_every_record(spark):
 def test_flat_map_matches_filter(spark):
     base = data_dir("odd")
     assert sensors.flat_map_readings(spark, base).count() == sensors.hot_sensor_positive_filter(spark, base).count()
+
+
+def test_freezing_periods_that_go_on_over_several_scan_buckets(spark, tmp_path, monkeypatch):
+    """With resent copies and readings of the same moment; the readings are
+    shuffled once, and their copies are dropped where they arrive."""
+    monkeypatch.setattr("tidemark.functions.scan.default_rows_per_bucket", lambda *_: 40)
+    rnd = random.Random(5)
+    at = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    rows, cold = [], {"a": False, "b": True, "c": False}
+    for seq in range(1500):
+        key = rnd.choice("abc")
+        cold[key] ^= rnd.random() < 0.05
+        ts = at + datetime.timedelta(seconds=seq // 5 + rnd.randrange(3))
+        rows.append((key, ts, rnd.choice([0.5, 0.0, 2.0]) * (-1 if cold[key] else 1), ts, seq))
+        if rnd.random() < 0.2:
+            rows.append((*rnd.choice(rows[-50:])[:4], 5000 + seq))
+    rows += [rows[7], (None, at, -1.0, at, 9000), ("a", None, -1.0, at, 9001), ("a", at, None, at, 9002)]
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).toPandas().to_parquet(tmp_path / "sensor_readings.parquet", coerce_timestamps="us")
+    df = sensors.freezing_period_report(spark, str(tmp_path))
+    assert assert_same(df, str(tmp_path), sensors.FREEZING_PERIOD_REPORT_SQL) > 20
+    plan = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert not [line for line in plan if "Exchange hashpartitioning" in line and "temperature" in line]

@@ -102,6 +102,18 @@ def test_distinct_on_keeps_one_copy_per_seq(spark):
     assert sorted((r.seq, r.watermark_ms) for r in out.collect()) == [(1, None), (2, 9), (3, 29)]
 
 
+def test_distinct_on_keeps_the_copy_with_the_smallest_tie(spark):
+    rows = [(i % 200, i // 200 % 2, 1000 - i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "t long, v long, id long").withColumn("k", F.lit("a"))
+    out = running_scan(df, order="t", ties=["id"], keys=["k"], aggs=[("n", "sum", F.lit(1))],
+                       distinct_on=["t", "v"], rows_per_bucket=97)
+    first = {}
+    for t, v, i in rows:
+        first[t, v] = min(i, first.get((t, v), i))
+    order = sorted((t, i) for (t, _), i in first.items())
+    assert sorted((r.n, r.t, r.id) for r in out.collect()) == [(n, *at) for n, at in enumerate(order, 1)]
+
+
 def test_buckets_stay_balanced_when_order_values_cluster(spark):
     from tidemark.functions.scan import _bucket_of, order_profile
 

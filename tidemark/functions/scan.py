Freezing periods: shuffle the readings once and drop copies on arrival (freezing_period_report)

Symptom: the report shuffled some 7 times the size of the readings it reads.
Evidence: on 3.3 million readings (0.05 GB) it wrote 329 MB and read 400 MB of shuffle data. Copies were dropped in a shuffle of their own, the rest was dealt out twice for the running scan, and every warm reading was then sent on as a period of its own.
Fix: readings go straight to the buckets of the running scan, where their copies are dropped. The scan also gives each reading's predecessor, so warm readings that end no period are left out before the periods are put together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 526 s, shuffle 3.52 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 169 MB; at 6 GB of input CPU 4120 -> 2290 s, shuffle 23.19 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 915 -> 574 s, shuffle 3.48 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 206 MB.

@@ -88,18 +88,19 @@ def running_scan(
     """Add running aggregates in ``(order, *ties)`` order, per ``keys``.
 
     ``aggs`` holds ``(output_name, op, column)`` with ``op`` in max, min, sum, or
-    ``prev``: the number that the row just before has (not with ``ties``).
+    ``prev``: the number that the row just before has.
     ``inclusive=False`` aggregates only strictly earlier rows (null, or 0 for
     sums, for the first row).  ``descending=True`` scans from the last row
     backwards, which turns a prefix scan into a suffix scan ("rows after").
     ``order``, ``ties`` and ``keys`` must not be null (filter or fill them
     first); ``order`` and ``ties`` must be numeric.  ``distinct_on``
     keeps one row per value of those columns (plus keys) before scanning;
-    copies must agree on ``order`` and ``keys``.  ``profile``, from
+    copies must agree on ``order`` and ``keys``.  If they differ in ``ties``, the
+    one with the smallest stays.  ``profile``, from
     :func:`order_profile`, lets several scans over one order column share
     the sizing aggregate.  ``bucket`` names a column that keeps each row's
     bucket: the result is partitioned by ``(keys, bucket)`` and sorted by
-    ``order`` within, so a window over these moves and sorts nothing.
+    ``order`` and ``ties`` within, so a window over these moves and sorts nothing.
     """
     keys = list(keys)
     sign = -1 if descending else 1
@@ -118,12 +119,17 @@ def running_scan(
     rows = rows.withColumn(_BUCKET, _bucket_of(F.col(_ORDER), cuts, nb))
     part = [*keys, _BUCKET]
     parted = deal_out(rows, part, n)
-    if distinct_on:
+    if distinct_on and set(ties) <= set(distinct_on):
         parted = parted.dropDuplicates([*part, *distinct_on])
+    elif distinct_on:
+        copies = Window.partitionBy(*part, *distinct_on).orderBy(*ties)
+        parted = parted.withColumn(_FIRST, F.row_number().over(copies)).where(F.col(_FIRST) == 1).drop(_FIRST)
 
     frame_end = 0 if inclusive else -1
-    sorted_by = _ORDER if not bucket else F.desc(order) if descending else F.asc(order)
-    ordered = Window.partitionBy(*part).orderBy(sorted_by, *tie_names)
+    sorted_by = [_ORDER, *tie_names]
+    if bucket:
+        sorted_by = [F.desc(c) if descending else F.asc(c) for c in [order, *ties]]
+    ordered = Window.partitionBy(*part).orderBy(*sorted_by)
     w = ordered.rowsBetween(Window.unboundedPreceding, frame_end)
     scans = [
         (F.lag(expr).over(ordered) if op == "prev" else _AGG[op](expr).over(w)).alias(f"_scan_in_{name}")
@@ -150,10 +156,13 @@ def running_scan(
         idempotent = all(op != "sum" for _, op, _ in aggs)
         values = df.select(*[expr.alias(name) for name, _, expr in aggs]).schema
         hashed = all(isinstance(field.dataType, T.NumericType) for field in values)
+        last_by, place = F.min_by if descending else F.max_by, F.col(order)
+        if ties and any(op == "prev" for _, op, _ in aggs):
+            hashed, place = False, F.struct(order, *ties)
         source = rows if hashed and (idempotent or not distinct_on) else parted
         totals = source.groupBy(*part).agg(
             *[
-                (F.max_by(expr, _ORDER) if op == "prev" else _AGG[op](expr)).alias(f"_scan_tot_{name}")
+                (last_by(expr, place) if op == "prev" else _AGG[op](expr)).alias(f"_scan_tot_{name}")
                 for name, op, expr in aggs
             ]
         )

@@ -758,14 +758,15 @@ def freezing_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
     so a period of any length is only ever aggregated.
     """
     df = _valid_with_copies(spark, base_dir).where(F.col("ts_ms") >= FIRST_REAL_MS)
-    distinct = df.groupBy("sensor_id", "ts_ms", "temperature").agg(F.min("seq").alias("seq"))
     freezing = F.col("temperature") < 0
     at = F.struct("ts_ms", "seq")
     named = running_scan(
-        distinct, order="ts_ms", ties=["seq"], keys=["sensor_id"], aggs=[("warm", "max", F.when(~freezing, at))],
-        inclusive=False, profile=order_profile(df, "ts_ms"),
+        df.select("sensor_id", "ts_ms", "temperature", "seq"), order="ts_ms", ties=["seq"], keys=["sensor_id"],
+        aggs=[("warm", "max", F.when(~freezing, at)), ("before", "prev", F.col("temperature"))], inclusive=False,
+        distinct_on=["ts_ms", "temperature"], profile=order_profile(df, "ts_ms"), bucket="part",
     )
-    periods = named.groupBy("sensor_id", "warm").agg(
+    # Most readings neither freeze nor end a period.
+    periods = named.where(freezing | (F.col("before") < 0)).groupBy("sensor_id", "warm").agg(
         F.min(F.when(freezing, at)).alias("first"),
         F.max(F.when(freezing, F.col("ts_ms"))).alias("last_ms"),
         F.min(F.when(~freezing, F.col("ts_ms"))).alias("thawed_ms"),
